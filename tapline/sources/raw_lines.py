@@ -45,17 +45,23 @@ def _typed_fields(dataset: str, line: Column) -> tuple[list[Column], Column]:
     return cols, F.coalesce(good, F.lit(False))
 
 
-def good_lines(raw_lines: DataFrame, dataset: str) -> DataFrame:
-    """The good lines of ``dataset`` as typed rows: ``rec_id`` then the fields."""
+def parsed(raw_lines: DataFrame, dataset: str) -> DataFrame:
+    """The good lines of ``dataset`` with their typed fields next to the raw
+    columns: ``rec_id, dataset, line`` then the fields.  Selecting the fields
+    gives typed rows; selecting the raw columns after a filter gives the
+    raw lines behind them, with no join."""
     rows = raw_lines.where(F.col("dataset") == dataset)
     cols, good = _typed_fields(dataset, F.col("line"))
-    return rows.where(good).select("rec_id", *cols)
+    return rows.where(good).select("rec_id", "dataset", "line", *cols)
+
 
+def field_names(dataset: str) -> list[str]:
+    return ["amount"] if dataset == SALARIES else [n for n, _ in DATASET_FIELDS[dataset]]
 
-def good_line_predicate(dataset: str) -> Column:
-    """True for raw_lines rows of ``dataset`` that parse; used to trace back."""
-    _, good = _typed_fields(dataset, F.col("line"))
-    return (F.col("dataset") == dataset) & good
+
+def good_lines(raw_lines: DataFrame, dataset: str) -> DataFrame:
+    """The good lines of ``dataset`` as typed rows: ``rec_id`` then the fields."""
+    return parsed(raw_lines, dataset).select("rec_id", *field_names(dataset))
 
 
 def bad_lines(raw_lines: DataFrame, datasets=None) -> DataFrame:
