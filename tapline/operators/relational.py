@@ -74,3 +74,17 @@ def top_k_all_or_none(df: DataFrame, k: int, order: Sequence[Column | str]) -> D
     top = first_k(df, k, order)
     n = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
     return top.withColumn("_n", n).where(F.col("_n") == k).drop("_n")
+
+
+def with_columns_once(df: DataFrame, keep: Sequence[str], columns: dict[str, Column]) -> DataFrame:
+    """Add expensive derived columns so they are computed once per row.
+
+    A filter on a derived column is pushed below the projection that makes
+    it, with the expression copied into every reference, so a parse that a
+    filter and a projection both read would run several times per row.
+    Here the columns are built together in one projection (where common
+    subexpressions are shared) and unpacked by a one-row generator, which
+    filters cannot be pushed through.  Returns ``keep`` plus the new columns.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()]).alias("_once")
+    return df.select(*keep, packed).select(*keep, F.inline(F.array(F.col("_once"))))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.bands import travel_mode
 from ..functions.numeric import quotient
 from ..operators.provenance import replay_trace
+from ..operators.relational import with_columns_once
 from ..sources.sinks import save_outputs
 from ..sources.tables import read_table
 from . import places
@@ -89,9 +90,9 @@ def city_predicate(city: str = DEFAULT_CITY) -> Column:
 
 def city_tap(zip_places: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
     """place_id, zip, city of the place lines whose city field equals ``city``."""
-    f = places.fields()
-    return (zip_places.where(city_predicate(city))
-            .select("place_id", f[0].alias("zip"), f[3].alias("city")))
+    parsed = with_columns_once(zip_places, ["place_id"], {"_f": places.fields()})
+    return (parsed.where((F.size("_f") >= places.MIN_FIELDS) & (F.col("_f")[3] == city))
+            .select("place_id", F.col("_f")[0].alias("zip"), F.col("_f")[3].alias("city")))
 
 
 def city_trace(zip_places: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import split_fields, strip_quotes
+from ..operators.relational import with_columns_once
 from ..sources.sinks import save_outputs
 from ..sources.tables import read_table
 
@@ -26,8 +27,7 @@ def parse(zip_places: DataFrame) -> DataFrame:
     """place_id, zip, lat, lon, city for lines with at least four fields;
     zip and city are kept as text, unchanged; lat and lon are null when not
     a number."""
-    f = fields()
-    return (zip_places.select("place_id", f.alias("_f"))
+    return (with_columns_once(zip_places, ["place_id"], {"_f": fields()})
             .where(F.size("_f") >= MIN_FIELDS)
             .select("place_id", F.col("_f")[0].alias("zip"),
                     F.col("_f")[1].try_cast("double").alias("lat"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.bands import grade_label
 from ..functions.numeric import collatz_length
 from ..functions.text import parse_amount
-from ..operators.relational import first_k
+from ..operators.relational import first_k, with_columns_once
 from ..sources import raw_lines as rl
 from ..sources.sinks import save_outputs
 from ..sources.tables import read_table
@@ -44,7 +44,7 @@ def _raw_trace(raw: DataFrame, dataset: str, keep: Column | None) -> DataFrame:
 
 def _salaries(raw: DataFrame, digits: int | None) -> DataFrame:
     rows = raw.where(F.col("dataset") == rl.SALARIES)
-    return (rows.select(*RAW_COLUMNS, parse_amount(F.col("line"), digits).alias("amount"))
+    return (with_columns_once(rows, RAW_COLUMNS, {"amount": parse_amount(F.col("line"), digits)})
             .where(F.col("amount").isNotNull()))
 
 
@@ -90,7 +90,8 @@ def circle_trace(raw: DataFrame, on_or_outside: bool = True) -> DataFrame:
 # --- series -----------------------------------------------------------------------
 
 def _series(raw: DataFrame) -> DataFrame:
-    return rl.parsed(raw, "series").withColumn("length", collatz_length(F.col("n")))
+    return with_columns_once(rl.parsed(raw, "series"), [*RAW_COLUMNS, "n"],
+                             {"length": collatz_length(F.col("n"))})
 
 
 def _length_keep(skip_length: int | None) -> Column | None:

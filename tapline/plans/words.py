@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import first_line, tokenize
 from ..operators.provenance import replay_trace
-from ..operators.relational import first_k
+from ..operators.relational import first_k, with_columns_once
 from ..sources.sinks import save_outputs
 from ..sources.tables import read_table
 
@@ -62,8 +62,8 @@ def word_count_result(documents: DataFrame, word: str | None = SUSPECT_WORD,
         counts = (documents.select(F.explode(tokens()).alias("word"))
                   .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
         return first_k(counts, limit, [F.col("word").asc()])
-    hits = F.size(F.filter(tokens(), lambda t: t == word))
-    total = (documents.select(hits.cast("long").alias("_c")).where(F.col("_c") > 0)
+    hits = F.size(F.filter(tokens(), lambda t: t == word)).cast("long")
+    total = (with_columns_once(documents, [], {"_c": hits}).where(F.col("_c") > 0)
              .agg(F.sum("_c").alias("n")))
     return total.where(F.col("n").isNotNull()).select(F.lit(word).alias("word"), "n").limit(limit)
 

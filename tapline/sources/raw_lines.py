@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_amount, parse_int_field, split_fields
+from ..operators.relational import with_columns_once
 
 # Field layout of each data set: (name, kind) in line order, kind "int" or "text".
 DATASET_FIELDS: dict[str, list[tuple[str, str]]] = {
@@ -52,7 +53,10 @@ def parsed(raw_lines: DataFrame, dataset: str) -> DataFrame:
     raw lines behind them, with no join."""
     rows = raw_lines.where(F.col("dataset") == dataset)
     cols, good = _typed_fields(dataset, F.col("line"))
-    return rows.where(good).select("rec_id", "dataset", "line", *cols)
+    fields = {name: c for name, c in zip(field_names(dataset), cols)}
+    fields["_good"] = good
+    parsed_rows = with_columns_once(rows, ["rec_id", "dataset", "line"], fields)
+    return parsed_rows.where(F.col("_good")).drop("_good")
 
 
 def field_names(dataset: str) -> list[str]:

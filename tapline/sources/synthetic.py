@@ -169,27 +169,23 @@ def small_table(spark, kind: str, rows, seed, **kw) -> DataFrame:
                        F.concat_ws(",", *fields).alias("line"))
 
 
-def airport_codes(n_codes: int, seed: int) -> Column:
-    """An array of ``n_codes`` three-letter codes made from the seed (repeats possible)."""
+def airport_code(seed: int, index: Column) -> Column:
+    """Three upper-case letters made from the seed and a code index; the
+    indexes 0..n-1 name a code list of n entries (repeats possible)."""
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    k = F.sequence(F.lit(0), F.lit(n_codes - 1))
-
-    def code(i):
-        return F.concat(*[F.substring(F.lit(letters),
-                                      (F.pmod(F.xxhash64(F.lit(seed), F.lit("code"), i, F.lit(j)), F.lit(26)) + 1)
-                                      .cast("int"), 1) for j in range(3)])
-    return F.transform(k, code)
+    return F.concat(*[F.substring(F.lit(letters),
+                                  (F.pmod(F.xxhash64(F.lit(seed), F.lit("code"), index, F.lit(j)), F.lit(26)) + 1)
+                                  .cast("int"), 1) for j in range(3)])
 
 
 def airports(spark, rows, seed, n_codes: int = 85, **kw) -> DataFrame:
     d = Draw(seed, "airports")
-    codes = airport_codes(n_codes, seed)
     base = _ids(spark, rows, kw.get("num_partitions"))
 
     def coord(name, bound):
         return (d.uniform(name, -bound * 10000, bound * 10000) / F.lit(10000.0)).cast("float")
     return base.select(F.col("id").alias("row_id"),
-                       F.element_at(codes, (d.uniform("code", 0, n_codes - 1) + 1).cast("int")).alias("code"),
+                       airport_code(seed, d.uniform("code", 0, n_codes - 1)).alias("code"),
                        d.alphanumeric("name").alias("name"), d.alphanumeric("city").alias("city"),
                        coord("lon", 180).alias("lon"), coord("lat", 90).alias("lat"),
                        d.alphanumeric("timezone").alias("timezone"))
@@ -199,7 +195,6 @@ def flights(spark, rows, seed, n_codes: int = 85, **kw) -> DataFrame:
     """Scheduled flights with unpadded ``Y-M-D h:m`` times; minute 60 occurs,
     as in the inputs the flight job was written for."""
     d = Draw(seed, "flights")
-    codes = airport_codes(n_codes, seed)
 
     def when_text(p):
         parts = [F.concat(F.lit("20"), s(d.uniform(p + "y", 15, 22))), s(d.uniform(p + "m", 1, 12)),
@@ -209,7 +204,7 @@ def flights(spark, rows, seed, n_codes: int = 85, **kw) -> DataFrame:
     s = _text
 
     def code(name):
-        return F.element_at(codes, (d.uniform(name, 0, n_codes - 1) + 1).cast("int"))
+        return airport_code(seed, d.uniform(name, 0, n_codes - 1))
     statuses = F.array(*[F.lit(x) for x in FLIGHT_STATUSES])
     base = _ids(spark, rows, kw.get("num_partitions"))
     return base.select(F.col("id").alias("row_id"),
