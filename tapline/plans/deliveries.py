@@ -39,16 +39,27 @@ def qualifying(lines: DataFrame, min_lines: int = DEFAULT_MIN_LINES,
             .where((F.col("n") >= min_lines) & (F.col("mean_rating") < max_mean)))
 
 
-def result(deliveries: DataFrame, min_rating: int | None = None, min_lines: int = DEFAULT_MIN_LINES,
-           max_mean: float = DEFAULT_MAX_MEAN) -> DataFrame:
+def _qualifying_lines(deliveries: DataFrame, min_rating: int | None, min_lines: int,
+                      max_mean: float) -> DataFrame:
     lines = rated(deliveries, min_rating).select("delivery_id", "rec_id", "vendor", "rating")
     stats = qualifying(lines, min_lines, max_mean).withColumnRenamed("delivery_id", "_did")
     # Null-safe, so lines without a delivery id form one group like any other.
-    joined = lines.join(stats, lines["delivery_id"].eqNullSafe(stats["_did"]), "inner")
+    return lines.join(stats, lines["delivery_id"].eqNullSafe(stats["_did"]), "inner")
+
+
+def result(deliveries: DataFrame, min_rating: int | None = None, min_lines: int = DEFAULT_MIN_LINES,
+           max_mean: float = DEFAULT_MAX_MEAN) -> DataFrame:
+    joined = _qualifying_lines(deliveries, min_rating, min_lines, max_mean)
     return (joined.groupBy("delivery_id", "n", "mean_rating")
             .agg(concat_in_order("vendor", "rec_id").alias("vendors")))
 
 
+def result_trace(deliveries: DataFrame, min_rating: int | None = None, min_lines: int = DEFAULT_MIN_LINES,
+                 max_mean: float = DEFAULT_MAX_MEAN) -> DataFrame:
+    """(delivery_id, rec_id) for every line counted in a reported delivery."""
+    return _qualifying_lines(deliveries, min_rating, min_lines, max_mean).select("delivery_id", "rec_id")
+
+
 def tap_predicate(min_rating: int = SUSPECT_MIN_RATING) -> Column:
     return F.col("rating") > min_rating
 
@@ -68,6 +79,10 @@ def delivery_faults(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return result(read_table(spark, data_dir, "deliveries"), **params)
 
 
+def delivery_faults_result_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return result_trace(read_table(spark, data_dir, "deliveries"), **params)
+
+
 def delivery_faults_tap(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return tap(read_table(spark, data_dir, "deliveries"), **params)
 
@@ -92,3 +107,10 @@ DELIVERY_FAULTS_TAP_SQL = """
 SELECT rec_id, delivery_id, customer_id, vendor, CAST(rating AS FLOAT) AS rating FROM deliveries WHERE rating > 5
 """
 DELIVERY_FAULTS_TRACE_SQL = "SELECT * FROM deliveries WHERE rating > 5"
+DELIVERY_FAULTS_RESULT_TRACE_SQL = """
+SELECT d.delivery_id, d.rec_id FROM deliveries d
+JOIN (SELECT delivery_id FROM deliveries WHERE rating IS NOT NULL GROUP BY delivery_id
+      HAVING count(*) >= 3 AND avg(CAST(rating AS DOUBLE)) < 2.0) q
+  ON d.delivery_id IS NOT DISTINCT FROM q.delivery_id
+WHERE d.rating IS NOT NULL
+"""

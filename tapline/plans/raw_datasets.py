@@ -130,6 +130,16 @@ def ratings_result(raw: DataFrame, below: int | None = LOW_RATING_BELOW, limit:
     return first_k(sums, limit, [F.col("movie").asc()])
 
 
+def ratings_result_trace(raw: DataFrame, below: int | None = LOW_RATING_BELOW, limit: int = TOP_MOVIES) -> DataFrame:
+    """(movie, rec_id) for every low rating summed into a reported movie.
+
+    The reported movies are at most ``limit`` rows, a bound set by the
+    query itself, so they are broadcast to the tap without a shuffle.
+    """
+    keys = F.broadcast(ratings_result(raw, below, limit).select("movie"))
+    return ratings_tap(raw, below).join(keys, "movie", "left_semi").select("movie", "rec_id")
+
+
 # --- grades -----------------------------------------------------------------------
 
 def _high(above: int | None) -> Column | None:
@@ -150,6 +160,13 @@ def grades_result(raw: DataFrame, above: int | None = SUSPECT_SCORE_ABOVE, limit
     return first_k(counts, limit, [F.col("label").asc()])
 
 
+def grades_result_trace(raw: DataFrame, above: int | None = SUSPECT_SCORE_ABOVE, limit: int = TOP_LABELS) -> DataFrame:
+    """(label, rec_id) for every grade counted in a reported label; the at
+    most ``limit`` labels are broadcast."""
+    keys = F.broadcast(grades_result(raw, above, limit).select("label"))
+    return grades_tap(raw, above).join(keys, "label", "left_semi").select("label", "rec_id")
+
+
 # --- queries -----------------------------------------------------------------------
 
 def salary_total(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -196,6 +213,14 @@ def grade_outcomes(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return grades_result(read_table(spark, data_dir, "raw_lines"), **params)
 
 
+def grade_outcomes_result_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return grades_result_trace(read_table(spark, data_dir, "raw_lines"), **params)
+
+
+def movie_low_ratings_result_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return ratings_result_trace(read_table(spark, data_dir, "raw_lines"), **params)
+
+
 def grade_outcomes_tap(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return grades_tap(read_table(spark, data_dir, "raw_lines"), **params)
 
@@ -311,3 +336,9 @@ WHERE dataset IN ('salaries', 'points', 'series', 'grades', 'ratings')
     UNION ALL SELECT rec_id FROM ({_parsed_sql('grades')})
     UNION ALL SELECT rec_id FROM ({_parsed_sql('ratings')}))
 """
+MOVIE_LOW_RATINGS_RESULT_TRACE_SQL = f"""
+SELECT movie, rec_id FROM ({MOVIE_LOW_RATINGS_TAP_SQL}) WHERE movie IN (SELECT movie FROM ({MOVIE_LOW_RATINGS_SQL}))
+"""
+GRADE_OUTCOMES_RESULT_TRACE_SQL = f"""
+SELECT label, rec_id FROM ({GRADE_OUTCOMES_TAP_SQL}) WHERE label IN (SELECT label FROM ({GRADE_OUTCOMES_SQL}))
+"""

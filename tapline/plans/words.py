@@ -44,6 +44,20 @@ def rare_words_result(documents: DataFrame, max_log10: float = RARE_MAX_LOG10) -
     return counts.where(F.log10(F.col("n").cast("double")) <= max_log10)
 
 
+def rare_words_result_trace_rows(documents: DataFrame, max_log10: float = RARE_MAX_LOG10) -> DataFrame:
+    """(word, doc_id): for every rare word, each document it occurs in, once.
+
+    Token occurrences are first reduced to distinct (word, doc_id) pairs (a
+    partial aggregation), then semi-joined with the rare words; AQE
+    broadcasts the rare words when they are small and splits the skewed
+    partitions of very common words otherwise.
+    """
+    pairs = (documents.select("doc_id", F.explode(tokens()).alias("word"))
+             .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("_c")))
+    rare = rare_words_result(documents, max_log10).select("word")
+    return pairs.join(rare, "word", "left_semi").select("word", "doc_id")
+
+
 def rare_words_trace_rows(documents: DataFrame) -> DataFrame:
     return replay_trace(documents, F.size(tokens()) > 0)
 
@@ -102,6 +116,10 @@ def rare_words(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return rare_words_result(_docs(spark, data_dir), **params)
 
 
+def rare_words_result_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return rare_words_result_trace_rows(_docs(spark, data_dir), **params)
+
+
 def rare_words_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     return occurrences(_docs(spark, data_dir))
 
@@ -167,3 +185,6 @@ SELECT word, count(*) AS n FROM ({_OCC_SQL}) WHERE word = 'sentence' GROUP BY wo
 WORD_COUNT_TAP_SQL = f"SELECT * FROM ({_OCC_SQL}) WHERE word = 'sentence'"
 WORD_COUNT_TRACE_SQL = f"SELECT * FROM documents WHERE list_contains({_TOKENS_SQL}, 'sentence')"
 FIRST_LINE_SQL = r"SELECT doc_id, CASE WHEN strpos(text, chr(10)) > 0 THEN substr(text, 1, strpos(text, chr(10)) - 1) ELSE text END AS line FROM documents"
+RARE_WORDS_RESULT_TRACE_SQL = f"""
+SELECT DISTINCT o.word, o.doc_id FROM ({_OCC_SQL}) o JOIN ({RARE_WORDS_SQL}) r ON o.word = r.word
+"""
