@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from ._util import as_col
 
 # The six ASCII whitespace characters: space, tab, LF, VT, FF, CR.
 ASCII_WHITESPACE = r"[ \t\n\x0B\f\r]"
+ASCII_WHITESPACE_CHARS = " \t\n\x0b\x0c\r"
+NOT_ASCII_WHITESPACE = r"[^ \t\n\x0B\f\r]"
 # Control characters and space, the set Java's String.trim removes.
 CONTROL_OR_SPACE = r"[\x00-\x20]"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -22,13 +26,53 @@ def tokenize(text) -> Column:
     empty text has one empty token and a null text gives null.
     """
     c = as_col(text)
-    stripped = F.regexp_replace(c, ASCII_WHITESPACE + "+$", "")
+    stripped = F.rtrim(c, F.lit(ASCII_WHITESPACE_CHARS))
     return (F.when(c.isNull(), F.lit(None).cast("array<string>"))
             .when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, ASCII_WHITESPACE)))
 
 
+def has_token(text) -> Column:
+    """True when ``tokenize`` gives at least one token: the text is empty
+    (one empty token) or holds a character other than ASCII whitespace.
+    Decided without splitting the text."""
+    c = as_col(text)
+    return c.isNotNull() & ((c == "") | c.rlike(NOT_ASCII_WHITESPACE))
+
+
+def token_pattern(word: str) -> str:
+    """A regex matching ``word`` exactly where it is a whole token: at the
+    start or after an ASCII whitespace character, and at the end or before one."""
+    return rf"(?<!{NOT_ASCII_WHITESPACE}){re.escape(word)}(?!{NOT_ASCII_WHITESPACE})"
+
+
+def count_token(text, word: str) -> Column:
+    """How many tokens of ``text`` equal ``word``, without splitting the text.
+
+    A substring test skips texts that cannot contain the word; the rest are
+    scanned once by an anchored pattern.  The empty token needs the split
+    itself, and a word holding whitespace is never one token.
+    """
+    c = as_col(text)
+    if word == "":
+        return F.size(F.filter(tokenize(c), lambda t: t == "")).cast("long")
+    if any(ch in ASCII_WHITESPACE_CHARS for ch in word):
+        return F.when(c.isNotNull(), F.lit(0).cast("long"))
+    found = F.regexp_count(c, F.lit(token_pattern(word))).cast("long")
+    return F.when(F.instr(c, word) > 0, found).otherwise(F.when(c.isNotNull(), F.lit(0).cast("long")))
+
+
+def contains_token(text, word: str) -> Column:
+    """True when some token of ``text`` equals ``word``; stops at the first hit."""
+    c = as_col(text)
+    if word == "":
+        return F.array_contains(tokenize(c), "")
+    if any(ch in ASCII_WHITESPACE_CHARS for ch in word):
+        return F.lit(False)
+    return c.isNotNull() & (F.instr(c, word) > 0) & c.rlike(token_pattern(word))
+
+
 def strip_quotes(text) -> Column:
     """Delete every double quote; a quoted comma still separates fields."""
     return F.translate(as_col(text), '"', "")

@@ -170,73 +170,73 @@ def grades_result_trace(raw: DataFrame, above: int | None = SUSPECT_SCORE_ABOVE,
 # --- queries -----------------------------------------------------------------------
 
 def salary_total(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return salary_result(read_table(spark, data_dir, "raw_lines"), **params)
+    return salary_result(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def salary_total_tap(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return salary_tap(read_table(spark, data_dir, "raw_lines"), **params)
+    return salary_tap(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def salary_total_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return salary_trace(read_table(spark, data_dir, "raw_lines"), **params)
+    return salary_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def circle_outliers(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return circle_tap(read_table(spark, data_dir, "raw_lines"), **params)
+    return circle_tap(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def circle_outliers_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return circle_trace(read_table(spark, data_dir, "raw_lines"), **params)
+    return circle_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def number_series(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return series_tap(read_table(spark, data_dir, "raw_lines"), **params)
+    return series_tap(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def number_series_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return series_trace(read_table(spark, data_dir, "raw_lines"), **params)
+    return series_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def movie_low_ratings(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return ratings_result(read_table(spark, data_dir, "raw_lines"), **params)
+    return ratings_result(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def movie_low_ratings_tap(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return ratings_tap(read_table(spark, data_dir, "raw_lines"), **params)
+    return ratings_tap(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def movie_low_ratings_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return ratings_trace(read_table(spark, data_dir, "raw_lines"), **params)
+    return ratings_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def grade_outcomes(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return grades_result(read_table(spark, data_dir, "raw_lines"), **params)
+    return grades_result(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def grade_outcomes_result_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return grades_result_trace(read_table(spark, data_dir, "raw_lines"), **params)
+    return grades_result_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def movie_low_ratings_result_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return ratings_result_trace(read_table(spark, data_dir, "raw_lines"), **params)
+    return ratings_result_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def grade_outcomes_tap(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return grades_tap(read_table(spark, data_dir, "raw_lines"), **params)
+    return grades_tap(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def grade_outcomes_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return grades_trace(read_table(spark, data_dir, "raw_lines"), **params)
+    return grades_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
 
 
 def quarantine_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rl.bad_lines(read_table(spark, data_dir, "raw_lines"))
+    return rl.bad_lines(read_table(spark, data_dir, "raw_lines", spread_small=True))
 
 
 def save_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write the good lines of each data set as a typed table, and the bad
     lines, unchanged, to ``<out_dir>/quarantine``."""
-    raw = read_table(spark, data_dir, "raw_lines")
+    raw = read_table(spark, data_dir, "raw_lines", spread_small=True)
     outputs = {f"good_{name}": rl.good_lines(raw, name) for name in [rl.SALARIES, *rl.DATASET_FIELDS]}
     outputs["quarantine"] = rl.bad_lines(raw)
     return save_outputs(outputs, out_dir)
@@ -244,7 +244,7 @@ def save_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
 
 def save(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Every job over the raw data sets with its tap, trace and result."""
-    raw = read_table(spark, data_dir, "raw_lines")
+    raw = read_table(spark, data_dir, "raw_lines", spread_small=True)
     return save_outputs({
         "salary_total_tap": salary_tap(raw), "salary_total_trace": salary_trace(raw),
         "salary_total": salary_result(raw),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import first_line, tokenize
+from ..functions.text import contains_token, count_token, first_line, has_token, tokenize
 from ..operators.provenance import replay_trace
 from ..operators.relational import first_k, with_columns_once
 from ..sources.sinks import save_outputs
@@ -59,7 +59,7 @@ def rare_words_result_trace_rows(documents: DataFrame, max_log10: float = RARE_M
 
 
 def rare_words_trace_rows(documents: DataFrame) -> DataFrame:
-    return replay_trace(documents, F.size(tokens()) > 0)
+    return replay_trace(documents, has_token(F.col("text")))
 
 
 # --- word count --------------------------------------------------------------
@@ -68,26 +68,28 @@ def word_count_result(documents: DataFrame, word: str | None = SUSPECT_WORD,
                       limit: int = WORD_COUNT_LIMIT) -> DataFrame:
     """Occurrences per matching token, the ``limit`` lowest tokens in binary order.
 
-    With a word given, each document contributes the size of its matching
-    tokens and those sizes are summed (a global partial sum, no explode and
-    no shuffle of tokens); with ``word=None`` every token is counted.
+    With a word given, each document contributes how many of its tokens
+    equal it, found by a substring test and an anchored pattern without
+    splitting the text, and those counts are summed (a global partial sum,
+    no explode and no shuffle of tokens); with ``word=None`` every token is
+    counted.
     """
     if word is None:
         counts = (documents.select(F.explode(tokens()).alias("word"))
                   .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
         return first_k(counts, limit, [F.col("word").asc()])
-    hits = F.size(F.filter(tokens(), lambda t: t == word)).cast("long")
-    total = (with_columns_once(documents, [], {"_c": hits}).where(F.col("_c") > 0)
+    total = (with_columns_once(documents, [], {"_c": count_token(F.col("text"), word)}).where(F.col("_c") > 0)
              .agg(F.sum("_c").alias("n")))
     return total.where(F.col("n").isNotNull()).select(F.lit(word).alias("word"), "n").limit(limit)
 
 
 def word_count_tap_rows(documents: DataFrame, word: str = SUSPECT_WORD) -> DataFrame:
-    return occurrences(documents).where(F.col("word") == word)
+    """Occurrences of the word; only documents that contain it are split."""
+    return occurrences(documents.where(contains_token(F.col("text"), word))).where(F.col("word") == word)
 
 
 def word_count_trace_rows(documents: DataFrame, word: str = SUSPECT_WORD) -> DataFrame:
-    return replay_trace(documents, F.array_contains(tokens(), word))
+    return replay_trace(documents, contains_token(F.col("text"), word))
 
 
 # --- first line and distinct words -------------------------------------------
@@ -109,7 +111,7 @@ def distinct_words(documents: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame
 # --- queries -----------------------------------------------------------------
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return read_table(spark, data_dir, "documents", spread_small=True)
 
 
 def rare_words(spark: SparkSession, data_dir: str, **params) -> DataFrame:

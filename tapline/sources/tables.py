@@ -49,11 +49,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``)."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = False) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``).
+
+    ``spread_small`` is for jobs whose per-row work is heavy (tokenizing,
+    parsing): see ``spread``.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
     cols = TABLE_COLUMNS.get(name)
-    return df.select(*cols) if cols else df
+    df = df.select(*cols) if cols else df
+    return spread(df) if spread_small else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Redistribute an input that arrives in fewer partitions than the
+    cluster runs at once.
+
+    A large table comes in many file splits and is returned untouched, with
+    no shuffle.  A small one stored as a single file or row group would
+    otherwise leave all its per-row work to one task; it is spread round-robin
+    over ``min_partitions`` (default: the cluster's parallelism).  Filters
+    written after this are still pushed into the scan.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 class Tables:

@@ -117,3 +117,21 @@ def test_compose_key_and_first_line(spark):
 
 def test_log10_bound_is_exact_at_ten():
     assert math.log10(10) == 1.0
+
+
+def test_token_helpers_agree_with_tokenize(spark):
+    from tapline.functions.text import contains_token, count_token, has_token
+    # Made-up texts around the word 'ab', including look-alikes and regex characters.
+    texts = ["ab", " ab", "ab ", "xab ab\tab\n", "abab", "a.b ab.", "", "   ", None, "\x0bab\x0c", "ab\r\nab",
+             "(ab) ab", "é ab é"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for word in ["ab", "a.b", "(ab)", "é", "", "a b"]:
+        got = df.select(count_token(F.col("t"), word).alias("c"), contains_token(F.col("t"), word).alias("h"),
+                        has_token(F.col("t")).alias("any"),
+                        F.size(F.filter(tokenize(F.col("t")), lambda x: x == word)).alias("want"),
+                        F.size(tokenize(F.col("t"))).alias("n")).collect()
+        for r, t in zip(got, texts):
+            want = 0 if t is None else r.want
+            assert (r.c or 0) == want, (word, t)
+            assert bool(r.h) == (want > 0), (word, t)
+            assert bool(r.any) == (t is not None and r.n > 0), t
