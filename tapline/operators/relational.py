@@ -8,28 +8,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lookup_two_roles(facts: DataFrame, lookup: DataFrame, lookup_key: str,
-                     roles: dict[str, str], fact_id: str) -> DataFrame:
+def join_two_roles(facts: DataFrame, lookup: DataFrame, lookup_key: str, roles: dict[str, str],
+                   fact_id: str, fact_cols: Sequence[str], lookup_cols: Sequence[str]) -> DataFrame:
     """Look ``lookup`` up once per role and pair the legs on the fact id.
 
     ``roles`` maps a prefix to the fact column holding that role's key, e.g.
     ``{"dep": "dep_airport", "arr": "arr_airport"}``.  Each leg is an inner
-    equi-join, so lookup keys on several lines multiply legs and missing keys
-    give none; legs are then paired on ``fact_id``, so facts that share an id
-    also pair with each other (bag semantics throughout).  Lookup columns
-    come back prefixed with the role.
+    equi-join, so a key on several lookup lines multiplies legs and a
+    missing key gives none; legs are then paired on ``fact_id``, so facts
+    that share an id also pair with each other (bag semantics throughout).
+    Each leg keeps ``fact_cols`` and ``lookup_cols`` prefixed with its role,
+    plus the role's key column under its own name.  A small lookup side is
+    broadcast by AQE once its size is measured.
     """
     legs = []
-    for role, fact_key in roles.items():
-        side = lookup.select(*[F.col(c).alias(f"{role}_{c}") for c in lookup.columns])
-        leg = facts.join(side, facts[fact_key] == side[f"{role}_{lookup_key}"], "inner")
-        legs.append((role, leg))
-    (r1, l1), (r2, l2) = legs
-    l1 = l1.select(F.col(fact_id).alias("_pair_id"),
-                   *[F.col(c).alias(f"{r1}__{c}") for c in l1.columns])
-    l2 = l2.select(F.col(fact_id).alias("_pair_id"),
-                   *[F.col(c).alias(f"{r2}__{c}") for c in l2.columns])
-    return l1.join(l2, "_pair_id", "inner")
+    for role, key in roles.items():
+        f = facts.where(F.col(fact_id).isNotNull()).select(fact_id, key, *fact_cols)
+        side = lookup.select(*[F.col(c).alias(f"_l_{c}") for c in {lookup_key, *lookup_cols}])
+        leg = f.join(side, f[key] == side[f"_l_{lookup_key}"], "inner")
+        legs.append(leg.select(fact_id, key, *[F.col(c).alias(f"{role}_{c}") for c in fact_cols],
+                               *[F.col(f"_l_{c}").alias(f"{role}_{c}") for c in lookup_cols]))
+    first, second = legs
+    return first.join(second, fact_id, "inner")
 
 
 def snapshot_diff(before: DataFrame, after: DataFrame, keys: Sequence[str],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_miles
 from ..operators.provenance import replay_trace
+from ..operators.relational import join_two_roles
 from ..sources.sinks import save_outputs
 from ..sources.tables import read_table
 
@@ -25,26 +26,16 @@ def _located(airports: DataFrame, code: str | None) -> DataFrame:
     rows = airports.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     if code is not None:
         rows = rows.where(F.col("code") == code)
-    return rows.select("airport_id", "code", "lat", "lon")
-
-
-def _legs(flights: DataFrame, airports: DataFrame, role: str, code: str | None) -> DataFrame:
-    key = f"{role}_airport"
-    a = _located(airports, code)
-    f = flights.where(F.col("flight_id").isNotNull()).select("flight_id", "rec_id", key)
-    return (f.join(a, f[key] == a["code"], "inner")
-            .select("flight_id", F.col("rec_id").alias(f"{role}_rec_id"),
-                    F.col("airport_id").alias(f"{role}_airport_id"), key,
-                    F.col("lat").alias(f"{role}_lat"), F.col("lon").alias(f"{role}_lon")))
+    return rows
 
 
 def result(flights: DataFrame, airports: DataFrame, code: str | None = None) -> DataFrame:
-    dep = _legs(flights, airports, "dep", code)
-    arr = _legs(flights, airports, "arr", code)
+    pairs = join_two_roles(flights, _located(airports, code), "code",
+                           {"dep": "dep_airport", "arr": "arr_airport"}, "flight_id",
+                           ["rec_id"], ["airport_id", "lat", "lon"])
     miles = haversine_miles("dep_lat", "dep_lon", "arr_lat", "arr_lon")
-    return (dep.join(arr, "flight_id", "inner")
-            .select("flight_id", "dep_rec_id", "dep_airport_id", "arr_rec_id", "arr_airport_id",
-                    "dep_airport", "arr_airport", miles.alias("miles")))
+    return pairs.select("flight_id", "dep_rec_id", "dep_airport_id", "arr_rec_id", "arr_airport_id",
+                        "dep_airport", "arr_airport", miles.alias("miles"))
 
 
 def tap_predicate(code: str = SUSPECT_CODE) -> Column:

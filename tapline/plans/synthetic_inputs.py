@@ -79,3 +79,39 @@ def synth_flights(spark: SparkSession, data_dir: str, rows: int | None = None, s
 def synth_airports(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     rows = _count(spark, data_dir, "airports") if rows is None else rows
     return gen.airports(spark, rows, seed)
+
+
+def synth_people_plain(spark: SparkSession, data_dir: str, rows: int | None = None,
+                       seed: int = DEFAULT_SEED) -> DataFrame:
+    """Residents-like rows with plausible ages only (0-100)."""
+    return synth_people(spark, data_dir, rows, seed, max_age=100)
+
+
+def synth_city_trips(spark: SparkSession, data_dir: str, rows: int | None = None,
+                     seed: int = DEFAULT_SEED + 1) -> DataFrame:
+    """Trips for the city job: the trips spec drawn from another seed."""
+    return synth_trips(spark, data_dir, rows, seed)
+
+
+def synth_salaries(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    return synth_small_tables(spark, data_dir, "salaries", rows, seed)
+
+
+def synth_points(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    return synth_small_tables(spark, data_dir, "points", rows, seed)
+
+
+def synth_loans(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    return synth_small_tables(spark, data_dir, "loans", rows, seed)
+
+
+def synth_ratings(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    return synth_small_tables(spark, data_dir, "ratings", rows, seed)
+
+
+def synth_series(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    return synth_small_tables(spark, data_dir, "series", rows, seed)
+
+
+def synth_grades(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    return synth_small_tables(spark, data_dir, "grades", rows, seed)
