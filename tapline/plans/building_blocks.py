@@ -103,3 +103,18 @@ def lineage_rows_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", spread_small=True)
     occ = prov.with_provenance(words.occurrences(docs), "documents", "doc_id").drop("doc_id")
     return prov.rows_with_id(occ, "pos")
+
+
+JOIN_LOOKUP_SQL = f"""
+SELECT t.rec_id, p.place_id, t.origin_zip, {commute._MODE_SQL} AS mode, CAST({commute._SPEED_SQL} AS BIGINT) AS speed
+FROM trips t JOIN ({commute.COMMUTE_BY_CITY_TAP_SQL}) p ON t.origin_zip = p.zip
+WHERE {commute._VALID_SQL}
+"""
+JOIN_MANY_TO_MANY_SQL = f"""
+SELECT d.trip_id, d.rec_id AS dep_rec_id, a.rec_id AS arr_rec_id, d.route AS dep_route, a.late - d.late AS gained
+FROM ({delays._SIDE_SQL.format(st='dep')}) d JOIN ({delays._SIDE_SQL.format(st='arr')}) a ON d.trip_id = a.trip_id
+"""
+TIME_AFTER_CUTOFF_SQL = "SELECT * FROM purchases WHERE customer_id IS NOT NULL AND epoch_s > 1641013200"
+LINEAGE_LINKS_SQL = f"SELECT rec_id, 'residents' AS source, rec_id AS row_id FROM ({age_analysis.AGE_ANALYSIS_SQL})"
+LINEAGE_TRACE_BACK_SQL = f"SELECT DISTINCT 'residents' AS source, rec_id AS row_id FROM ({age_analysis.AGE_ANALYSIS_SQL})"
+LINEAGE_SOURCE_ROWS_SQL = age_analysis.AGE_ANALYSIS_TRACE_SQL

@@ -49,3 +49,11 @@ def save(spark: SparkSession, data_dir: str, out_dir: str, **params) -> dict[str
 LOAN_BALANCE_TRACE_SQL = """
 SELECT * FROM loans WHERE principal IS NOT NULL AND n_years IS NOT NULL AND rate IS NOT NULL AND n_years > 30
 """
+LOAN_BALANCE_SQL = """
+SELECT rec_id,
+       CASE WHEN least(n_years, 30) <= 0 THEN principal
+            ELSE list_reduce(list_prepend(principal, list_transform(range(least(n_years, 30)), lambda i: CAST(0 AS FLOAT))),
+                             lambda acc, i: CAST(acc * CAST(1 + rate AS FLOAT) AS FLOAT)) END AS balance,
+       n_years, rate, name
+FROM loans WHERE principal IS NOT NULL AND n_years IS NOT NULL AND rate IS NOT NULL AND n_years > 30
+"""
