@@ -50,7 +50,3 @@ def collatz_length(n, cap: int = 30) -> Column:
 
     walked = F.aggregate(F.sequence(F.lit(1), F.lit(cap - 1)), start, step, lambda acc: acc["d"])
     return F.when(as_col(n) <= 0, F.lit(0)).otherwise(walked)
-
-
-def log10(c) -> Column:
-    return F.log10(as_col(c).cast("double"))

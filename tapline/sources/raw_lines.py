@@ -78,16 +78,6 @@ def bad_lines(raw_lines: DataFrame, datasets=None) -> DataFrame:
     for name in names:
         _, good = _typed_fields(name, F.col("line"))
         bad = F.when(F.col("dataset") == name, ~good).otherwise(bad)
-    return raw_lines.where(F.col("dataset").isin(names) & bad).select("rec_id", "dataset", "line")
-
-
-def typed_good_lines(raw_lines: DataFrame, datasets=None) -> DataFrame:
-    """Good lines of all data sets in one frame, typed fields packed in a struct
-    per data set, so one pass can write every typed table."""
-    names = list(datasets or [SALARIES, *DATASET_FIELDS])
-    packed, good = [], F.lit(False)
-    for name in names:
-        cols, ok = _typed_fields(name, F.col("line"))
-        packed.append(F.when(F.col("dataset") == name, F.struct(*cols)).alias(name))
-        good = F.when(F.col("dataset") == name, ok).otherwise(good)
-    return raw_lines.where(F.col("dataset").isin(names) & good).select("rec_id", "dataset", *packed)
+    rows = raw_lines.where(F.col("dataset").isin(names))
+    flagged = with_columns_once(rows, ["rec_id", "dataset", "line"], {"_bad": bad})
+    return flagged.where(F.col("_bad")).select("rec_id", "dataset", "line")

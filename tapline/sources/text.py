@@ -46,6 +46,9 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_file_off"),
         F.coalesce(F.sum("_n").over(files), F.lit(0)).alias("_global_off"),
     )
+    # One row per split: AQE broadcasts it when its measured size is under the
+    # broadcast threshold and joins by shuffle otherwise.  It is not cached, so
+    # a later scan with other split settings never reuses stale offsets.
     out = lines.join(blocks, ["file", "block"], "inner")
     pos = F.col("_mid") - F.col("_first")
     return out.select((F.col("_global_off") + pos).alias("rec_id"), "file",
