@@ -254,6 +254,7 @@ def save(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
         "movie_low_ratings": ratings_result(raw),
         "grade_outcomes_tap": grades_tap(raw), "grade_outcomes_trace": grades_trace(raw),
         "grade_outcomes": grades_result(raw),
+        "raw_lines_quarantine": rl.bad_lines(raw),
     }, out_dir)
 
 
