@@ -1,12 +1,24 @@
 """Route delays: per departure route, how many departure-arrival pairs of a
-trip gained at least ``threshold + 1`` buckets of delay between stations.
+trip gained more than ``threshold`` buckets of delay between stations.
 
 Departures and arrivals are the two halves of ``station_events``.  Every
-departure pairs with every arrival of the same trip (an inner equi-join on
-trip_id, shuffled on the key; AQE splits a trip key that holds a large
-share of rows into several tasks).  gained = arrival lateness - departure
-lateness; bucket = gained div width, truncated toward zero.  The per-route
-count is a partial aggregation, so a hot route costs nothing extra.
+departure pairs with every arrival of the same trip; gained = arrival
+lateness - departure lateness; bucket = gained div width, truncated toward
+zero.
+
+The count never builds the row pairs.  Identical copies are collapsed first:
+departures are counted per (trip, route, lateness) and arrivals per (trip,
+lateness), map-side, so a trip whose lines repeat many times becomes one
+weighted row per side.  Only those weighted rows are joined on trip_id (AQE
+splits a trip that still holds a large share of them) and the products of
+the weights are summed per route.
+
+The per-route trace needs no pairs at all: because the bucket only grows
+with the delay gained, a departure is in a counted pair exactly when the
+trip's latest arrival is far enough behind it, and an arrival is in a
+counted pair of a route exactly when it is far enough behind that route's
+earliest departure in the trip.  Both are per-trip aggregates joined back
+to the rows.
 """
 
 from __future__ import annotations
@@ -52,19 +64,37 @@ def counted_pairs(events: DataFrame, early_only: bool = True, width: int = BUCKE
     return pairs(events, early_only).where(quotient("gained", F.lit(width)) > threshold)
 
 
-def result(events: DataFrame, **params) -> DataFrame:
-    return (counted_pairs(events, **params)
-            .groupBy(F.col("dep_route").alias("route")).agg(F.count(F.lit(1)).alias("n")))
+def _counted(gained, width: int, threshold: int):
+    return quotient(gained, F.lit(width)) > threshold
 
 
-def result_trace(events: DataFrame, **params) -> DataFrame:
+def result(events: DataFrame, early_only: bool = True, width: int = BUCKET_SECONDS,
+           threshold: int = MIN_BUCKET_EXCLUSIVE) -> DataFrame:
+    dep = (side(events, "dep", "dep", early_only)
+           .groupBy("trip_id", "dep_route", "dep_late").agg(F.count(F.lit(1)).alias("_wd")))
+    arr = (side(events, "arr", "arr", early_only)
+           .groupBy("trip_id", "arr_late").agg(F.count(F.lit(1)).alias("_wa")))
+    pairs = dep.join(arr, "trip_id", "inner").where(_counted(F.col("arr_late") - F.col("dep_late"), width, threshold))
+    return pairs.groupBy(F.col("dep_route").alias("route")).agg(F.sum(F.col("_wd") * F.col("_wa")).alias("n"))
+
+
+def result_trace(events: DataFrame, early_only: bool = True, width: int = BUCKET_SECONDS,
+                 threshold: int = MIN_BUCKET_EXCLUSIVE) -> DataFrame:
     """(route, rec_id, station) for every row in at least one counted pair of
     the route; a row appears once per route."""
-    p = counted_pairs(events, **params)
-    both = F.array(F.struct(F.col("dep_rec_id").alias("rec_id"), F.lit("dep").alias("station")),
-                   F.struct(F.col("arr_rec_id").alias("rec_id"), F.lit("arr").alias("station")))
-    return (p.select(F.col("dep_route").alias("route"), F.explode(both).alias("_r"))
-            .select("route", "_r.rec_id", "_r.station").distinct())
+    dep = side(events, "dep", "dep", early_only)
+    arr = side(events, "arr", "arr", early_only)
+    latest_arr = arr.groupBy("trip_id").agg(F.max("arr_late").alias("_max_arr"))
+    earliest_dep = dep.groupBy("trip_id", "dep_route").agg(F.min("dep_late").alias("_min_dep"))
+    deps = (dep.join(latest_arr, "trip_id", "inner")
+            .where(_counted(F.col("_max_arr") - F.col("dep_late"), width, threshold))
+            .select(F.col("dep_route").alias("route"), F.col("dep_rec_id").alias("rec_id"),
+                    F.lit("dep").alias("station")))
+    arrs = (arr.join(earliest_dep, "trip_id", "inner")
+            .where(_counted(F.col("arr_late") - F.col("_min_dep"), width, threshold))
+            .select(F.col("dep_route").alias("route"), F.col("arr_rec_id").alias("rec_id"),
+                    F.lit("arr").alias("station")))
+    return deps.unionByName(arrs)
 
 
 def gain_quantiles(events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -187,3 +187,29 @@ def test_layout(spark):
     assert rows(layout.tap(b)) == [(1, "u*0*t", "u", 0, 0, 10, 20)]
     site = rows(layout.site_overlaps(b))
     assert ("u", 2, 6, 20, 0, 10, 0) in site and ("u", 6, 2, 20, 0, 10, 0) in site
+
+
+@pytest.mark.parametrize("early_only,width,threshold", [(False, 1800, 2), (False, 600, 0), (False, 1800, -1),
+                                                        (True, 300, -3), (False, 7, 5)])
+def test_route_delays_without_pairs_equals_pair_enumeration(spark, data_root, early_only, width, threshold):
+    events = spark.read.parquet(f"{data_root}/odd/station_events.parquet")
+    params = dict(early_only=early_only, width=width, threshold=threshold)
+    pairs = delays.counted_pairs(events, **params)
+    want_n = pairs.groupBy(F.col("dep_route").alias("route")).agg(F.count(F.lit(1)).alias("n"))
+    assert rows(delays.result(events, **params)) == rows(want_n)
+    both = F.array(F.struct(F.col("dep_rec_id").alias("rec_id"), F.lit("dep").alias("station")),
+                   F.struct(F.col("arr_rec_id").alias("rec_id"), F.lit("arr").alias("station")))
+    want_trace = (pairs.select(F.col("dep_route").alias("route"), F.explode(both).alias("r"))
+                  .select("route", "r.rec_id", "r.station").distinct())
+    assert rows(delays.result_trace(events, **params)) == rows(want_trace)
+
+
+def test_route_delays_collapses_copies(spark):
+    # Made-up hot trip: 300 identical departures and 200 identical arrivals.
+    data = [(i, "dep", "HOT", 0, 9000, "R1") for i in range(300)]
+    data += [(1000 + i, "arr", "HOT", 0, 3000, "X") for i in range(200)]
+    data += [(5000, "dep", "HOT", 0, 4000, "R2")]
+    e = spark.createDataFrame(data, EVENTS)
+    assert rows(delays.result(e)) == [("R1", 60000)]
+    trace = rows(delays.result_trace(e))
+    assert len(trace) == 500 and all(r[0] == "R1" for r in trace)
