@@ -258,7 +258,7 @@ def save(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     }, out_dir)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- the same queries in DuckDB SQL, used by the tests ---------------------------------
 # The same parsing rules written independently in DuckDB SQL: fields split on
 # commas after trailing commas are dropped, number fields trimmed of spaces
 # and control characters and then required to be an optional sign and digits.
