@@ -47,14 +47,16 @@ def rare_words_result(documents: DataFrame, max_log10: float = RARE_MAX_LOG10) -
 def rare_words_result_trace_rows(documents: DataFrame, max_log10: float = RARE_MAX_LOG10) -> DataFrame:
     """(word, doc_id): for every rare word, each document it occurs in, once.
 
-    Token occurrences are first reduced to distinct (word, doc_id) pairs (a
-    partial aggregation), then semi-joined with the rare words; AQE
-    broadcasts the rare words when they are small and splits the skewed
-    partitions of very common words otherwise.
+    Texts are tokenized once: occurrences are reduced to (word, doc_id,
+    count) by a partial aggregation, the word totals are summed from those
+    rows, and the rows of rare words are kept by a semi-join on word.  Both
+    the totals and the join read the same word-partitioned shuffle, and AQE
+    splits the partitions of very common words.
     """
     pairs = (documents.select("doc_id", F.explode(tokens()).alias("word"))
              .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("_c")))
-    rare = rare_words_result(documents, max_log10).select("word")
+    totals = pairs.groupBy("word").agg(F.sum("_c").alias("n"))
+    rare = totals.where(F.log10(F.col("n").cast("double")) <= max_log10).select("word")
     return pairs.join(rare, "word", "left_semi").select("word", "doc_id")
 
 
