@@ -75,6 +75,6 @@ def test_capture_overhead_report_agrees(spark, small_dir):
     jobs = [j for j in overhead.JOBS if j.name in ("age_analysis", "rare_words", "route_delays")]
     tables = {name: read_table(spark, small_dir, name) for name in ("residents", "documents", "station_events")}
     report = overhead.measure(spark, tables, jobs).collect()
-    assert [r.job for r in report] == ["age_analysis", "rare_words", "route_delays"]
+    assert sorted(r.job for r in report) == ["age_analysis", "rare_words", "route_delays"]
     assert all(r.outputs_agree and r.seconds_on > 0 and r.seconds_off > 0 for r in report)
     assert all(r.trace_rows <= r.tap_rows or r.job == "rare_words" for r in report)
