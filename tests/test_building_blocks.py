@@ -47,3 +47,23 @@ def test_typed_scan_and_cutoff(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/raw_lines.parquet").where("dataset = 'points'")
     assert typed.count() == raw.count()
     assert bb.time_after_cutoff(spark, small_dir).where("epoch_s <= 1641013200").count() == 0
+
+
+def test_scan_delimited_matches_python_parsing(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/raw_lines.parquet").where("dataset = 'points'").collect()
+
+    def typed(v):
+        try:
+            return int(v.strip(" \t\n\x0b\x0c\r"))
+        except ValueError:
+            return None
+
+    def fields(line):
+        parts = line.split(",")
+        while parts and parts[-1] == "":
+            parts.pop()
+        return (parts + [None, None, None])[:3] if line != "" else ["", None, None]
+    want = sorted((r.rec_id, *[typed(f) if f is not None and f.strip(" \t\n\x0b\x0c\r") .lstrip("+-").isdigit()
+                               else None for f in fields(r.line)]) for r in raw)
+    got = sorted(tuple(r) for r in bb.scan_delimited(spark, small_dir).collect())
+    assert got == want

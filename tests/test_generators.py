@@ -44,3 +44,34 @@ def test_queries_default_to_table_size(spark, small_dir):
     assert si.synth_sentences(spark, small_dir, rows=3).select("line").distinct().first().line == "This is a sentence"
     for kind in gen.SMALL_KINDS:
         assert si.synth_small_tables(spark, small_dir, kind=kind).count() > 0
+
+
+def spark_xxhash64(*values):
+    """Spark's xxhash64 over (int, str, long) values: XXH64 of each value's
+    bytes, seeded with the previous hash, starting from 42; signed result."""
+    import struct
+
+    import xxhash
+    h = 42
+    for kind, v in values:
+        data = {"int": lambda x: struct.pack("<i", x), "long": lambda x: struct.pack("<q", x),
+                "str": lambda x: x.encode("utf-8")}[kind](v)
+        h = xxhash.xxh64_intdigest(data, seed=h)
+    return h - 2**64 if h >= 2**63 else h
+
+
+def test_values_follow_the_hash_rule(spark):
+    seed = 9
+    got = gen.people(spark, 200, seed).collect()
+    letters = gen.buyers(spark, 20, seed).collect()
+
+    def uniform(salt, name, lo, hi, row):
+        return lo + spark_xxhash64(("int", seed), ("str", f"{salt}/{name}"), ("long", row)) % (hi - lo + 1)
+    for r in got:
+        assert r.age == uniform("people", "age", 0, 1000, r.row_id)
+        assert r.income == uniform("people", "income", 0, 9999, r.row_id)
+        assert r.zip == str(uniform("people", "zip", 90000, 90099, r.row_id))
+    for r in letters:
+        want = "".join(gen.ALPHANUMERIC[spark_xxhash64(("int", seed), ("str", "buyers/name"), ("int", i),
+                                                        ("long", r.row_id)) % 62] for i in range(10))
+        assert r.name == want
