@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +45,8 @@ class StreamJob:
         self.work_dir = (work_dir or scratch_path(spark, f"streams/{name}")).rstrip("/")
         self.checkpoint = f"{self.work_dir}/checkpoint"
         self.sink = f"{self.work_dir}/batches"
+        self.compacted = f"{self.work_dir}/compacted"
+        self.markers = f"{self.work_dir}/compacted_markers"
 
     def start(self, stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame],
               available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
@@ -72,3 +75,38 @@ class StreamJob:
 
     def batches(self, schema: str) -> DataFrame:
         return read_batches(self.spark, self.sink, schema)
+
+    def compacted_through(self) -> int | None:
+        """The last batch folded into a compaction, or None."""
+        try:
+            return self.spark.read.parquet(self.markers).agg(F.max("through")).first()[0]
+        except AnalysisException:
+            return None
+
+    def partials(self, schema: str, upto: int | None = None) -> DataFrame:
+        """The partial results to merge: the latest compaction, if any, and
+        every batch written after it (up to ``upto`` when given)."""
+        batches = self.batches(schema)
+        if upto is not None:
+            batches = batches.where(F.col(BATCH_COLUMN) <= upto)
+        through = self.compacted_through()
+        if through is None:
+            return batches.drop(BATCH_COLUMN)
+        folded = self.spark.read.schema(schema).parquet(f"{self.compacted}/through={through}")
+        return folded.unionByName(batches.where(F.col(BATCH_COLUMN) > through).drop(BATCH_COLUMN))
+
+    def compact(self, schema: str, merge: Callable[[DataFrame], DataFrame]) -> int | None:
+        """Fold every partial result written so far into one table, so later
+        reads merge that table and only the batches after it.
+
+        Each compaction goes to a new folder named after its last batch; the
+        marker that makes it visible is written only after the table, so a
+        compaction that fails half way is never read.  Returns the last
+        batch folded in.
+        """
+        last = self.batches(schema).agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is None or last == self.compacted_through():
+            return last
+        merge(self.partials(schema, upto=last)).write.mode("overwrite").parquet(f"{self.compacted}/through={last}")
+        self.spark.createDataFrame([(last,)], "through bigint").write.mode("append").parquet(self.markers)
+        return last

@@ -4,6 +4,10 @@ order, late rows included), runs it to the end of what is available and
 returns the job's current result, which equals the batch job over the same
 rows.
 
+With ``compact=True`` the partial results written so far are folded into
+one table after the run (see ``StreamJob.compact``), so a stream that runs
+for a long time is not re-merged from its first batch on every read.
+
 Per micro-batch only a partial aggregate is written: purchase counts per
 customer, counted pairs per route, (lines, rating sum, vendor items) per
 delivery, token counts per word.  Thresholds (``n >= 3``, ``n <= 10``, mean
@@ -32,6 +36,10 @@ def purchase_counts(batch: DataFrame, cutoff: int = customers.CUTOFF) -> DataFra
             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_purchases")))
 
 
+def merge_purchase_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("customer_id").agg(F.sum("n_purchases").alias("n_purchases"))
+
+
 def repeat_customers_from(counts: DataFrame, buyers: DataFrame, min_n: int = customers.DEFAULT_MIN_N) -> DataFrame:
     """Merge per-batch purchase counts and multiply by the buyers lines per customer."""
     total = counts.groupBy("customer_id").agg(F.sum("n_purchases").alias("_np"))
@@ -44,10 +52,12 @@ def repeat_customers_from(counts: DataFrame, buyers: DataFrame, min_n: int = cus
 
 def repeat_customers_stream(spark: SparkSession, purchases: DataFrame, buyers: DataFrame,
                             work_dir: str | None = None, min_n: int = customers.DEFAULT_MIN_N,
-                            cutoff: int = customers.CUTOFF) -> DataFrame:
+                            cutoff: int = customers.CUTOFF, compact: bool = False) -> DataFrame:
     job = StreamJob(spark, "repeat_customers", work_dir)
     job.run_to_end(purchases, lambda b: purchase_counts(b, cutoff))
-    return repeat_customers_from(job.batches(PURCHASE_COUNTS).drop("batch_id"), buyers, min_n)
+    if compact:
+        job.compact(PURCHASE_COUNTS, merge_purchase_counts)
+    return repeat_customers_from(job.partials(PURCHASE_COUNTS), buyers, min_n)
 
 
 # --- route delays ------------------------------------------------------------------
@@ -72,12 +82,18 @@ def count_route_pairs(pairs: DataFrame, width: int = delays.BUCKET_SECONDS,
             .groupBy(F.col("dep_route").alias("route")).agg(F.count(F.lit(1)).alias("n")))
 
 
+def merge_route_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("route").agg(F.sum("n").alias("n"))
+
+
 def route_delays_stream(spark: SparkSession, events: DataFrame, work_dir: str | None = None,
                         early_only: bool = True, width: int = delays.BUCKET_SECONDS,
-                        threshold: int = delays.MIN_BUCKET_EXCLUSIVE) -> DataFrame:
+                        threshold: int = delays.MIN_BUCKET_EXCLUSIVE, compact: bool = False) -> DataFrame:
     job = StreamJob(spark, "route_delays", work_dir)
     job.run_to_end(route_delay_pairs(events, early_only), lambda b: count_route_pairs(b, width, threshold))
-    return job.batches(ROUTE_COUNTS).groupBy("route").agg(F.sum("n").alias("n"))
+    if compact:
+        job.compact(ROUTE_COUNTS, merge_route_counts)
+    return merge_route_counts(job.partials(ROUTE_COUNTS))
 
 
 # --- delivery faults ---------------------------------------------------------------
@@ -93,6 +109,12 @@ def delivery_parts(batch: DataFrame, min_rating: int | None = None) -> DataFrame
                  F.collect_list(F.struct(F.col("rec_id").cast("long").alias("rec_id"), "vendor")).alias("items")))
 
 
+def merge_delivery_parts(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("delivery_id")
+            .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"),
+                 F.flatten(F.collect_list("items")).alias("items")))
+
+
 def delivery_faults_from(parts: DataFrame, min_lines: int = deliveries.DEFAULT_MIN_LINES,
                          max_mean: float = deliveries.DEFAULT_MAX_MEAN) -> DataFrame:
     """Merge per-batch parts; vendor items are gathered only for deliveries
@@ -111,10 +133,12 @@ def delivery_faults_from(parts: DataFrame, min_lines: int = deliveries.DEFAULT_M
 
 def delivery_faults_stream(spark: SparkSession, lines: DataFrame, work_dir: str | None = None,
                            min_rating: int | None = None, min_lines: int = deliveries.DEFAULT_MIN_LINES,
-                           max_mean: float = deliveries.DEFAULT_MAX_MEAN) -> DataFrame:
+                           max_mean: float = deliveries.DEFAULT_MAX_MEAN, compact: bool = False) -> DataFrame:
     job = StreamJob(spark, "delivery_faults", work_dir)
     job.run_to_end(lines, lambda b: delivery_parts(b, min_rating))
-    return delivery_faults_from(job.batches(DELIVERY_PARTS).drop("batch_id"), min_lines, max_mean)
+    if compact:
+        job.compact(DELIVERY_PARTS, merge_delivery_parts)
+    return delivery_faults_from(job.partials(DELIVERY_PARTS), min_lines, max_mean)
 
 
 # --- rare words --------------------------------------------------------------------
@@ -129,13 +153,19 @@ def word_counts(batch: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
+def merge_word_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def rare_words_from(counts: DataFrame, max_log10: float = words.RARE_MAX_LOG10) -> DataFrame:
-    total = counts.groupBy("word").agg(F.sum("n").alias("n"))
+    total = merge_word_counts(counts)
     return total.where(F.log10(F.col("n").cast("double")) <= max_log10)
 
 
 def rare_words_stream(spark: SparkSession, documents: DataFrame, work_dir: str | None = None,
-                      max_log10: float = words.RARE_MAX_LOG10) -> DataFrame:
+                      max_log10: float = words.RARE_MAX_LOG10, compact: bool = False) -> DataFrame:
     job = StreamJob(spark, "rare_words", work_dir)
     job.run_to_end(documents, word_counts)
-    return rare_words_from(job.batches(WORD_COUNTS).drop("batch_id"), max_log10)
+    if compact:
+        job.compact(WORD_COUNTS, merge_word_counts)
+    return rare_words_from(job.partials(WORD_COUNTS), max_log10)

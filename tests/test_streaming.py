@@ -111,3 +111,29 @@ def test_delivery_faults_and_rare_words_streams(spark, tmp_path):
     got = jobs.rare_words_stream(spark, stream_of(spark, src2, "documents"), work_dir=str(tmp_path / "w2"))
     assert rows(got) == rows(words.rare_words_result(docs))
     assert "late" not in [r.word for r in got.collect()]
+
+
+def test_compaction_between_runs(spark, tmp_path):
+    purchases, buyers = made_up_purchases(spark), made_up_buyers(spark)
+    src = str(tmp_path / "src")
+    work = str(tmp_path / "work")
+    write_chunks(spark, purchases.where("rec_id < 25"), src, "rec_id", 2)
+    jobs.repeat_customers_stream(spark, stream_of(spark, src, "purchases"), buyers, work_dir=work, compact=True)
+    write_chunks(spark, purchases.where("rec_id >= 25"), src, "rec_id", 3)
+    got = jobs.repeat_customers_stream(spark, stream_of(spark, src, "purchases"), buyers, work_dir=work, compact=True)
+    assert rows(got) == rows(customers.result(buyers, purchases))
+    job = StreamJob(spark, "repeat_customers", work)
+    through = job.compacted_through()
+    assert through == job.compact(jobs.PURCHASE_COUNTS, jobs.merge_purchase_counts)
+    assert job.partials(jobs.PURCHASE_COUNTS).count() == jobs.merge_purchase_counts(
+        job.batches(jobs.PURCHASE_COUNTS)).count()
+
+    d = spark.createDataFrame([(i, f"D{i % 3}", "c", f"v{i % 5}", 1 + (i % 2)) for i in range(30)],
+                              TABLE_DDL["deliveries"])
+    dsrc, dwork = str(tmp_path / "d"), str(tmp_path / "dw")
+    write_chunks(spark, d.where("rec_id < 10"), dsrc, "rec_id", 2)
+    jobs.delivery_faults_stream(spark, stream_of(spark, dsrc, "deliveries"), work_dir=dwork, compact=True)
+    write_chunks(spark, d.where("rec_id >= 10"), dsrc, "rec_id", 2)
+    got = jobs.delivery_faults_stream(spark, stream_of(spark, dsrc, "deliveries"), work_dir=dwork, compact=True,
+                                      max_mean=1.6)
+    assert rows(got) == rows(deliveries.result(d, max_mean=1.6))
