@@ -145,7 +145,8 @@ def word_count_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 
 def first_line_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_lines(_docs(spark, data_dir))
+    # Cutting at the first LF is cheap per row, so the scan is not spread.
+    return first_lines(read_table(spark, data_dir, "documents"))
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -166,7 +167,7 @@ def save_word_count(spark: SparkSession, data_dir: str, out_dir: str, word: str
 
 
 def save_first_line(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    d = _docs(spark, data_dir)
+    d = read_table(spark, data_dir, "documents")
     return save_outputs({"first_line": first_lines(d), "first_line_trace": d}, out_dir)
 
 
