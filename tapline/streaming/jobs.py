@@ -8,11 +8,12 @@ With ``compact=True`` the partial results written so far are folded into
 one table after the run (see ``StreamJob.compact``), so a stream that runs
 for a long time is not re-merged from its first batch on every read.
 
-Per micro-batch only a partial aggregate is written: purchase counts per
-customer, counted pairs per route, (lines, rating sum, vendor items) per
-delivery, token counts per word.  Thresholds (``n >= 3``, ``n <= 10``, mean
-below 2) are applied only after merging, so a word that looked rare early
-and becomes common later is not reported.
+Per micro-batch only a partial result is written: purchase counts per
+customer, counted pairs per route, the rated delivery lines (a vendor list
+keeps every line, so aggregating would not shrink them), and token counts
+per word.  Thresholds (``n >= 3``, ``n <= 10``, mean below 2) are applied
+only after merging, so a word that looked rare early and becomes common
+later is not reported.
 """
 
 from __future__ import annotations
@@ -98,47 +99,40 @@ def route_delays_stream(spark: SparkSession, events: DataFrame, work_dir: str |
 
 # --- delivery faults ---------------------------------------------------------------
 
-DELIVERY_PARTS = ("delivery_id string, n bigint, rating_sum bigint, "
-                  "items array<struct<rec_id: bigint, vendor: string>>")
+DELIVERY_LINES = "delivery_id string, rec_id bigint, vendor string, rating int"
 
 
-def delivery_parts(batch: DataFrame, min_rating: int | None = None) -> DataFrame:
-    lines = deliveries.rated(batch, min_rating)
-    return (lines.groupBy("delivery_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("long")).alias("rating_sum"),
-                 F.collect_list(F.struct(F.col("rec_id").cast("long").alias("rec_id"), "vendor")).alias("items")))
+def delivery_lines(batch: DataFrame, min_rating: int | None = None) -> DataFrame:
+    """The rated lines of one micro-batch, projected to what the job reads.
+
+    A per-batch aggregate would not be smaller (the vendor list keeps every
+    line), so the lines themselves are the partial result, and no delivery's
+    lines are ever gathered before the final, qualifying step.
+    """
+    return deliveries.rated(batch, min_rating).select("delivery_id", F.col("rec_id").cast("long").alias("rec_id"),
+                                                      "vendor", "rating")
 
 
-def merge_delivery_parts(parts: DataFrame) -> DataFrame:
-    return (parts.groupBy("delivery_id")
-            .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"),
-                 F.flatten(F.collect_list("items")).alias("items")))
+def merge_delivery_lines(parts: DataFrame) -> DataFrame:
+    """Compaction of line partials: the same rows in fewer files."""
+    return parts
 
 
 def delivery_faults_from(parts: DataFrame, min_lines: int = deliveries.DEFAULT_MIN_LINES,
                          max_mean: float = deliveries.DEFAULT_MAX_MEAN) -> DataFrame:
-    """Merge per-batch parts; vendor items are gathered only for deliveries
-    that qualify on the merged count and mean."""
-    stats = (parts.groupBy("delivery_id")
-             .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("_s"))
-             .select("delivery_id", "n", (F.col("_s") / F.col("n")).alias("mean_rating"))
-             .where((F.col("n") >= min_lines) & (F.col("mean_rating") < max_mean))
-             .withColumnRenamed("delivery_id", "_did"))
-    items = parts.select("delivery_id", F.explode("items").alias("_i"))
-    joined = items.join(stats, items["delivery_id"].eqNullSafe(stats["_did"]), "inner")
-    ordered = F.array_sort(F.collect_list(F.col("_i")))
-    vendors = F.concat(F.lit(","), F.array_join(F.transform(ordered, lambda s: F.coalesce(s["vendor"], F.lit(""))), ","))
-    return joined.groupBy("delivery_id", "n", "mean_rating").agg(vendors.alias("vendors"))
+    """The batch job over the streamed lines: count and mean per delivery
+    first, vendor lists only for deliveries that qualify."""
+    return deliveries.result(parts, None, min_lines, max_mean)
 
 
 def delivery_faults_stream(spark: SparkSession, lines: DataFrame, work_dir: str | None = None,
                            min_rating: int | None = None, min_lines: int = deliveries.DEFAULT_MIN_LINES,
                            max_mean: float = deliveries.DEFAULT_MAX_MEAN, compact: bool = False) -> DataFrame:
     job = StreamJob(spark, "delivery_faults", work_dir)
-    job.run_to_end(lines, lambda b: delivery_parts(b, min_rating))
+    job.run_to_end(lines, lambda b: delivery_lines(b, min_rating))
     if compact:
-        job.compact(DELIVERY_PARTS, merge_delivery_parts)
-    return delivery_faults_from(job.partials(DELIVERY_PARTS), min_lines, max_mean)
+        job.compact(DELIVERY_LINES, merge_delivery_lines)
+    return delivery_faults_from(job.partials(DELIVERY_LINES), min_lines, max_mean)
 
 
 # --- rare words --------------------------------------------------------------------
