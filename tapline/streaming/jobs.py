@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import quotient
-from ..plans import customers, deliveries, delays, words
 from ..functions.text import tokenize
+from ..plans import customers, delays, deliveries, words
 from ..sources.tables import spread
 from .batches import StreamJob
 
