@@ -51,6 +51,12 @@ def result(residents: DataFrame, zip_code: str | None = DEFAULT_ZIP) -> DataFram
                     (F.col("income_sum") / F.col("n")).alias("income_avg")))
 
 
+def result_trace(residents: DataFrame, zip_code: str | None = DEFAULT_ZIP) -> DataFrame:
+    """(band, rec_id) for every residents row summed into a band of the result."""
+    rows = residents.where(F.col("zip").isNotNull() & F.col("income").isNotNull())
+    return tap(rows, zip_code).select("band", "rec_id")
+
+
 def quantiles_by_band(residents: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate income quartiles per band over all zips, with exact counts.
 
@@ -77,6 +83,10 @@ def income_by_age_trace(spark: SparkSession, data_dir: str, **params) -> DataFra
     return trace(read_table(spark, data_dir, "residents"), **params)
 
 
+def income_by_age_result_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return result_trace(read_table(spark, data_dir, "residents"), **params)
+
+
 def income_quantiles_by_band(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return quantiles_by_band(read_table(spark, data_dir, "residents"), **params)
 
@@ -104,3 +114,8 @@ SELECT rec_id, {_BAND_SQL} AS band, income FROM residents WHERE zip = '90024' AN
 """
 
 INCOME_BY_AGE_TRACE_SQL = "SELECT * FROM residents WHERE zip = '90024' AND age IS NOT NULL"
+
+INCOME_BY_AGE_RESULT_TRACE_SQL = f"""
+SELECT {_BAND_SQL} AS band, rec_id FROM residents
+WHERE zip = '90024' AND age IS NOT NULL AND income IS NOT NULL
+"""
