@@ -15,7 +15,9 @@ ASCII_WHITESPACE_CHARS = " \t\n\x0b\x0c\r"
 NOT_ASCII_WHITESPACE = r"[^ \t\n\x0B\f\r]"
 # Control characters and space, the set Java's String.trim removes.
 CONTROL_OR_SPACE = r"[\x00-\x20]"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Anchored with \A and \z: in Java regex "$" also matches before a final
+# line terminator, which would let "12\r" pass or strip commas before a CR.
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def tokenize(text) -> Column:
@@ -86,7 +88,7 @@ def split_fields(text, sep: str = ",") -> Column:
     """
     c = as_col(text)
     esc = "\\" + sep if sep in r".[]{}()\*+?^$|" else sep
-    stripped = F.regexp_replace(c, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{esc})+\\z", "")
     return (F.when(c.isNull(), F.lit(None).cast("array<string>"))
             .when((stripped == "") & (c != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, esc)))
@@ -94,11 +96,11 @@ def split_fields(text, sep: str = ",") -> Column:
 
 def trim_control(text) -> Column:
     """Remove leading and trailing spaces and control characters."""
-    return F.regexp_replace(as_col(text), f"^{CONTROL_OR_SPACE}+|{CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(as_col(text), f"\\A{CONTROL_OR_SPACE}+|{CONTROL_OR_SPACE}+\\z", "")
 
 
 def trim_ascii_whitespace(text) -> Column:
-    return F.regexp_replace(as_col(text), f"^{ASCII_WHITESPACE}+|{ASCII_WHITESPACE}+$", "")
+    return F.regexp_replace(as_col(text), f"\\A{ASCII_WHITESPACE}+|{ASCII_WHITESPACE}+\\z", "")
 
 
 def parse_int_field(text) -> Column:
