@@ -79,16 +79,16 @@ def result_trace(buyers: DataFrame, purchases: DataFrame, customer: str | None =
     """(customer_id, source, rec_id): for each result customer its buyers
     lines and its purchases after the cutoff.
 
-    The result keys are joined back to each source with a left-semi join on
-    customer_id; the keys are one row per customer, and AQE broadcasts them
-    when their measured size is small.
+    The rows of both sources are put together first and joined once, with a
+    left-semi join on customer_id, to the result keys (one row per customer,
+    computed once); AQE broadcasts the keys when their measured size is
+    small and splits a hot customer's partition otherwise.
     """
     keys = result(buyers, purchases, customer, min_n, cutoff).select("customer_id")
-    b = (buyers.join(keys, "customer_id", "left_semi")
-         .select("customer_id", F.lit("buyers").alias("source"), "rec_id"))
-    p = (counted_purchases(purchases, customer, cutoff).join(keys, "customer_id", "left_semi")
+    b = buyers.select("customer_id", F.lit("buyers").alias("source"), "rec_id")
+    p = (counted_purchases(purchases, customer, cutoff)
          .select("customer_id", F.lit("purchases").alias("source"), "rec_id"))
-    return b.unionByName(p)
+    return b.unionByName(p).join(keys, "customer_id", "left_semi")
 
 
 def _tables(spark: SparkSession, data_dir: str):
