@@ -53,8 +53,11 @@ def rare_words_result_trace_rows(documents: DataFrame, max_log10: float = RARE_M
     the totals and the join read the same word-partitioned shuffle, and AQE
     splits the partitions of very common words.
     """
+    # Both branches read the count, so their shuffles are identical and the
+    # second one reuses the first: texts are tokenized once.
     pairs = (documents.select("doc_id", F.explode(tokens()).alias("word"))
-             .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("_c")))
+             .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("_c"))
+             .where(F.col("_c") > 0))
     totals = pairs.groupBy("word").agg(F.sum("_c").alias("n"))
     rare = totals.where(F.log10(F.col("n").cast("double")) <= max_log10).select("word")
     return pairs.join(rare, "word", "left_semi").select("word", "doc_id")
