@@ -85,7 +85,8 @@ def _timed(action: Callable[[], None]) -> float:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Equal as bags of rows: both differences are empty, checked in one job."""
+    return a.exceptAll(b).unionByName(b.exceptAll(a)).isEmpty()
 
 
 def measure(spark: SparkSession, tables: Frames, jobs=JOBS) -> DataFrame:
