@@ -3,6 +3,11 @@
 Reads the job's tables from ``DIR/<table>.parquet`` and writes the tap,
 trace and result folders the job saves (each run replaces them).  Submit it
 with ``spark-submit`` on a cluster; ``--master`` is only for local runs.
+
+Stream jobs (``<job>_stream``) read their input as a stream from the
+Parquet files in ``--stream DIR`` (processed in file order, one file per
+micro-batch), keep progress and state in ``--work DIR`` (reuse it to
+resume) and write the current result to ``--out/<job>``.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ import json
 from .plans import (age_analysis, commute, customers, delays, deliveries, flights, income_by_age, layout, loans,
                     places, raw_datasets, words)
 from .session import build_session
+from .sources.tables import TABLE_DDL, read_table
+from .streaming import jobs as stream_jobs
 
 JOBS = {
     "age_analysis": age_analysis.save,
@@ -34,16 +41,50 @@ JOBS = {
 }
 
 
+# Stream jobs: the streamed table and the run function.
+STREAMS = {
+    "repeat_customers_stream": "purchases",
+    "route_delays_stream": "station_events",
+    "delivery_faults_stream": "deliveries",
+    "rare_words_stream": "documents",
+}
+
+
+def run_stream(spark, job: str, stream_dir: str, data_dir: str | None, work_dir: str | None):
+    stream = (spark.readStream.schema(TABLE_DDL[STREAMS[job]]).option("maxFilesPerTrigger", 1)
+              .parquet(stream_dir))
+    if job == "repeat_customers_stream":
+        if data_dir is None:
+            raise SystemExit("repeat_customers_stream needs --data for the buyers table")
+        return stream_jobs.repeat_customers_stream(spark, stream, read_table(spark, data_dir, "buyers"),
+                                                   work_dir=work_dir, compact=True)
+    run = {"route_delays_stream": stream_jobs.route_delays_stream,
+           "delivery_faults_stream": stream_jobs.delivery_faults_stream,
+           "rare_words_stream": stream_jobs.rare_words_stream}[job]
+    return run(spark, stream, work_dir=work_dir, compact=True)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="tapline", description="Run a record-tracing job and save its outputs.")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--data", required=True, help="folder with the input tables as <name>.parquet")
+    parser.add_argument("job", choices=sorted([*JOBS, *STREAMS]))
+    parser.add_argument("--data", help="folder with the input tables as <name>.parquet")
+    parser.add_argument("--stream", help="stream jobs: folder whose Parquet files are the streamed input")
+    parser.add_argument("--work", help="stream jobs: folder for progress and state (reuse it to resume)")
     parser.add_argument("--out", required=True, help="folder to write the outputs to")
     parser.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"tapline-{args.job}", shuffle_partitions=args.shuffle_partitions)
-    paths = JOBS[args.job](spark, args.data, args.out)
+    if args.job in STREAMS:
+        if not args.stream:
+            parser.error(f"{args.job} needs --stream")
+        path = f"{args.out.rstrip('/')}/{args.job}"
+        run_stream(spark, args.job, args.stream, args.data, args.work).write.mode("overwrite").parquet(path)
+        paths = {args.job: path}
+    else:
+        if not args.data:
+            parser.error(f"{args.job} needs --data")
+        paths = JOBS[args.job](spark, args.data, args.out)
     print(json.dumps(paths, indent=2))
 
 

@@ -21,3 +21,18 @@ def test_save_and_rerun(spark, small_dir, tmp_path, job):
 def test_cli(small_dir, tmp_path, capsys):
     main(["loan_balance", "--data", small_dir, "--out", str(tmp_path / "o")])
     assert "loan_balance_trace" in capsys.readouterr().out
+
+
+def test_cli_stream_resumes(spark, small_dir, tmp_path):
+    # The purchases table split into two files arriving one after the other.
+    src, work, out = str(tmp_path / "in"), str(tmp_path / "work"), str(tmp_path / "out")
+    purchases = spark.read.parquet(f"{small_dir}/purchases.parquet")
+    middle = purchases.agg({"rec_id": "max"}).first()[0] // 2
+    purchases.where(f"rec_id <= {middle}").coalesce(1).write.parquet(src)
+    main(["repeat_customers_stream", "--data", small_dir, "--stream", src, "--work", work, "--out", out])
+    purchases.where(f"rec_id > {middle}").coalesce(1).write.mode("append").parquet(src)
+    main(["repeat_customers_stream", "--data", small_dir, "--stream", src, "--work", work, "--out", out])
+    from tapline.plans import customers
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/repeat_customers_stream").collect())
+    want = sorted(tuple(r) for r in customers.repeat_customers(spark, small_dir).collect())
+    assert got == want
