@@ -59,15 +59,17 @@ def pairs(events: DataFrame, early_only: bool = True) -> DataFrame:
             .withColumn("gained", F.col("arr_late") - F.col("dep_late")))
 
 
-def counted_pairs(events: DataFrame, early_only: bool = True, width: int = BUCKET_SECONDS,
-                  threshold: int = MIN_BUCKET_EXCLUSIVE) -> DataFrame:
-    return pairs(events, early_only).where(quotient("gained", F.lit(width)) > threshold)
-
-
 def _counted(gained, width: int, threshold: int):
+    """A pair counts when its gained delay falls in a bucket above ``threshold``."""
     return quotient(gained, F.lit(width)) > threshold
 
 
+def counted_pairs(events: DataFrame, early_only: bool = True, width: int = BUCKET_SECONDS,
+                  threshold: int = MIN_BUCKET_EXCLUSIVE) -> DataFrame:
+    """The counted pairs themselves, row by row (for inspection and tests)."""
+    return pairs(events, early_only).where(_counted(F.col("gained"), width, threshold))
+
+
 def result(events: DataFrame, early_only: bool = True, width: int = BUCKET_SECONDS,
            threshold: int = MIN_BUCKET_EXCLUSIVE) -> DataFrame:
     dep = (side(events, "dep", "dep", early_only)
