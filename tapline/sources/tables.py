@@ -61,18 +61,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool
     return spread(df) if spread_small else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Redistribute an input that arrives in fewer partitions than the
-    cluster runs at once.
-
-    A large table comes in many file splits and is returned untouched, with
-    no shuffle.  A small one stored as a single file or row group would
-    otherwise leave all its per-row work to one task; it is spread round-robin
-    over ``min_partitions`` (default: the cluster's parallelism).  Filters
-    written after this are still pushed into the scan.
+# Inputs of at most this many file splits may be spread; each split holds at
+# most spark.sql.files.maxPartitionBytes, so the data moved is bounded.
+MAX_SPREAD_SPLITS = 16
+
+
+def spread(df: DataFrame, min_partitions: int | None = None,
+           max_splits: int = MAX_SPREAD_SPLITS) -> DataFrame:
+    """Redistribute a small input that arrives in too few partitions.
+
+    A table stored as a single file or row group would leave all its per-row
+    work to one task.  When it comes in at most ``max_splits`` splits and
+    fewer than ``min_partitions`` (default: the cluster's parallelism), it is
+    spread round-robin over ``min_partitions``; the shuffle moves at most
+    ``max_splits`` splits of data.  Anything larger already has many splits
+    and is returned untouched, with no shuffle.  Filters written after this
+    are still pushed into the scan.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    n = df.rdd.getNumPartitions()
+    if n >= target or n > max_splits:
         return df
     return df.repartition(target)
 
