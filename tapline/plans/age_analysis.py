@@ -32,12 +32,14 @@ def suspect(zip_code: str | None = DEFAULT_ZIP, min_age: int | None = DEFAULT_MI
 
 def tap(residents: DataFrame, zip_code: str | None = DEFAULT_ZIP,
         min_age: int | None = DEFAULT_MIN_AGE) -> DataFrame:
+    """rec_id, band and income of the residents of the zip whose age is above ``min_age``."""
     return (residents.where(suspect(zip_code, min_age))
             .select("rec_id", age_band(F.col("age")).alias("band"), "income"))
 
 
 def trace(residents: DataFrame, zip_code: str | None = DEFAULT_ZIP,
           min_age: int | None = DEFAULT_MIN_AGE) -> DataFrame:
+    """The whole residents rows behind the tap, each once."""
     return replay_trace(residents, suspect(zip_code, min_age))
 
 

@@ -31,10 +31,12 @@ DEFAULT_CITY = "Carolina"
 
 
 def has_speed() -> Column:
+    """True for trips with a distance and a non-zero duration."""
     return F.col("distance").isNotNull() & F.col("duration").isNotNull() & (F.col("duration") != 0)
 
 
 def speed() -> Column:
+    """distance div duration, truncated toward zero, as a 64-bit value."""
     # Guarded so the division is only evaluated for rows that have a speed.
     return F.when(has_speed(), quotient("distance", "duration"))
 
@@ -45,12 +47,14 @@ def quarantine(trips: DataFrame) -> DataFrame:
 
 
 def with_speed(trips: DataFrame) -> DataFrame:
+    """Trips that have a speed, with their speed and travel mode."""
     return (trips.where(has_speed())
             .withColumn("speed", speed())
             .withColumn("mode", travel_mode(F.col("speed"))))
 
 
 def tap_predicate(min_speed: int | None = DEFAULT_MIN_SPEED) -> Column:
+    """The tap's row predicate over the raw trips columns."""
     keep = has_speed()
     if min_speed is not None:
         keep = keep & (speed() > min_speed)
@@ -58,6 +62,7 @@ def tap_predicate(min_speed: int | None = DEFAULT_MIN_SPEED) -> Column:
 
 
 def tap(trips: DataFrame, min_speed: int | None = DEFAULT_MIN_SPEED) -> DataFrame:
+    """rec_id, mode and speed of the trips faster than ``min_speed``."""
     rows = with_speed(trips)
     if min_speed is not None:
         rows = rows.where(F.col("speed") > min_speed)
@@ -65,10 +70,12 @@ def tap(trips: DataFrame, min_speed: int | None = DEFAULT_MIN_SPEED) -> DataFram
 
 
 def trace(trips: DataFrame, min_speed: int | None = DEFAULT_MIN_SPEED) -> DataFrame:
+    """The whole trips rows behind the tap, each once."""
     return replay_trace(trips, tap_predicate(min_speed))
 
 
 def result(trips: DataFrame, min_speed: int | None = DEFAULT_MIN_SPEED) -> DataFrame:
+    """The 64-bit sum of the tap's speeds per travel mode."""
     return tap(trips, min_speed).groupBy("mode").agg(F.sum("speed").alias("speed_sum"))
 
 
@@ -84,6 +91,7 @@ def result_trace(trips: DataFrame, min_speed: int | None = DEFAULT_MIN_SPEED) ->
 # --- commute_by_city -------------------------------------------------------
 
 def city_predicate(city: str = DEFAULT_CITY) -> Column:
+    """True for place lines whose fourth field is the city."""
     f = places.fields()
     return (F.size(f) >= places.MIN_FIELDS) & (f[3] == city)
 
@@ -96,10 +104,12 @@ def city_tap(zip_places: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
 
 
 def city_trace(zip_places: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+    """The raw place lines behind the city tap, each once."""
     return replay_trace(zip_places, city_predicate(city))
 
 
 def city_result(trips: DataFrame, zip_places: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+    """Speed sum per travel mode of the trips starting in the city's zips."""
     lines_per_zip = city_tap(zip_places, city).groupBy("zip").agg(F.count(F.lit(1)).alias("k"))
     per_zip = (with_speed(trips).where(F.col("origin_zip").isNotNull())
                .groupBy("origin_zip", "mode").agg(F.sum("speed").alias("s")))

@@ -29,6 +29,7 @@ REWARD_TEXT = " has won $100.0f"  # appended to the customer id, as the job has
 
 def counted_purchases(purchases: DataFrame, customer: str | None = None,
                       cutoff: int = CUTOFF) -> DataFrame:
+    """Purchases with a customer and strictly after the cutoff (optionally of one customer)."""
     keep = F.col("customer_id").isNotNull() & (F.col("epoch_s") > cutoff)
     if customer is not None:
         keep = keep & (F.col("customer_id") == customer)
@@ -37,6 +38,7 @@ def counted_purchases(purchases: DataFrame, customer: str | None = None,
 
 def result(buyers: DataFrame, purchases: DataFrame, customer: str | None = None,
            min_n: int = DEFAULT_MIN_N, cutoff: int = CUTOFF) -> DataFrame:
+    """customer_id and n, the purchases after the cutoff times the customer's buyers lines, for n >= min_n."""
     bought = (counted_purchases(purchases, customer, cutoff)
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_np")))
     lines = (buyers.where(F.col("customer_id").isNotNull())
@@ -56,6 +58,7 @@ def rewards(buyers: DataFrame, purchases: DataFrame, k: int = 3, **params) -> Da
 
 
 def tap_predicate(customer: str = SUSPECT_CUSTOMER) -> Column:
+    """Purchases of the suspect customer (exact text)."""
     return F.col("customer_id") == customer
 
 
@@ -65,6 +68,7 @@ def tap(purchases: DataFrame, customer: str = SUSPECT_CUSTOMER) -> DataFrame:
 
 
 def trace(purchases: DataFrame, customer: str = SUSPECT_CUSTOMER) -> DataFrame:
+    """The whole purchases rows behind the tap, each once; buyers are not traced."""
     return replay_trace(purchases, tap_predicate(customer))
 
 

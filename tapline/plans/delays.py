@@ -37,6 +37,7 @@ QUANTILE_ACCURACY = 10000
 
 
 def side_predicate(station: str, early_only: bool = True) -> Column:
+    """Rows of one station with an actual time (and, by default, earlier than advertised)."""
     keep = (F.col("station") == station) & F.col("actual").isNotNull()
     if early_only:
         keep = keep & (F.col("actual") < F.col("advertised"))
@@ -44,6 +45,7 @@ def side_predicate(station: str, early_only: bool = True) -> Column:
 
 
 def side(events: DataFrame, station: str, prefix: str, early_only: bool = True) -> DataFrame:
+    """One station's rows as trip_id, row id, route and lateness (actual - advertised)."""
     return (events.where(side_predicate(station, early_only))
             .select("trip_id",
                     F.col("rec_id").alias(f"{prefix}_rec_id"),
@@ -72,6 +74,7 @@ def counted_pairs(events: DataFrame, early_only: bool = True, width: int = BUCKE
 
 def result(events: DataFrame, early_only: bool = True, width: int = BUCKET_SECONDS,
            threshold: int = MIN_BUCKET_EXCLUSIVE) -> DataFrame:
+    """The number of counted departure-arrival pairs per departure route."""
     dep = (side(events, "dep", "dep", early_only)
            .groupBy("trip_id", "dep_route", "dep_late").agg(F.count(F.lit(1)).alias("_wd")))
     arr = (side(events, "arr", "arr", early_only)
@@ -116,6 +119,7 @@ def tap(events: DataFrame, early_only: bool = True) -> DataFrame:
 
 
 def trace(events: DataFrame, early_only: bool = True) -> DataFrame:
+    """The whole station_events rows behind the tap, each once."""
     return replay_trace(events, side_predicate("dep", early_only))
 
 

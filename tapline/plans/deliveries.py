@@ -25,6 +25,7 @@ DEFAULT_MAX_MEAN = 2.0
 
 
 def rated(deliveries: DataFrame, min_rating: int | None = None) -> DataFrame:
+    """Delivery lines with a rating (optionally only those above ``min_rating``)."""
     keep = F.col("rating").isNotNull()
     if min_rating is not None:
         keep = keep & (F.col("rating") > min_rating)
@@ -49,6 +50,7 @@ def _qualifying_lines(deliveries: DataFrame, min_rating: int | None, min_lines:
 
 def result(deliveries: DataFrame, min_rating: int | None = None, min_lines: int = DEFAULT_MIN_LINES,
            max_mean: float = DEFAULT_MAX_MEAN) -> DataFrame:
+    """delivery_id, n, mean_rating and the vendor list of the deliveries that qualify."""
     joined = _qualifying_lines(deliveries, min_rating, min_lines, max_mean)
     return (joined.groupBy("delivery_id", "n", "mean_rating")
             .agg(concat_in_order("vendor", "rec_id").alias("vendors")))
@@ -61,6 +63,7 @@ def result_trace(deliveries: DataFrame, min_rating: int | None = None, min_lines
 
 
 def tap_predicate(min_rating: int = SUSPECT_MIN_RATING) -> Column:
+    """Lines with a rating above ``min_rating``."""
     return F.col("rating") > min_rating
 
 
@@ -72,6 +75,7 @@ def tap(deliveries: DataFrame, min_rating: int = SUSPECT_MIN_RATING) -> DataFram
 
 
 def trace(deliveries: DataFrame, min_rating: int = SUSPECT_MIN_RATING) -> DataFrame:
+    """The whole deliveries rows behind the tap, each once."""
     return replay_trace(deliveries, tap_predicate(min_rating))
 
 

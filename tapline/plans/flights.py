@@ -30,6 +30,7 @@ def _located(airports: DataFrame, code: str | None) -> DataFrame:
 
 
 def result(flights: DataFrame, airports: DataFrame, code: str | None = None) -> DataFrame:
+    """Miles of every pair of a departure leg and an arrival leg sharing a flight_id."""
     pairs = join_two_roles(flights, _located(airports, code), "code",
                            {"dep": "dep_airport", "arr": "arr_airport"}, "flight_id",
                            ["rec_id"], ["airport_id", "lat", "lon"])
@@ -39,14 +40,17 @@ def result(flights: DataFrame, airports: DataFrame, code: str | None = None) ->
 
 
 def tap_predicate(code: str = SUSPECT_CODE) -> Column:
+    """Airports lines of the suspect code."""
     return F.col("code") == code
 
 
 def tap(airports: DataFrame, code: str = SUSPECT_CODE) -> DataFrame:
+    """airport_id, code, lat and lon of the suspect code's airports lines."""
     return airports.where(tap_predicate(code)).select("airport_id", "code", "lat", "lon")
 
 
 def trace(airports: DataFrame, code: str = SUSPECT_CODE) -> DataFrame:
+    """The whole airports rows behind the tap, each once."""
     return replay_trace(airports, tap_predicate(code))
 
 

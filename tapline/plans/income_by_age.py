@@ -26,6 +26,7 @@ def _in_zip(zip_code: str | None) -> Column:
 
 
 def tap_predicate(zip_code: str | None = DEFAULT_ZIP) -> Column:
+    """Residents of the zip (exact text) with an age."""
     return _in_zip(zip_code) & F.col("age").isNotNull()
 
 
@@ -36,6 +37,7 @@ def tap(residents: DataFrame, zip_code: str | None = DEFAULT_ZIP) -> DataFrame:
 
 
 def trace(residents: DataFrame, zip_code: str | None = DEFAULT_ZIP) -> DataFrame:
+    """The whole residents rows behind the tap, each once."""
     return replay_trace(residents, tap_predicate(zip_code))
 
 

@@ -16,6 +16,7 @@ INTEREST_YEARS_CAP = 30
 
 
 def tap_predicate(max_years: int | None = SUSPECT_MAX_YEARS) -> Column:
+    """Loans with all numbers present and a term above ``max_years``."""
     keep = F.col("principal").isNotNull() & F.col("n_years").isNotNull() & F.col("rate").isNotNull()
     if max_years is not None:
         keep = keep & (F.col("n_years") > max_years)
@@ -23,12 +24,14 @@ def tap_predicate(max_years: int | None = SUSPECT_MAX_YEARS) -> Column:
 
 
 def tap(loans: DataFrame, max_years: int | None = SUSPECT_MAX_YEARS) -> DataFrame:
+    """rec_id, compounded balance, n_years, rate and name of the kept loans."""
     balance = compound("principal", "rate", "n_years", INTEREST_YEARS_CAP)
     return loans.where(tap_predicate(max_years)).select("rec_id", balance.alias("balance"),
                                                          "n_years", "rate", "name")
 
 
 def trace(loans: DataFrame, max_years: int | None = SUSPECT_MAX_YEARS) -> DataFrame:
+    """The whole loans rows behind the tap, each once."""
     return replay_trace(loans, tap_predicate(max_years))
 
 

@@ -20,6 +20,7 @@ MIN_FIELDS = 4
 
 
 def fields(line: Column | str = "line") -> Column:
+    """The fields of a place line: quotes deleted, split on commas, trailing empty fields dropped."""
     return split_fields(strip_quotes(line), ",")
 
 

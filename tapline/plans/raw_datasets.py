@@ -53,12 +53,14 @@ def _salary_keep(min_amount: int | None) -> Column | None:
 
 
 def salary_tap(raw: DataFrame, min_amount: int | None = MIN_AMOUNT, digits: int | None = AMOUNT_DIGITS) -> DataFrame:
+    """rec_id and parsed amount of the salary lines with an amount of at least ``min_amount``."""
     rows = _salaries(raw, digits)
     keep = _salary_keep(min_amount)
     return (rows.where(keep) if keep is not None else rows).select("rec_id", "amount")
 
 
 def salary_trace(raw: DataFrame, min_amount: int | None = MIN_AMOUNT, digits: int | None = AMOUNT_DIGITS) -> DataFrame:
+    """The raw salary lines behind the tap, each once."""
     rows = _salaries(raw, digits)
     keep = _salary_keep(min_amount)
     return (rows.where(keep) if keep is not None else rows).select(*RAW_COLUMNS)
@@ -80,10 +82,12 @@ def _outside(on: bool) -> Column | None:
 
 
 def circle_tap(raw: DataFrame, on_or_outside: bool = True) -> DataFrame:
+    """Good points lines on or outside their circle (64-bit arithmetic)."""
     return _kept(raw, "points", _outside(on_or_outside)).select("rec_id", "x", "y", "r")
 
 
 def circle_trace(raw: DataFrame, on_or_outside: bool = True) -> DataFrame:
+    """The raw points lines behind the tap, each once."""
     return _raw_trace(raw, "points", _outside(on_or_outside))
 
 
@@ -99,11 +103,13 @@ def _length_keep(skip_length: int | None) -> Column | None:
 
 
 def series_tap(raw: DataFrame, skip_length: int | None = SKIPPED_LENGTH) -> DataFrame:
+    """rec_id, n and the capped Collatz length of the good series lines, other than ``skip_length``."""
     rows, keep = _series(raw), _length_keep(skip_length)
     return (rows.where(keep) if keep is not None else rows).select("rec_id", "n", "length")
 
 
 def series_trace(raw: DataFrame, skip_length: int | None = SKIPPED_LENGTH) -> DataFrame:
+    """The raw series lines behind the tap, each once."""
     rows, keep = _series(raw), _length_keep(skip_length)
     return (rows.where(keep) if keep is not None else rows).select(*RAW_COLUMNS)
 
@@ -115,10 +121,12 @@ def _low(below: int | None) -> Column | None:
 
 
 def ratings_tap(raw: DataFrame, below: int | None = LOW_RATING_BELOW) -> DataFrame:
+    """rec_id, movie and rating of the good ratings lines below ``below``."""
     return _kept(raw, "ratings", _low(below)).select("rec_id", "movie", "rating")
 
 
 def ratings_trace(raw: DataFrame, below: int | None = LOW_RATING_BELOW) -> DataFrame:
+    """The raw ratings lines behind the tap, each once."""
     return _raw_trace(raw, "ratings", _low(below))
 
 
@@ -147,15 +155,18 @@ def _high(above: int | None) -> Column | None:
 
 
 def grades_tap(raw: DataFrame, above: int | None = SUSPECT_SCORE_ABOVE) -> DataFrame:
+    """rec_id and pass/fail label of the good grades lines above ``above``."""
     return (_kept(raw, "grades", _high(above))
             .select("rec_id", grade_label(F.col("course"), F.col("score")).alias("label")))
 
 
 def grades_trace(raw: DataFrame, above: int | None = SUSPECT_SCORE_ABOVE) -> DataFrame:
+    """The raw grades lines behind the tap, each once."""
     return _raw_trace(raw, "grades", _high(above))
 
 
 def grades_result(raw: DataFrame, above: int | None = SUSPECT_SCORE_ABOVE, limit: int = TOP_LABELS) -> DataFrame:
+    """Tap rows per label, for the ``limit`` lowest labels in binary order."""
     counts = grades_tap(raw, above).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     return first_k(counts, limit, [F.col("label").asc()])
 

@@ -28,6 +28,7 @@ DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count sketch
 
 
 def tokens() -> Column:
+    """The token array of the ``text`` column."""
     return tokenize(F.col("text"))
 
 
@@ -39,6 +40,7 @@ def occurrences(documents: DataFrame) -> DataFrame:
 # --- rare words --------------------------------------------------------------
 
 def rare_words_result(documents: DataFrame, max_log10: float = RARE_MAX_LOG10) -> DataFrame:
+    """Words whose count over all documents satisfies log10(n) <= ``max_log10``."""
     counts = (documents.select(F.explode(tokens()).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     return counts.where(F.log10(F.col("n").cast("double")) <= max_log10)
@@ -64,6 +66,7 @@ def rare_words_result_trace_rows(documents: DataFrame, max_log10: float = RARE_M
 
 
 def rare_words_trace_rows(documents: DataFrame) -> DataFrame:
+    """The documents with at least one token, whole and each once."""
     return replay_trace(documents, has_token(F.col("text")))
 
 
@@ -94,12 +97,14 @@ def word_count_tap_rows(documents: DataFrame, word: str = SUSPECT_WORD) -> DataF
 
 
 def word_count_trace_rows(documents: DataFrame, word: str = SUSPECT_WORD) -> DataFrame:
+    """The documents with at least one token equal to the word, whole and each once."""
     return replay_trace(documents, contains_token(F.col("text"), word))
 
 
 # --- first line and distinct words -------------------------------------------
 
 def first_lines(documents: DataFrame) -> DataFrame:
+    """doc_id and the text before the first LF of every document."""
     return documents.select("doc_id", first_line(F.col("text")).alias("line"))
 
 

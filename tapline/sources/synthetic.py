@@ -72,6 +72,7 @@ def _cols(spec):
 # --- table specs -----------------------------------------------------------------
 
 def people(spark, rows, seed, max_age: int = 1000, **kw) -> DataFrame:
+    """Residents-like rows: zip 90000-90099 as text, age 0-``max_age``, income 0-9999."""
     spec = [("zip", lambda d: d.text_int("zip", 90000, 90099)),
             ("age", lambda d: d.uniform("age", 0, max_age).cast("int")),
             ("income", lambda d: d.uniform("income", 0, 9999).cast("int"))]
@@ -79,6 +80,7 @@ def people(spark, rows, seed, max_age: int = 1000, **kw) -> DataFrame:
 
 
 def trips(spark, rows, seed, **kw) -> DataFrame:
+    """Commute trips whose distance follows the zip gap and whose duration follows a drawn speed."""
     d = Draw(seed, "trips")
     origin, dest = d.uniform("origin", 90000, 90099), d.uniform("dest", 90000, 90099)
     distance = F.abs(origin - dest) * 100 + d.uniform("noise", 0, 9)
@@ -92,6 +94,7 @@ def trips(spark, rows, seed, **kw) -> DataFrame:
 
 
 def buyers(spark, rows, seed, **kw) -> DataFrame:
+    """Buyers: customer_id 0-998 as text, two ten-character alphanumeric texts."""
     spec = [("customer_id", lambda d: d.text_int("customer", 0, 998)),
             ("name", lambda d: d.alphanumeric("name")),
             ("location", lambda d: d.alphanumeric("location"))]
@@ -99,6 +102,7 @@ def buyers(spark, rows, seed, **kw) -> DataFrame:
 
 
 def purchases(spark, rows, seed, **kw) -> DataFrame:
+    """Purchases: order and customer ids 0-998 as text, epoch seconds and item id up to 2^31-2."""
     spec = [("order_id", lambda d: d.text_int("order", 0, 998)),
             ("customer_id", lambda d: d.text_int("customer", 0, 998)),
             ("epoch_s", lambda d: d.uniform("time", 0, MAX_INT_VALUE)),
@@ -124,6 +128,7 @@ def station_events(spark, rows, seed, **kw) -> DataFrame:
 
 
 def deliveries(spark, rows, seed, **kw) -> DataFrame:
+    """Delivery lines: prefixed delivery, customer and vendor ids, rating 1-6."""
     spec = [("delivery_id", lambda d: d.text_int("delivery", 0, 99998, "dlvry")),
             ("customer_id", lambda d: d.text_int("customer", 0, 99998, "cust")),
             ("vendor", lambda d: d.text_int("vendor", 0, 99998, "vend")),
@@ -132,6 +137,7 @@ def deliveries(spark, rows, seed, **kw) -> DataFrame:
 
 
 def sentences(spark, rows, sentence: str = DEFAULT_SENTENCE, **kw) -> DataFrame:
+    """``rows`` lines that all hold the same four-word sentence."""
     words = sentence.split(" ")
     if len(words) != 4 or any(not w for w in words):
         raise ValueError("the sentence must be four words separated by single spaces")
@@ -179,6 +185,7 @@ def airport_code(seed: int, index: Column) -> Column:
 
 
 def airports(spark, rows, seed, n_codes: int = 85, **kw) -> DataFrame:
+    """Airports with codes from a seeded list, names, coordinates to four decimals and a zone text."""
     d = Draw(seed, "airports")
     base = _ids(spark, rows, kw.get("num_partitions"))
 

@@ -33,11 +33,13 @@ PURCHASE_COUNTS = "customer_id string, n_purchases bigint"
 
 
 def purchase_counts(batch: DataFrame, cutoff: int = customers.CUTOFF) -> DataFrame:
+    """Purchases after the cutoff counted per customer, for one micro-batch."""
     return (customers.counted_purchases(batch, None, cutoff)
             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_purchases")))
 
 
 def merge_purchase_counts(parts: DataFrame) -> DataFrame:
+    """Sum per-batch purchase counts per customer."""
     return parts.groupBy("customer_id").agg(F.sum("n_purchases").alias("n_purchases"))
 
 
@@ -54,6 +56,7 @@ def repeat_customers_from(counts: DataFrame, buyers: DataFrame, min_n: int = cus
 def repeat_customers_stream(spark: SparkSession, purchases: DataFrame, buyers: DataFrame,
                             work_dir: str | None = None, min_n: int = customers.DEFAULT_MIN_N,
                             cutoff: int = customers.CUTOFF, compact: bool = False) -> DataFrame:
+    """repeat_customers over a stream of purchases; returns the current result."""
     job = StreamJob(spark, "repeat_customers", work_dir)
     job.run_to_end(purchases, lambda b: purchase_counts(b, cutoff))
     if compact:
@@ -79,17 +82,20 @@ def route_delay_pairs(events: DataFrame, early_only: bool = True) -> DataFrame:
 
 def count_route_pairs(pairs: DataFrame, width: int = delays.BUCKET_SECONDS,
                       threshold: int = delays.MIN_BUCKET_EXCLUSIVE) -> DataFrame:
+    """Counted pairs per departure route, for the pairs one micro-batch produced."""
     return (pairs.where(quotient("gained", F.lit(width)) > threshold)
             .groupBy(F.col("dep_route").alias("route")).agg(F.count(F.lit(1)).alias("n")))
 
 
 def merge_route_counts(parts: DataFrame) -> DataFrame:
+    """Sum per-batch pair counts per route."""
     return parts.groupBy("route").agg(F.sum("n").alias("n"))
 
 
 def route_delays_stream(spark: SparkSession, events: DataFrame, work_dir: str | None = None,
                         early_only: bool = True, width: int = delays.BUCKET_SECONDS,
                         threshold: int = delays.MIN_BUCKET_EXCLUSIVE, compact: bool = False) -> DataFrame:
+    """route_delays over a stream of station events; returns the current result."""
     job = StreamJob(spark, "route_delays", work_dir)
     job.run_to_end(route_delay_pairs(events, early_only), lambda b: count_route_pairs(b, width, threshold))
     if compact:
@@ -128,6 +134,7 @@ def delivery_faults_from(parts: DataFrame, min_lines: int = deliveries.DEFAULT_M
 def delivery_faults_stream(spark: SparkSession, lines: DataFrame, work_dir: str | None = None,
                            min_rating: int | None = None, min_lines: int = deliveries.DEFAULT_MIN_LINES,
                            max_mean: float = deliveries.DEFAULT_MAX_MEAN, compact: bool = False) -> DataFrame:
+    """delivery_faults over a stream of delivery lines; returns the current result."""
     job = StreamJob(spark, "delivery_faults", work_dir)
     job.run_to_end(lines, lambda b: delivery_lines(b, min_rating))
     if compact:
@@ -148,6 +155,7 @@ def word_counts(batch: DataFrame) -> DataFrame:
 
 
 def merge_word_counts(parts: DataFrame) -> DataFrame:
+    """Sum per-batch token counts per word."""
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -158,6 +166,7 @@ def rare_words_from(counts: DataFrame, max_log10: float = words.RARE_MAX_LOG10)
 
 def rare_words_stream(spark: SparkSession, documents: DataFrame, work_dir: str | None = None,
                       max_log10: float = words.RARE_MAX_LOG10, compact: bool = False) -> DataFrame:
+    """rare_words over a stream of documents; returns the current result."""
     job = StreamJob(spark, "rare_words", work_dir)
     job.run_to_end(documents, word_counts)
     if compact:
