@@ -68,6 +68,8 @@ class StreamJob:
     def run_to_end(self, stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame]) -> None:
         """Process everything the source holds now, in as many batches as its
         rate limit asks for, then stop."""
+        # An empty marker table, so reading it before any compaction finds no rows.
+        self.spark.createDataFrame([], "through bigint").write.mode("append").parquet(self.markers)
         q = self.start(stream, per_batch, available_now=True)
         q.awaitTermination()
         if q.exception() is not None:
