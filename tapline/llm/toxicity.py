@@ -20,7 +20,9 @@ from tapline.sources.tables import read_table
 LABELLED_ROWS = 12_000
 BUCKETS = 1 << 20
 PASSES = 4
-ALPHA, BETA, L1, L2 = 0.3, 1.0, 1.5, 0.1
+ALPHA, BETA, L1, L2 = 2.0, 1.0, 3.0, 0.1
+#: A bucket counts once this many of the labelled texts have it.
+LEAST_TEXTS = 5
 TOXIC_FROM = 0.7
 
 # Letters of any language and digits make up words; ASCII marks part them.
@@ -66,8 +68,26 @@ def train(rows: list[np.ndarray], marks: np.ndarray) -> tuple[np.ndarray, np.nda
     return used, every[used], float(every[-1])
 
 
+def best_cut(sums: np.ndarray, marks: np.ndarray) -> float | None:
+    """The sum of weights from which a text best counts as toxic, a wrongly accused text weighing as much as ten missed ones.
+
+    None if one of the two kinds is missing.
+    """
+    toxic, clean = np.sort(sums[marks == 1]), np.sort(sums[marks == 0])
+    if not len(toxic) or not len(clean):
+        return None
+    caught = 1 - np.arange(len(toxic)) / len(toxic)
+    accused = 1 - np.searchsorted(clean, toxic) / len(clean)
+    at = toxic[np.argmax(caught - 10 * accused)]
+    below = sums[sums < at]
+    return float((at + below.max()) / 2) if len(below) else float(at)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
-    """Learn from at most ``rows`` rows of ``labels`` (doc_id, toxic 0 or 1); without labels every score is a half."""
+    """Learn from at most ``rows`` rows of ``labels`` (doc_id, toxic 0 or 1); without labels every score is a half.
+
+    A fifth of them is kept back from training to place the cut that ``TOXIC_FROM`` stands for.
+    """
     chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +104,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
 
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(buckets, "doc_id bigint, toxic bigint, buckets binary").collect()
     found.sort(key=lambda r: (r.doc_id, r.toxic, bytes(r.buckets)))
-    return train([np.frombuffer(r.buckets, "<u4").astype(np.int64) for r in found], np.array([r.toxic for r in found], float))
+    own, marks = [np.frombuffer(r.buckets, "<u4").astype(np.int64) for r in found], np.array([r.toxic for r in found], float)
+    common = np.bincount(np.concatenate([*own, np.zeros(0, np.int64)]), minlength=BUCKETS) >= LEAST_TEXTS
+    own, kept_back = [x[common[x]] for x in own], np.arange(len(own)) % 5 == 0
+    used, weights, _ = model = train([x for x, back in zip(own, kept_back) if not back], marks[~kept_back])
+    table = np.zeros(BUCKETS)
+    table[used] = weights
+    cut = best_cut(np.array([table[x].sum() for x, back in zip(own, kept_back) if back]), marks[kept_back])
+    return model if cut is None else (used, weights, float(np.log(TOXIC_FROM / (1 - TOXIC_FROM)) - cut))
 
 
 def toxicity_score(model: tuple[np.ndarray, np.ndarray, float], text: str | Column) -> Column:
