@@ -9,8 +9,11 @@
    share a bucket.  A pair of similarity 0.8 shares none with a chance of 3e-6.
 4. Each bucket links its members to its smallest one only, and links are
    confirmed on the full sets.  What then still lies in one bucket but in
-   different components is compared directly, so no link that would join
-   components is lost to the star.
+   different components is compared too, so no link that would join
+   components is lost to the star.  Before the full sets, a parity sketch is
+   compared: it has a bit for each of ``PARITY_BITS`` hash values, flipped by
+   every shingle with that value.  Two sketches never differ in more bits
+   than the sets do in shingles, so what it rules out is certainly no link.
 5. Links are joined to components by alternating star steps.
 """
 
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.llm.stages import stored
@@ -31,6 +34,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 ROWS = 6
 BINS = 42 * ROWS
+PARITY_BITS = 1024
+PARITY = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
 
 # For each bin the order in which an empty one asks the others.
 _ORDER = np.array([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
@@ -96,6 +101,23 @@ def band_keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(keys)
 
 
+def parity_sketches(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The parity sketch of each set, as 64-bit integers."""
+    cell = np.repeat(np.arange(len(counts)), counts) * PARITY_BITS + (hashes % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(cell, minlength=len(counts) * PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(counts), PARITY_BITS // 64)
+
+
+def may_link(one: str, other: str, percent: int) -> Column:
+    """Whether two sets may be similar enough, by the sizes ``n`` and the sketches of rows ``one`` and ``other``.
+
+    Sets of similarity s or more differ in at most (1 - s) / (1 + s) of their sizes' sum.
+    """
+    sizes = F.col(f"{one}.n"), F.col(f"{other}.n")
+    differ = sum((F.bit_count(F.col(f"{one}.{p}").bitwiseXOR(F.col(f"{other}.{p}"))) for p in PARITY), F.lit(0))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & ((100 + percent) * differ <= (100 - percent) * (sizes[0] + sizes[1]))
+
+
 def _signatures(words: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,8 +132,8 @@ def _signatures(words: int):
                 ends = np.cumsum(counts)
                 key = (total[ends] - total[ends - counts]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), pa.array(counts, pa.int64()),
-                                                  pa.array(np.ascontiguousarray(key[:, 0])), pa.array(np.ascontiguousarray(key[:, 1])), lists],
-                                                 ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                                                  *(pa.array(np.ascontiguousarray(c)) for c in (*key.T, *parity_sketches(hashes, counts).T)), lists],
+                                                 ["doc_id", "n_shingles", "set_a", "set_b", *PARITY, "bands"])
                 done += len(texts)
     return of
 
@@ -143,7 +165,7 @@ def _confirmed(percent: int):
 
 def confirm_links(pairs: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Those of ``pairs`` (a, b: document ids) whose full shingle sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "linked")
     sets = docs.join(nodes, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_full_sets(words), "node bigint, shingles binary")
     sets = stored(sets, "shingle-sets")
     one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
@@ -182,24 +204,27 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     document.  A row without doc_id is kept and has no component.
     """
     docs = docs.select("doc_id", "text")
-    signatures = stored(docs.mapInArrow(_signatures(words), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"), "signatures")
+    columns = ["doc_id bigint", "n_shingles bigint", "set_a bigint", "set_b bigint", *(f"{p} bigint" for p in PARITY), "bands array<bigint>"]
+    signatures = stored(docs.mapInArrow(_signatures(words), ", ".join(columns)), "signatures")
     sets = ["set_a", "set_b", "n_shingles"]
     filled = signatures.where("n_shingles > 0 and doc_id is not null")
     classes = stored(filled.groupBy(*sets).agg(F.min("doc_id").alias("node")), "classes")
-    banded = filled.join(classes.select("node", *sets).withColumnRenamed("node", "doc_id"), ["doc_id", *sets], "left_semi")
-    banded = banded.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    chosen = filled.join(classes.withColumnRenamed("node", "doc_id"), ["doc_id", *sets], "left_semi").withColumnRenamed("doc_id", "node")
+    sketches = chosen.select("node", F.col("n_shingles").alias("n"), *PARITY)
+    banded = chosen.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
     members = stored(banded.join(buckets.drop("last"), "band"), "buckets")
+    sketches = stored(sketches.join(members.select("node").distinct(), "node", "left_semi"), "sketches")
     star = members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(confirm_links(star, docs, words, percent), "links")
+    star = star.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(sketches.alias("y"), F.col("b") == F.col("y.node"))
+    links = stored(confirm_links(stored(star.where(may_link("x", "y", percent)).select("a", "b"), "star"), docs, words, percent), "links")
     components = connected_components(links)
 
     # The rest: members of one bucket that the stars left in different components.
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    placed = placed.where("node <> centre").join(mixed, "band", "left_semi").select("band", "node", "n", "component")
-    rest = placed.alias("x").join(placed.alias("y"), F.expr(
-        f"x.band = y.band and x.component < y.component and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
+    placed = placed.where("node <> centre").join(mixed, "band", "left_semi").join(sketches, "node").drop("centre")
+    rest = placed.alias("x").join(placed.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & may_link("x", "y", percent))
     rest = stored(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "rest")
     if not rest.isEmpty():
         more = stored(confirm_links(rest, docs, words, percent), "links")
@@ -207,7 +232,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
             components = connected_components(components.toDF("a", "b").union(more))
 
     classes = classes.join(components, "node", "left").select(*sets, F.coalesce("component", "node").alias("component"))
-    grouped = signatures.drop("bands").join(classes, sets, "left")
+    grouped = signatures.select("doc_id", *sets).join(classes, sets, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
