@@ -1,12 +1,12 @@
 """License notices in texts: MinHash bands retrieve templates, exact shingle containment confirms them.
 
 Texts and templates are cut into overlapping windows of six words, which hold
-two shingles of five words each.  For each of ``BANDS`` hashes, the smaller of
-the two is the window's key.  A template is a candidate if it shares a key
-with the text.  One shared shingle is the key of a window around it with a
-chance of two in three per hash, so a notice of a single shingle is found with
-a chance of 99.6 %, and one with more of them practically always.  Everything
-runs where the text is read, in built-in SQL functions; nothing is shuffled.
+two shingles of five words each.  A window has a MinHash key in each of two
+bands, whose hash orders are the reverse of each other.  A template is a
+candidate if it shares a key with the text.  Of two shingles each is the
+smaller one in one of the orders, so a text that has any shingle of a template
+always retrieves it, also a notice of a single shingle.  Everything runs where
+the text is read, in built-in SQL functions; nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ from tapline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
-BANDS = 5
+#: What a band flips in every hash; flipping all bits reverses their order.
+BANDS = (0, -1)
 #: The templates travel with the plan, so their size is bounded.
 MOST_TEMPLATE_CHARS = 200_000
 
 
 def _words(text: str | Column) -> Column:
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), "")
 
 
 def _shingles(words: str) -> Column:
@@ -37,14 +38,13 @@ def _shingles(words: str) -> Column:
 
 
 def _window_keys(shingles: str) -> Column:
-    """For each band the smaller shingle of every window; flipping bits that differ by band reorders the hashes."""
-    flips = [k * 0x1F3D5B79A2C4E687 % (1 << 63) for k in range(1, BANDS + 1)]
+    """For each band the smaller shingle of every window."""
     following = F.slice(shingles, 2, F.greatest(F.size(shingles), F.lit(1)))
 
     def smaller(flip: int):
         return lambda a, b: F.least(a.bitwiseXOR(F.lit(flip)), b.bitwiseXOR(F.lit(flip)))
 
-    return F.flatten(F.array(*(F.zip_with(shingles, following, smaller(flip)) for flip in flips)))
+    return F.flatten(F.array(*(F.zip_with(shingles, following, smaller(flip)) for flip in BANDS)))
 
 
 def _keyed(df: DataFrame) -> DataFrame:
