@@ -49,10 +49,6 @@ def data_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if not c.startswith(PREFIX)]
 
 
-def without_provenance(df: DataFrame) -> DataFrame:
-    return df.select(*data_columns(df))
-
-
 def lineage_links(df: DataFrame, key_cols: Iterable[str] = ()) -> DataFrame:
     """The link table ``(keys..., source, row_id)`` of a traced DataFrame.
 

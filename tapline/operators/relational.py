@@ -88,3 +88,18 @@ def with_columns_once(df: DataFrame, keep: Sequence[str], columns: dict[str, Col
     """
     packed = F.struct(*[c.alias(name) for name, c in columns.items()]).alias("_once")
     return df.select(*keep, packed).select(*keep, F.inline(F.array(F.col("_once"))))
+
+
+SALTS = 16
+
+
+def salted_semi_join(df: DataFrame, keys: DataFrame, key: str, row_id: str, salts: int = SALTS) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in ``keys``, with each key's rows split in ``salts`` parts by ``row_id``.
+
+    ``keys`` (one column) is repeated once per part, which is cheap when it
+    has one row per key; a key that holds much of ``df`` then no longer meets
+    in one partition.
+    """
+    repeated = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    parted = df.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)).cast("int"))
+    return parted.join(repeated, [key, "_salt"], "left_semi").drop("_salt")

@@ -90,25 +90,26 @@ def result_trace(trips: DataFrame, min_speed: int | None = DEFAULT_MIN_SPEED) ->
 
 # --- commute_by_city -------------------------------------------------------
 
-def city_predicate(city: str = DEFAULT_CITY) -> Column:
-    """True for place lines whose fourth field is the city."""
-    f = places.fields()
-    return (F.size(f) >= places.MIN_FIELDS) & (f[3] == city)
+def city_predicate(city: str | None = DEFAULT_CITY, fields: Column | None = None) -> Column:
+    """True for whole place lines whose fourth field is the city, or for all whole ones."""
+    f = places.fields() if fields is None else fields
+    whole = F.size(f) >= places.MIN_FIELDS
+    return whole if city is None else whole & (f[3] == city)
 
 
-def city_tap(zip_places: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+def city_tap(zip_places: DataFrame, city: str | None = DEFAULT_CITY) -> DataFrame:
     """place_id, zip, city of the place lines whose city field equals ``city``."""
     parsed = with_columns_once(zip_places, ["place_id"], {"_f": places.fields()})
-    return (parsed.where((F.size("_f") >= places.MIN_FIELDS) & (F.col("_f")[3] == city))
+    return (parsed.where(city_predicate(city, F.col("_f")))
             .select("place_id", F.col("_f")[0].alias("zip"), F.col("_f")[3].alias("city")))
 
 
-def city_trace(zip_places: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+def city_trace(zip_places: DataFrame, city: str | None = DEFAULT_CITY) -> DataFrame:
     """The raw place lines behind the city tap, each once."""
     return replay_trace(zip_places, city_predicate(city))
 
 
-def city_result(trips: DataFrame, zip_places: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+def city_result(trips: DataFrame, zip_places: DataFrame, city: str | None = DEFAULT_CITY) -> DataFrame:
     """Speed sum per travel mode of the trips starting in the city's zips."""
     lines_per_zip = city_tap(zip_places, city).groupBy("zip").agg(F.count(F.lit(1)).alias("k"))
     per_zip = (with_speed(trips).where(F.col("origin_zip").isNotNull())

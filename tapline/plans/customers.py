@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.provenance import replay_trace
-from ..operators.relational import top_k_all_or_none
+from ..operators.relational import salted_semi_join, top_k_all_or_none
 from ..sources.sinks import save_outputs
 from ..sources.tables import read_table
 from ..sources.text import pair_text, write_text
@@ -57,22 +57,22 @@ def rewards(buyers: DataFrame, purchases: DataFrame, k: int = 3, **params) -> Da
                       F.concat(F.col("customer_id"), F.lit(REWARD_TEXT)).alias("message"))
 
 
-def tap_predicate(customer: str = SUSPECT_CUSTOMER) -> Column:
-    """Purchases of the suspect customer (exact text)."""
-    return F.col("customer_id") == customer
+def tap_predicate(customer: str | None = SUSPECT_CUSTOMER) -> Column:
+    """Purchases of the suspect customer (exact text), or all of them."""
+    return F.lit(True) if customer is None else F.col("customer_id") == customer
 
 
-def tap(purchases: DataFrame, customer: str = SUSPECT_CUSTOMER) -> DataFrame:
+def tap(purchases: DataFrame, customer: str | None = SUSPECT_CUSTOMER) -> DataFrame:
     """Every purchase of the suspect customer, at any time."""
     return purchases.where(tap_predicate(customer)).select("rec_id", "customer_id", "item_id", "epoch_s")
 
 
-def trace(purchases: DataFrame, customer: str = SUSPECT_CUSTOMER) -> DataFrame:
+def trace(purchases: DataFrame, customer: str | None = SUSPECT_CUSTOMER) -> DataFrame:
     """The whole purchases rows behind the tap, each once; buyers are not traced."""
     return replay_trace(purchases, tap_predicate(customer))
 
 
-def tap_text(purchases: DataFrame, customer: str = SUSPECT_CUSTOMER) -> DataFrame:
+def tap_text(purchases: DataFrame, customer: str | None = SUSPECT_CUSTOMER) -> DataFrame:
     """The tap as nested-pair text lines, e.g. ``(520,(1934341722,1641013300))``."""
     t = tap(purchases, customer)
     return t.select("rec_id", pair_text("customer_id", ("item_id", "epoch_s")).alias("line"))
@@ -83,16 +83,15 @@ def result_trace(buyers: DataFrame, purchases: DataFrame, customer: str | None =
     """(customer_id, source, rec_id): for each result customer its buyers
     lines and its purchases after the cutoff.
 
-    The rows of both sources are put together first and joined once, with a
-    left-semi join on customer_id, to the result keys (one row per customer,
-    computed once); AQE broadcasts the keys when their measured size is
-    small and splits a hot customer's partition otherwise.
+    The rows of both sources are put together first and joined to the result
+    keys in one left-semi join.  A hot customer's rows are dealt over several
+    partitions by rec_id, so they fill no one task.
     """
     keys = result(buyers, purchases, customer, min_n, cutoff).select("customer_id")
     b = buyers.select("customer_id", F.lit("buyers").alias("source"), "rec_id")
     p = (counted_purchases(purchases, customer, cutoff)
          .select("customer_id", F.lit("purchases").alias("source"), "rec_id"))
-    return b.unionByName(p).join(keys, "customer_id", "left_semi")
+    return salted_semi_join(b.unionByName(p), keys, "customer_id", "rec_id")
 
 
 def _tables(spark: SparkSession, data_dir: str):

@@ -6,12 +6,8 @@ departure pairs with every arrival of the same trip; gained = arrival
 lateness - departure lateness; bucket = gained div width, truncated toward
 zero.
 
-The count never builds the row pairs.  Identical copies are collapsed first:
-departures are counted per (trip, route, lateness) and arrivals per (trip,
-lateness), map-side, so a trip whose lines repeat many times becomes one
-weighted row per side.  Only those weighted rows are joined on trip_id (AQE
-splits a trip that still holds a large share of them) and the products of
-the weights are summed per route.
+The count joins both halves on the trip and counts per route before the last
+shuffle; AQE splits a trip that holds a large share of the rows.
 
 The per-route trace needs no pairs at all: because the bucket only grows
 with the delay gained, a departure is in a counted pair exactly when the
@@ -75,12 +71,8 @@ def counted_pairs(events: DataFrame, early_only: bool = True, width: int = BUCKE
 def result(events: DataFrame, early_only: bool = True, width: int = BUCKET_SECONDS,
            threshold: int = MIN_BUCKET_EXCLUSIVE) -> DataFrame:
     """The number of counted departure-arrival pairs per departure route."""
-    dep = (side(events, "dep", "dep", early_only)
-           .groupBy("trip_id", "dep_route", "dep_late").agg(F.count(F.lit(1)).alias("_wd")))
-    arr = (side(events, "arr", "arr", early_only)
-           .groupBy("trip_id", "arr_late").agg(F.count(F.lit(1)).alias("_wa")))
-    pairs = dep.join(arr, "trip_id", "inner").where(_counted(F.col("arr_late") - F.col("dep_late"), width, threshold))
-    return pairs.groupBy(F.col("dep_route").alias("route")).agg(F.sum(F.col("_wd") * F.col("_wa")).alias("n"))
+    counted = counted_pairs(events, early_only, width, threshold)
+    return counted.groupBy(F.col("dep_route").alias("route")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def result_trace(events: DataFrame, early_only: bool = True, width: int = BUCKET_SECONDS,

@@ -5,8 +5,8 @@ The list is the expensive part, so it is gathered only for deliveries that
 qualify: count and mean are computed first (a partial aggregation that
 shrinks every task's rows to one per delivery), and only the lines of
 qualifying deliveries are joined back and concatenated in rec_id order.
-The join output is already partitioned on delivery_id, so the final
-aggregation adds no shuffle.
+Counting, joining and listing use the same two key columns, so the lines are
+shuffled once and their counts once.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ SUSPECT_MIN_RATING = 5
 DEFAULT_MIN_LINES = 3
 DEFAULT_MAX_MEAN = 2.0
 
+# A delivery id as two columns without nulls, and back.
+KEY = ["_id", "_none"]
+DELIVERY_ID = "if(_none, null, _id) as delivery_id"
+
 
 def rated(deliveries: DataFrame, min_rating: int | None = None) -> DataFrame:
     """Delivery lines with a rating (optionally only those above ``min_rating``)."""
@@ -34,47 +38,48 @@ def rated(deliveries: DataFrame, min_rating: int | None = None) -> DataFrame:
 
 def qualifying(lines: DataFrame, min_lines: int = DEFAULT_MIN_LINES,
                max_mean: float = DEFAULT_MAX_MEAN) -> DataFrame:
-    """delivery_id, n, mean_rating of the deliveries that are reported."""
-    return (lines.groupBy("delivery_id")
+    """Key, n and mean_rating of the deliveries that are reported."""
+    return (lines.groupBy(*KEY)
             .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("rating").cast("double")).alias("mean_rating"))
             .where((F.col("n") >= min_lines) & (F.col("mean_rating") < max_mean)))
 
 
 def _qualifying_lines(deliveries: DataFrame, min_rating: int | None, min_lines: int,
                       max_mean: float) -> DataFrame:
-    lines = rated(deliveries, min_rating).select("delivery_id", "rec_id", "vendor", "rating")
-    stats = qualifying(lines, min_lines, max_mean).withColumnRenamed("delivery_id", "_did")
-    # Null-safe, so lines without a delivery id form one group like any other.
-    return lines.join(stats, lines["delivery_id"].eqNullSafe(stats["_did"]), "inner")
+    # Neither key column is ever null, so lines without a delivery id form one
+    # group like any other, and counting, joining and listing share a shuffle.
+    lines = rated(deliveries, min_rating).select(
+        F.coalesce("delivery_id", F.lit("")).alias("_id"), F.col("delivery_id").isNull().alias("_none"), "rec_id", "vendor", "rating")
+    return lines.join(qualifying(lines, min_lines, max_mean), KEY)
 
 
 def result(deliveries: DataFrame, min_rating: int | None = None, min_lines: int = DEFAULT_MIN_LINES,
            max_mean: float = DEFAULT_MAX_MEAN) -> DataFrame:
     """delivery_id, n, mean_rating and the vendor list of the deliveries that qualify."""
     joined = _qualifying_lines(deliveries, min_rating, min_lines, max_mean)
-    return (joined.groupBy("delivery_id", "n", "mean_rating")
-            .agg(concat_in_order("vendor", "rec_id").alias("vendors")))
+    return (joined.groupBy(*KEY, "n", "mean_rating").agg(concat_in_order("vendor", "rec_id").alias("vendors"))
+            .selectExpr(DELIVERY_ID, "n", "mean_rating", "vendors"))
 
 
 def result_trace(deliveries: DataFrame, min_rating: int | None = None, min_lines: int = DEFAULT_MIN_LINES,
                  max_mean: float = DEFAULT_MAX_MEAN) -> DataFrame:
     """(delivery_id, rec_id) for every line counted in a reported delivery."""
-    return _qualifying_lines(deliveries, min_rating, min_lines, max_mean).select("delivery_id", "rec_id")
+    return _qualifying_lines(deliveries, min_rating, min_lines, max_mean).selectExpr(DELIVERY_ID, "rec_id")
 
 
-def tap_predicate(min_rating: int = SUSPECT_MIN_RATING) -> Column:
-    """Lines with a rating above ``min_rating``."""
-    return F.col("rating") > min_rating
+def tap_predicate(min_rating: int | None = SUSPECT_MIN_RATING) -> Column:
+    """Lines with a rating above ``min_rating``, or with any rating."""
+    return F.col("rating").isNotNull() if min_rating is None else F.col("rating") > min_rating
 
 
-def tap(deliveries: DataFrame, min_rating: int = SUSPECT_MIN_RATING) -> DataFrame:
+def tap(deliveries: DataFrame, min_rating: int | None = SUSPECT_MIN_RATING) -> DataFrame:
     """Lines with an out-of-scale rating, the rating shown as a float."""
     return (deliveries.where(tap_predicate(min_rating))
             .select("rec_id", "delivery_id", "customer_id", "vendor",
                     F.col("rating").cast("float").alias("rating")))
 
 
-def trace(deliveries: DataFrame, min_rating: int = SUSPECT_MIN_RATING) -> DataFrame:
+def trace(deliveries: DataFrame, min_rating: int | None = SUSPECT_MIN_RATING) -> DataFrame:
     """The whole deliveries rows behind the tap, each once."""
     return replay_trace(deliveries, tap_predicate(min_rating))
 

@@ -39,17 +39,17 @@ def result(flights: DataFrame, airports: DataFrame, code: str | None = None) ->
                         "dep_airport", "arr_airport", miles.alias("miles"))
 
 
-def tap_predicate(code: str = SUSPECT_CODE) -> Column:
-    """Airports lines of the suspect code."""
-    return F.col("code") == code
+def tap_predicate(code: str | None = SUSPECT_CODE) -> Column:
+    """Airports lines of the suspect code, or all of them."""
+    return F.lit(True) if code is None else F.col("code") == code
 
 
-def tap(airports: DataFrame, code: str = SUSPECT_CODE) -> DataFrame:
+def tap(airports: DataFrame, code: str | None = SUSPECT_CODE) -> DataFrame:
     """airport_id, code, lat and lon of the suspect code's airports lines."""
     return airports.where(tap_predicate(code)).select("airport_id", "code", "lat", "lon")
 
 
-def trace(airports: DataFrame, code: str = SUSPECT_CODE) -> DataFrame:
+def trace(airports: DataFrame, code: str | None = SUSPECT_CODE) -> DataFrame:
     """The whole airports rows behind the tap, each once."""
     return replay_trace(airports, tap_predicate(code))
 

@@ -139,12 +139,8 @@ def ratings_result(raw: DataFrame, below: int | None = LOW_RATING_BELOW, limit:
 
 
 def ratings_result_trace(raw: DataFrame, below: int | None = LOW_RATING_BELOW, limit: int = TOP_MOVIES) -> DataFrame:
-    """(movie, rec_id) for every low rating summed into a reported movie.
-
-    The reported movies are at most ``limit`` rows, a bound set by the
-    query itself, so they are broadcast to the tap without a shuffle.
-    """
-    keys = F.broadcast(ratings_result(raw, below, limit).select("movie"))
+    """(movie, rec_id) for every low rating summed into a reported movie."""
+    keys = ratings_result(raw, below, limit).select("movie")
     return ratings_tap(raw, below).join(keys, "movie", "left_semi").select("movie", "rec_id")
 
 
@@ -172,82 +168,81 @@ def grades_result(raw: DataFrame, above: int | None = SUSPECT_SCORE_ABOVE, limit
 
 
 def grades_result_trace(raw: DataFrame, above: int | None = SUSPECT_SCORE_ABOVE, limit: int = TOP_LABELS) -> DataFrame:
-    """(label, rec_id) for every grade counted in a reported label; the at
-    most ``limit`` labels are broadcast."""
-    keys = F.broadcast(grades_result(raw, above, limit).select("label"))
+    """(label, rec_id) for every grade counted in a reported label."""
+    keys = grades_result(raw, above, limit).select("label")
     return grades_tap(raw, above).join(keys, "label", "left_semi").select("label", "rec_id")
 
 
 # --- queries -----------------------------------------------------------------------
 
 def salary_total(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return salary_result(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return salary_result(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def salary_total_tap(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return salary_tap(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return salary_tap(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def salary_total_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return salary_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return salary_trace(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def circle_outliers(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return circle_tap(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return circle_tap(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def circle_outliers_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return circle_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return circle_trace(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def number_series(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return series_tap(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return series_tap(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def number_series_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return series_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return series_trace(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def movie_low_ratings(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return ratings_result(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return ratings_result(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def movie_low_ratings_tap(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return ratings_tap(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return ratings_tap(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def movie_low_ratings_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return ratings_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return ratings_trace(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def grade_outcomes(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return grades_result(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return grades_result(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def grade_outcomes_result_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return grades_result_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return grades_result_trace(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def movie_low_ratings_result_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return ratings_result_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return ratings_result_trace(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def grade_outcomes_tap(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return grades_tap(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return grades_tap(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def grade_outcomes_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return grades_trace(read_table(spark, data_dir, "raw_lines", spread_small=True), **params)
+    return grades_trace(read_table(spark, data_dir, "raw_lines"), **params)
 
 
 def quarantine_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rl.bad_lines(read_table(spark, data_dir, "raw_lines", spread_small=True))
+    return rl.bad_lines(read_table(spark, data_dir, "raw_lines"))
 
 
 def save_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write the good lines of each data set as a typed table, and the bad
     lines, unchanged, to ``<out_dir>/quarantine``."""
-    raw = read_table(spark, data_dir, "raw_lines", spread_small=True)
+    raw = read_table(spark, data_dir, "raw_lines")
     outputs = {f"good_{name}": rl.good_lines(raw, name) for name in [rl.SALARIES, *rl.DATASET_FIELDS]}
     outputs["quarantine"] = rl.bad_lines(raw)
     return save_outputs(outputs, out_dir)
@@ -255,7 +250,7 @@ def save_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
 
 def save(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Every job over the raw data sets with its tap, trace and result."""
-    raw = read_table(spark, data_dir, "raw_lines", spread_small=True)
+    raw = read_table(spark, data_dir, "raw_lines")
     return save_outputs({
         "salary_total_tap": salary_tap(raw), "salary_total_trace": salary_trace(raw),
         "salary_total": salary_result(raw),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import contains_token, count_token, first_line, has_token, tokenize
 from ..operators.provenance import replay_trace
-from ..operators.relational import first_k, with_columns_once
+from ..operators.relational import first_k, salted_semi_join, with_columns_once
 from ..sources.sinks import save_outputs
 from ..sources.tables import read_table
 
@@ -51,9 +51,8 @@ def rare_words_result_trace_rows(documents: DataFrame, max_log10: float = RARE_M
 
     Texts are tokenized once: occurrences are reduced to (word, doc_id,
     count) by a partial aggregation, the word totals are summed from those
-    rows, and the rows of rare words are kept by a semi-join on word.  Both
-    the totals and the join read the same word-partitioned shuffle, and AQE
-    splits the partitions of very common words.
+    rows, and the rows of rare words are kept by a semi-join.  A very common
+    word is dealt over several partitions by document, so it fills no one task.
     """
     # Both branches read the count, so their shuffles are identical and the
     # second one reuses the first: texts are tokenized once.
@@ -62,7 +61,7 @@ def rare_words_result_trace_rows(documents: DataFrame, max_log10: float = RARE_M
              .where(F.col("_c") > 0))
     totals = pairs.groupBy("word").agg(F.sum("_c").alias("n"))
     rare = totals.where(F.log10(F.col("n").cast("double")) <= max_log10).select("word")
-    return pairs.join(rare, "word", "left_semi").select("word", "doc_id")
+    return salted_semi_join(pairs, rare, "word", "doc_id").select("word", "doc_id")
 
 
 def rare_words_trace_rows(documents: DataFrame) -> DataFrame:
@@ -91,14 +90,16 @@ def word_count_result(documents: DataFrame, word: str | None = SUSPECT_WORD,
     return total.where(F.col("n").isNotNull()).select(F.lit(word).alias("word"), "n").limit(limit)
 
 
-def word_count_tap_rows(documents: DataFrame, word: str = SUSPECT_WORD) -> DataFrame:
-    """Occurrences of the word; only documents that contain it are split."""
+def word_count_tap_rows(documents: DataFrame, word: str | None = SUSPECT_WORD) -> DataFrame:
+    """Occurrences of the word, or of all words; only documents that contain it are split."""
+    if word is None:
+        return occurrences(documents)
     return occurrences(documents.where(contains_token(F.col("text"), word))).where(F.col("word") == word)
 
 
-def word_count_trace_rows(documents: DataFrame, word: str = SUSPECT_WORD) -> DataFrame:
-    """The documents with at least one token equal to the word, whole and each once."""
-    return replay_trace(documents, contains_token(F.col("text"), word))
+def word_count_trace_rows(documents: DataFrame, word: str | None = SUSPECT_WORD) -> DataFrame:
+    """The documents with at least one token equal to the word (or with any token), whole and each once."""
+    return replay_trace(documents, has_token(F.col("text")) if word is None else contains_token(F.col("text"), word))
 
 
 # --- first line and distinct words -------------------------------------------
@@ -121,7 +122,7 @@ def distinct_words(documents: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame
 # --- queries -----------------------------------------------------------------
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents", spread_small=True)
+    return read_table(spark, data_dir, "documents")
 
 
 def rare_words(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -153,7 +154,6 @@ def word_count_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 
 def first_line_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Cutting at the first LF is cheap per row, so the scan is not spread.
     return first_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -160,7 +160,7 @@ def small_table(spark, kind: str, rows, seed, **kw) -> DataFrame:
         fields = [s(d.uniform("x", 1, 100)), s(d.uniform("y", 1, 100)), s(d.uniform("r", 1, 2000))]
     elif kind == "loans":
         rate = (d.uniform("rate", 0, 10000) / F.lit(10000.0)).cast("float")
-        fields = [s(d.uniform("principal", 1000, 9999).cast("float")), s(d.uniform("years", 10, 50)),
+        fields = [s(d.uniform("principal", 1000, 9999)), s(d.uniform("years", 10, 50)),
                   s(rate), d.alphanumeric("name")]
     elif kind == "ratings":
         fields = [d.alphanumeric("movie"), s(d.uniform("rating", 0, 100))]

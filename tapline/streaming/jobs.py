@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from ..functions.numeric import quotient
 from ..functions.text import tokenize
 from ..plans import customers, delays, deliveries, words
-from ..sources.tables import spread
 from .batches import StreamJob
 
 # --- repeat customers --------------------------------------------------------------
@@ -148,9 +147,8 @@ WORD_COUNTS = "word string, n bigint"
 
 
 def word_counts(batch: DataFrame) -> DataFrame:
-    """Token counts of one micro-batch; a batch read from a single file is
-    spread over the cluster first, as tokenizing is the heavy part."""
-    return (spread(batch).select(F.explode(tokenize(F.col("text"))).alias("word"))
+    """Token counts of one micro-batch."""
+    return (batch.select(F.explode(tokenize(F.col("text"))).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -12,13 +12,3 @@ def test_scratch_paths_live_below_the_checkpoint_root_and_are_unique(spark):
     root = checkpoint_root(spark)
     a, b = scratch_path(spark, "streams/x"), scratch_path(spark, "streams/x")
     assert a.startswith(root + "/tapline/streams/x/") and b.startswith(root) and a != b
-
-
-def test_spread_only_small_inputs(spark):
-    from tapline.sources.tables import spread
-    small = spark.range(100).coalesce(1)
-    assert spread(small, min_partitions=8).rdd.getNumPartitions() == 8
-    many = spark.range(1000).repartition(20)
-    assert spread(many, min_partitions=64).rdd.getNumPartitions() == 20
-    enough = spark.range(100).repartition(8)
-    assert spread(enough, min_partitions=8).rdd.getNumPartitions() == 8
