@@ -60,7 +60,8 @@ def _codecs(dictionary: bytes):
 
 
 def _dictionary_sample(docs: DataFrame, tokenizer: str, kind: str) -> list[bytes]:
-    chosen = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).select("text")
+    ids_first = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    chosen = docs.join(F.broadcast(ids_first), "doc_id", "left_semi").limit(SAMPLE_DOCUMENTS).select("text")
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
