@@ -7,6 +7,7 @@ most weights at exactly zero, so only the few others travel to the tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -102,11 +103,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
                                                  ["doc_id", "toxic", "buckets"])
                 done += len(texts)
 
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(buckets, "doc_id bigint, toxic bigint, buckets binary").collect()
-    found.sort(key=lambda r: (r.doc_id, r.toxic, bytes(r.buckets)))
-    own, marks = [np.frombuffer(r.buckets, "<u4").astype(np.int64) for r in found], np.array([r.toxic for r in found], float)
-    common = np.bincount(np.concatenate([*own, np.zeros(0, np.int64)]), minlength=BUCKETS) >= LEAST_TEXTS
-    own, kept_back = [x[common[x]] for x in own], np.arange(len(own)) % 5 == 0
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(buckets, "doc_id bigint, toxic bigint, buckets binary").toArrow()
+    # Views into the table: what the rows hold is never copied as a whole.
+    every = [np.frombuffer(b.as_buffer(), "<u4") for b in found["buckets"]]
+    order = sorted(zip(found["doc_id"].to_pylist(), found["toxic"].to_pylist(), map(crc32, every), range(len(every))))
+    texts = np.zeros(BUCKETS, np.int32)
+    for x in every:
+        texts[x] += 1
+    common = texts >= LEAST_TEXTS
+    own, marks = [every[k][common[every[k]]] for *_, k in order], np.array([toxic for _, toxic, *_ in order], float)
+    del found, every
+    kept_back = np.arange(len(own)) % 5 == 0
     used, weights, _ = model = train([x for x, back in zip(own, kept_back) if not back], marks[~kept_back])
     table = np.zeros(BUCKETS)
     table[used] = weights
