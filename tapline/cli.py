@@ -50,18 +50,29 @@ STREAMS = {
 }
 
 
-def run_stream(spark, job: str, stream_dir: str, data_dir: str | None, work_dir: str | None):
+def parameter(given: str) -> tuple[str, object]:
+    """``name=value`` as a job parameter; the value is JSON, or else text."""
+    name, equals, value = given.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{given!r} is not name=value")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
+def run_stream(spark, job: str, stream_dir: str, data_dir: str | None, work_dir: str | None, **params):
     stream = (spark.readStream.schema(TABLE_DDL[STREAMS[job]]).option("maxFilesPerTrigger", 1)
               .parquet(stream_dir))
     if job == "repeat_customers_stream":
         if data_dir is None:
             raise SystemExit("repeat_customers_stream needs --data for the buyers table")
         return stream_jobs.repeat_customers_stream(spark, stream, read_table(spark, data_dir, "buyers"),
-                                                   work_dir=work_dir, compact=True)
+                                                   work_dir=work_dir, compact=True, **params)
     run = {"route_delays_stream": stream_jobs.route_delays_stream,
            "delivery_faults_stream": stream_jobs.delivery_faults_stream,
            "rare_words_stream": stream_jobs.rare_words_stream}[job]
-    return run(spark, stream, work_dir=work_dir, compact=True)
+    return run(spark, stream, work_dir=work_dir, compact=True, **params)
 
 
 def main(argv=None) -> None:
@@ -73,18 +84,21 @@ def main(argv=None) -> None:
     parser.add_argument("--out", required=True, help="folder to write the outputs to")
     parser.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
+    parser.add_argument("--set", action="append", type=parameter, default=[], metavar="NAME=VALUE", dest="params",
+                        help="a parameter of the job, as JSON or text, e.g. min_n=5, city=Ponce or city=null; may be repeated")
     args = parser.parse_args(argv)
+    params = dict(args.params)
     spark = build_session(args.master, app_name=f"tapline-{args.job}", shuffle_partitions=args.shuffle_partitions)
     if args.job in STREAMS:
         if not args.stream:
             parser.error(f"{args.job} needs --stream")
         path = f"{args.out.rstrip('/')}/{args.job}"
-        run_stream(spark, args.job, args.stream, args.data, args.work).write.mode("overwrite").parquet(path)
+        run_stream(spark, args.job, args.stream, args.data, args.work, **params).write.mode("overwrite").parquet(path)
         paths = {args.job: path}
     else:
         if not args.data:
             parser.error(f"{args.job} needs --data")
-        paths = JOBS[args.job](spark, args.data, args.out)
+        paths = JOBS[args.job](spark, args.data, args.out, **params)
     print(json.dumps(paths, indent=2))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import travel_mode
 from ..functions.numeric import quotient
-from ..operators.provenance import replay_trace
+from ..operators.provenance import lineage_links, prov_col, replay_trace, with_provenance
 from ..operators.relational import with_columns_once
 from ..sources.sinks import save_outputs
 from ..sources.tables import read_table
@@ -118,6 +118,22 @@ def city_result(trips: DataFrame, zip_places: DataFrame, city: str | None = DEFA
     return joined.groupBy("mode").agg(F.sum(F.col("s") * F.col("k")).alias("speed_sum"))
 
 
+def city_result_trace(trips: DataFrame, zip_places: DataFrame, city: str | None = DEFAULT_CITY) -> DataFrame:
+    """(mode, source, row_id) for every trip and every place line behind a mode's sum, each once per mode.
+
+    Trips and place lines are traced side by side, not as joined pairs: a
+    trip needs a place line of its zip, and a place line counts for the at
+    most three modes of the trips from its zip.
+    """
+    lines = with_provenance(city_tap(zip_places, city), "zip_places", "place_id")
+    moved = with_provenance(with_speed(trips), "trips")
+    modes = moved.select(F.col("origin_zip").alias("zip"), "mode").distinct()
+    counted_trips = moved.join(lines.select(F.col("zip").alias("origin_zip")), "origin_zip", "left_semi")
+    counted_lines = lines.join(modes, "zip")
+    return lineage_links(counted_trips.select("mode", prov_col("trips"))
+                         .unionByName(counted_lines.select("mode", prov_col("zip_places")), allowMissingColumns=True), ["mode"])
+
+
 # --- queries ---------------------------------------------------------------
 
 def commute_type(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -149,6 +165,11 @@ def commute_by_city_trace(spark: SparkSession, data_dir: str, **params) -> DataF
     return city_trace(read_table(spark, data_dir, "zip_places"), **params)
 
 
+def commute_by_city_result_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return city_result_trace(read_table(spark, data_dir, "trips"),
+                             read_table(spark, data_dir, "zip_places"), **params)
+
+
 def save_commute_type(spark: SparkSession, data_dir: str, out_dir: str, **params) -> dict[str, str]:
     trips = read_table(spark, data_dir, "trips")
     return save_outputs({"trips_quarantine": quarantine(trips),
@@ -196,6 +217,14 @@ FROM trips t JOIN ({COMMUTE_BY_CITY_TAP_SQL}) p ON t.origin_zip = p.zip
 WHERE {_VALID_SQL}
 GROUP BY 1
 """
+COMMUTE_BY_CITY_RESULT_TRACE_SQL = f"""
+SELECT {_MODE_SQL} AS mode, 'trips' AS source, rec_id AS row_id
+FROM trips WHERE {_VALID_SQL} AND origin_zip IN (SELECT zip FROM ({COMMUTE_BY_CITY_TAP_SQL}))
+UNION ALL
+SELECT m.mode, 'zip_places' AS source, p.place_id AS row_id
+FROM ({COMMUTE_BY_CITY_TAP_SQL}) p
+JOIN (SELECT DISTINCT origin_zip, {_MODE_SQL} AS mode FROM trips WHERE {_VALID_SQL}) m ON m.origin_zip = p.zip
+"""
 PARSE_ZIP_PLACES_SQL = f"""
 SELECT place_id, f[1] AS zip, TRY_CAST(f[2] AS DOUBLE) AS lat, TRY_CAST(f[3] AS DOUBLE) AS lon, f[4] AS city
 FROM (SELECT place_id, {_PLACE_FIELDS_SQL} AS f FROM zip_places) WHERE len(f) >= 4

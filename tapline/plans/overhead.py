@@ -5,11 +5,13 @@ input rows), with the run times and a check that the outputs agree.
 With capture on, the tap's rows carry their input row id as a provenance
 column, and the trace is resolved through the link table, the distinct
 traced ids and a semi-join back to the source (``operators.provenance``).
-"Agree" means three things: the tap and result are the same either way; the
-traced rows equal the job's join-free trace (the tap predicate replayed on
-the source); and the trace is faithful, i.e. running the tap again over
-only the traced rows gives back exactly the tap.  Both checks are distributed ``exceptAll`` counts; only
-their numbers and the timings reach the driver.
+"Agree" means three things: the captured tap without its provenance columns
+equals the plain tap, and the result over captured rows equals the plain
+result; the traced rows equal the job's join-free trace (the tap predicate
+replayed on the source); and the trace is faithful, i.e. running the tap
+again over only the traced rows gives back exactly the tap.  The checks are
+distributed ``exceptAll`` differences; only their outcome and the timings
+reach the driver.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.provenance import lineage_links, source_rows, trace_back, with_provenance
+from ..operators.provenance import data_columns, lineage_links, source_rows, trace_back, with_provenance
 from ..sources.tables import ROW_ID, read_table
 from . import (age_analysis, commute, customers, delays, deliveries, flights, income_by_age, layout, loans,
                raw_datasets, words)
@@ -35,6 +37,7 @@ class TracedJob:
     tap: Callable[[DataFrame], DataFrame]
     trace: Callable[[DataFrame], DataFrame]
     result: Callable[[Frames], DataFrame] | None = None
+    capture: Callable[[DataFrame, str, str], DataFrame] = with_provenance
 
 
 JOBS = [
@@ -98,8 +101,9 @@ def measure(spark: SparkSession, tables: Frames, jobs=JOBS) -> DataFrame:
         id_col = ROW_ID[job.source]
         tap = job.tap(source)
         result = job.result(tables) if job.result else None
-        links = lineage_links(with_provenance(tap, job.source, id_col))
-        trace = source_rows(source, trace_back(links), job.source, id_col)
+        captured = job.capture(tap, job.source, id_col)
+        captured_result = job.result(tables | {job.source: job.capture(source, job.source, id_col)}) if job.result else None
+        trace = source_rows(source, trace_back(lineage_links(captured)), job.source, id_col)
 
         def off():
             _run(tap)
@@ -107,13 +111,16 @@ def measure(spark: SparkSession, tables: Frames, jobs=JOBS) -> DataFrame:
                 _run(result)
 
         def on():
-            off()
+            _run(captured)
+            if captured_result is not None:
+                _run(captured_result)
             _run(trace)
         seconds_off = _timed(off)
         seconds_on = _timed(on)
-        agree = _same(trace, job.trace(source)) and _same(job.tap(trace), tap)
+        agree = (_same(captured.select(*data_columns(captured)), tap) and _same(trace, job.trace(source))
+                 and _same(job.tap(trace), tap))
         if result is not None:
-            agree = agree and _same(job.result(tables), result)
+            agree = agree and _same(captured_result, result)
         rows.append((job.name, tap.count(), trace.count(), seconds_off, seconds_on,
                      seconds_on / seconds_off if seconds_off > 0 else None, agree))
     return spark.createDataFrame(rows, "job string, tap_rows bigint, trace_rows bigint, seconds_off double, "

@@ -10,12 +10,7 @@ from pyspark.sql import SparkSession
 # (a side is broadcast only when its measured size is under the
 # threshold) and splits skewed join partitions; UTC keeps epoch seconds
 # unambiguous; ANSI mode makes bad casts fail instead of turning to null.
-# Streaming state (the pairing join keeps every unmatched row) lives in
-# RocksDB with changelog checkpoints, so it can outgrow the JVM heap.
 RECOMMENDED_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

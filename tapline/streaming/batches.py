@@ -23,13 +23,19 @@ def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(sink_dir, batch_id))
 
 
+def read_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The table in ``folder``, empty if there is no such folder yet; any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_batches(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     """All partial results written so far (empty before the first batch)."""
-    full = f"{schema}, {BATCH_COLUMN} bigint"
-    try:
-        return spark.read.schema(full).parquet(sink_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    return read_or_empty(spark, sink_dir, f"{schema}, {BATCH_COLUMN} bigint")
 
 
 class StreamJob:
@@ -80,10 +86,7 @@ class StreamJob:
 
     def compacted_through(self) -> int | None:
         """The last batch folded into a compaction, or None."""
-        try:
-            return self.spark.read.parquet(self.markers).agg(F.max("through")).first()[0]
-        except AnalysisException:
-            return None
+        return read_or_empty(self.spark, self.markers, "through bigint").agg(F.max("through")).first()[0]
 
     def partials(self, schema: str, upto: int | None = None) -> DataFrame:
         """The partial results to merge: the latest compaction, if any, and

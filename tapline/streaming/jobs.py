@@ -9,9 +9,9 @@ one table after the run (see ``StreamJob.compact``), so a stream that runs
 for a long time is not re-merged from its first batch on every read.
 
 Per micro-batch only a partial result is written: purchase counts per
-customer, counted pairs per route, the rated delivery lines (a vendor list
-keeps every line, so aggregating would not shrink them), and token counts
-per word.  Thresholds (``n >= 3``, ``n <= 10``, mean below 2) are applied
+customer, the station rows that can pair up, the rated delivery lines (a
+vendor list keeps every line, so aggregating would not shrink them), and
+token counts per word.  Thresholds (``n >= 3``, ``n <= 10``, mean below 2) are applied
 only after merging, so a word that looked rare early and becomes common
 later is not reported.
 """
@@ -21,11 +21,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import quotient
 from ..functions.text import tokenize
 from ..plans import customers, delays, deliveries, words
+from ..sources.tables import TABLE_DDL
 from .batches import StreamJob
 
+
+def same_rows(parts: DataFrame) -> DataFrame:
+    """Compaction of partial results that are rows, not counts: the same rows in fewer files."""
+    return parts
+
+
 # --- repeat customers --------------------------------------------------------------
 
 PURCHASE_COUNTS = "customer_id string, n_purchases bigint"
@@ -65,30 +71,17 @@ def repeat_customers_stream(spark: SparkSession, purchases: DataFrame, buyers: D
 
 # --- route delays ------------------------------------------------------------------
 
-ROUTE_COUNTS = "route string, n bigint"
+STATION_ROWS = TABLE_DDL["station_events"]
 
 
-def route_delay_pairs(events: DataFrame, early_only: bool = True) -> DataFrame:
-    """The departure-arrival pairs of a trip as a stream-stream inner join.
+def pairing_rows(batch: DataFrame, early_only: bool = True) -> DataFrame:
+    """The departures and arrivals of one micro-batch that can be part of a pair.
 
-    Both sides stay in the join's state (kept in the checkpoint), so a
-    trip's departure and arrival pair up whichever comes first and however
-    late.  Without an event-time bound the state holds every row seen;
-    use a state store such as RocksDB for long-running streams.
+    They are the partial result.  A departure and an arrival are paired when
+    the result is read, whichever came first and however late, so the stream
+    itself keeps no state.
     """
-    return delays.pairs(events, early_only)
-
-
-def count_route_pairs(pairs: DataFrame, width: int = delays.BUCKET_SECONDS,
-                      threshold: int = delays.MIN_BUCKET_EXCLUSIVE) -> DataFrame:
-    """Counted pairs per departure route, for the pairs one micro-batch produced."""
-    return (pairs.where(quotient("gained", F.lit(width)) > threshold)
-            .groupBy(F.col("dep_route").alias("route")).agg(F.count(F.lit(1)).alias("n")))
-
-
-def merge_route_counts(parts: DataFrame) -> DataFrame:
-    """Sum per-batch pair counts per route."""
-    return parts.groupBy("route").agg(F.sum("n").alias("n"))
+    return batch.where(delays.side_predicate("dep", early_only) | delays.side_predicate("arr", early_only))
 
 
 def route_delays_stream(spark: SparkSession, events: DataFrame, work_dir: str | None = None,
@@ -96,10 +89,10 @@ def route_delays_stream(spark: SparkSession, events: DataFrame, work_dir: str |
                         threshold: int = delays.MIN_BUCKET_EXCLUSIVE, compact: bool = False) -> DataFrame:
     """route_delays over a stream of station events; returns the current result."""
     job = StreamJob(spark, "route_delays", work_dir)
-    job.run_to_end(route_delay_pairs(events, early_only), lambda b: count_route_pairs(b, width, threshold))
+    job.run_to_end(events, lambda b: pairing_rows(b, early_only))
     if compact:
-        job.compact(ROUTE_COUNTS, merge_route_counts)
-    return merge_route_counts(job.partials(ROUTE_COUNTS))
+        job.compact(STATION_ROWS, same_rows)
+    return delays.result(job.partials(STATION_ROWS), early_only, width, threshold)
 
 
 # --- delivery faults ---------------------------------------------------------------
@@ -118,11 +111,6 @@ def delivery_lines(batch: DataFrame, min_rating: int | None = None) -> DataFrame
                                                       "vendor", "rating")
 
 
-def merge_delivery_lines(parts: DataFrame) -> DataFrame:
-    """Compaction of line partials: the same rows in fewer files."""
-    return parts
-
-
 def delivery_faults_from(parts: DataFrame, min_lines: int = deliveries.DEFAULT_MIN_LINES,
                          max_mean: float = deliveries.DEFAULT_MAX_MEAN) -> DataFrame:
     """The batch job over the streamed lines: count and mean per delivery
@@ -137,7 +125,7 @@ def delivery_faults_stream(spark: SparkSession, lines: DataFrame, work_dir: str
     job = StreamJob(spark, "delivery_faults", work_dir)
     job.run_to_end(lines, lambda b: delivery_lines(b, min_rating))
     if compact:
-        job.compact(DELIVERY_LINES, merge_delivery_lines)
+        job.compact(DELIVERY_LINES, same_rows)
     return delivery_faults_from(job.partials(DELIVERY_LINES), min_lines, max_mean)
 
 

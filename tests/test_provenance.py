@@ -78,3 +78,14 @@ def test_capture_overhead_report_agrees(spark, small_dir):
     assert sorted(r.job for r in report) == ["age_analysis", "rare_words", "route_delays"]
     assert all(r.outputs_agree and r.seconds_on > 0 and r.seconds_off > 0 for r in report)
     assert all(r.trace_rows <= r.tap_rows or r.job == "rare_words" for r in report)
+
+
+def test_capture_overhead_report_sees_a_capture_that_changes_rows(spark):
+    from dataclasses import replace
+
+    from tapline.plans import overhead
+    residents = spark.createDataFrame(RESIDENT_ROWS, RESIDENTS)
+    job = next(j for j in overhead.JOBS if j.name == "age_analysis")
+    twice = replace(job, capture=lambda df, source, id_col: with_provenance(df.union(df), source, id_col))
+    report = overhead.measure(spark, {"residents": residents}, [job, twice]).collect()
+    assert [r.outputs_agree for r in report] == [True, False]

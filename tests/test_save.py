@@ -4,6 +4,12 @@ import pytest
 
 from tapline.cli import JOBS, main
 
+from .conftest import rows
+from .test_oracle import CASES
+
+# Folders that are not named for their query.
+SAVED_AS = {"zip_places": "parse_zip_places"}
+
 
 @pytest.mark.parametrize("job", sorted(JOBS))
 def test_save_and_rerun(spark, small_dir, tmp_path, job):
@@ -18,6 +24,37 @@ def test_save_and_rerun(spark, small_dir, tmp_path, job):
     assert again == counts
 
 
+@pytest.mark.parametrize("job", sorted(JOBS))
+def test_saved_folders_hold_the_queries_rows(spark, small_dir, tmp_path, job):
+    paths = JOBS[job](spark, small_dir, str(tmp_path / "out"))
+    known = {name: CASES[SAVED_AS.get(name, name)][0] for name in paths if SAVED_AS.get(name, name) in CASES}
+    for name, query in known.items():
+        want = query(spark, small_dir)
+        if name.endswith("_text"):
+            assert rows(spark.read.text(paths[name])) == rows(want.select("line")), name
+        else:
+            assert rows(spark.read.parquet(paths[name])) == rows(want), name
+    assert known or job == "quarantine_raw_lines"
+
+
+def test_quarantine_and_parsed_lines_make_up_the_input(spark, small_dir, tmp_path):
+    paths = JOBS["parse_zip_places"](spark, small_dir, str(tmp_path / "places"))
+    whole = spark.read.parquet(f"{small_dir}/zip_places.parquet").select("place_id")
+    parts = [spark.read.parquet(paths[name]).select("place_id") for name in ("zip_places", "zip_places_quarantine")]
+    assert rows(parts[0].union(parts[1])) == rows(whole)
+    paths = JOBS["quarantine_raw_lines"](spark, small_dir, str(tmp_path / "raw"))
+    assert sum(spark.read.parquet(p).count() for p in paths.values()) == spark.read.parquet(f"{small_dir}/raw_lines.parquet").count()
+
+
+def test_cli_passes_parameters(spark, small_dir, tmp_path):
+    out = str(tmp_path / "o")
+    main(["commute_by_city", "--data", small_dir, "--out", out, "--set", "city=null"])
+    from tapline.plans import commute
+    got = spark.read.parquet(f"{out}/commute_by_city_tap")
+    assert rows(got) == rows(commute.commute_by_city_tap(spark, small_dir, city=None))
+    assert got.select("city").distinct().count() > 1
+
+
 def test_cli(small_dir, tmp_path, capsys):
     main(["loan_balance", "--data", small_dir, "--out", str(tmp_path / "o")])
     assert "loan_balance_trace" in capsys.readouterr().out
