@@ -47,6 +47,7 @@ STREAMS = {
     "route_delays_stream": "station_events",
     "delivery_faults_stream": "deliveries",
     "rare_words_stream": "documents",
+    "layout_changes_stream": "page_boxes",
 }
 
 
@@ -64,11 +65,14 @@ def parameter(given: str) -> tuple[str, object]:
 def run_stream(spark, job: str, stream_dir: str, data_dir: str | None, work_dir: str | None, **params):
     stream = (spark.readStream.schema(TABLE_DDL[STREAMS[job]]).option("maxFilesPerTrigger", 1)
               .parquet(stream_dir))
-    if job == "repeat_customers_stream":
+    # Jobs that look rows of the stream up in a fixed table.
+    looked_up = {"repeat_customers_stream": (stream_jobs.repeat_customers_stream, "buyers"),
+                 "layout_changes_stream": (stream_jobs.layout_changes_stream, "page_boxes")}
+    if job in looked_up:
+        run, table = looked_up[job]
         if data_dir is None:
-            raise SystemExit("repeat_customers_stream needs --data for the buyers table")
-        return stream_jobs.repeat_customers_stream(spark, stream, read_table(spark, data_dir, "buyers"),
-                                                   work_dir=work_dir, compact=True, **params)
+            raise SystemExit(f"{job} needs --data for the {table} table")
+        return run(spark, stream, read_table(spark, data_dir, table), work_dir=work_dir, compact=True, **params)
     run = {"route_delays_stream": stream_jobs.route_delays_stream,
            "delivery_faults_stream": stream_jobs.delivery_faults_stream,
            "rare_words_stream": stream_jobs.rare_words_stream}[job]

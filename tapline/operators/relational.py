@@ -103,3 +103,15 @@ def salted_semi_join(df: DataFrame, keys: DataFrame, key: str, row_id: str, salt
     repeated = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     parted = df.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)).cast("int"))
     return parted.join(repeated, [key, "_salt"], "left_semi").drop("_salt")
+
+
+def repeated_rows(df: DataFrame, row_id: str, first: str) -> DataFrame:
+    """The rows of ``df`` that agree with a row of lower ``row_id`` in all other columns, with the lowest such id as ``first``.
+
+    Nulls equal nulls.  Only values found more than once are joined back.
+    """
+    others = [c for c in df.columns if c != row_id]
+    firsts = df.groupBy(*others).agg(F.min(row_id).alias(first), F.max(row_id).alias("_last")).where(F.col(first) < F.col("_last"))
+    firsts = firsts.select(*(F.col(c).alias(f"_of_{c}") for c in others), first)
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in others]
+    return df.join(firsts, same).where(F.col(row_id) > F.col(first)).select(*df.columns, first)

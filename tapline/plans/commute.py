@@ -15,7 +15,7 @@ partial-aggregation slot, not a skewed join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.bands import travel_mode
@@ -28,6 +28,9 @@ from . import places
 
 DEFAULT_MIN_SPEED = 100
 DEFAULT_CITY = "Carolina"
+DEFAULT_SHARE = 0.5
+# Trips of one mode and speed are ranked in blocks of this many consecutive rec_ids.
+RANKED_TOGETHER = 1_000_000
 
 
 def has_speed() -> Column:
@@ -88,6 +91,37 @@ def result_trace(trips: DataFrame, min_speed: int | None = DEFAULT_MIN_SPEED) ->
     return tap(trips, min_speed).select("mode", "rec_id")
 
 
+def dominant(trips: DataFrame, share: float = DEFAULT_SHARE) -> DataFrame:
+    """Per mode the fewest trips, fastest first, that make up ``share`` of its speed sum.
+
+    Returns mode, rank, rec_id, speed and the running sum up to the trip.
+    Equal speeds go by rec_id.  Trips are counted per speed first, which says
+    where each speed's ranks and sums start, and only speeds that the answer
+    reaches are ranked by trip.  A common speed is ranked in blocks of
+    rec_ids, so no mode or speed meets in one task.
+    """
+    rows = (tap(trips, None).where(F.col("speed") > 0)
+            .withColumn("_block", F.floor(F.col("rec_id") / RANKED_TOGETHER)))
+    counts = rows.groupBy("mode", "speed", "_block").agg(F.count(F.lit(1)).alias("_n"))
+
+    mode = Window.partitionBy("mode")
+    faster = mode.orderBy(F.desc("speed")).rowsBetween(Window.unboundedPreceding, -1)
+    speeds = (counts.groupBy("mode", "speed").agg(F.sum("_n").alias("_n"))
+              .select("mode", "speed", F.coalesce(F.sum("_n").over(faster), F.lit(0)).alias("_trips"),
+                      F.coalesce(F.sum(F.col("_n") * F.col("speed")).over(faster), F.lit(0)).alias("_sum"),
+                      (share * F.sum(F.col("_n") * F.col("speed")).over(mode)).alias("_goal"))
+              .where(F.col("_sum") < F.col("_goal")))
+    earlier = Window.partitionBy("mode", "speed").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+              .join(speeds, ["mode", "speed"]).where(F.col("_sum") + F.col("_before") * F.col("speed") < F.col("_goal")))
+
+    place = F.row_number().over(Window.partitionBy("mode", "speed", "_block").orderBy("rec_id"))
+    return (rows.join(blocks, ["mode", "speed", "_block"]).withColumn("_place", F.col("_before") + place)
+            .select("mode", (F.col("_trips") + F.col("_place")).alias("rank"), "rec_id", "speed",
+                    (F.col("_sum") + F.col("_place") * F.col("speed")).alias("running_sum"), "_goal")
+            .where(F.col("running_sum") - F.col("speed") < F.col("_goal")).drop("_goal"))
+
+
 # --- commute_by_city -------------------------------------------------------
 
 def city_predicate(city: str | None = DEFAULT_CITY, fields: Column | None = None) -> Column:
@@ -152,6 +186,10 @@ def commute_type_result_trace(spark: SparkSession, data_dir: str, **params) -> D
     return result_trace(read_table(spark, data_dir, "trips"), **params)
 
 
+def dominant_trips(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return dominant(read_table(spark, data_dir, "trips"), **params)
+
+
 def commute_by_city(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return city_result(read_table(spark, data_dir, "trips"),
                        read_table(spark, data_dir, "zip_places"), **params)
@@ -199,6 +237,14 @@ SELECT mode, CAST(sum(speed) AS BIGINT) AS speed_sum FROM ({COMMUTE_TYPE_TAP_SQL
 """
 COMMUTE_TYPE_TRACE_SQL = f"SELECT * FROM trips WHERE {_VALID_SQL} AND {_SPEED_SQL} > 100"
 COMMUTE_TYPE_RESULT_TRACE_SQL = f"SELECT mode, rec_id FROM ({COMMUTE_TYPE_TAP_SQL})"
+DOMINANT_TRIPS_SQL = f"""
+WITH s AS (SELECT rec_id, {_MODE_SQL} AS mode, CAST({_SPEED_SQL} AS BIGINT) AS speed
+           FROM trips WHERE {_VALID_SQL} AND {_SPEED_SQL} > 0),
+r AS (SELECT mode, row_number() OVER w AS rank, rec_id, speed, CAST(sum(speed) OVER w AS BIGINT) AS running_sum,
+             sum(speed) OVER (PARTITION BY mode) AS total
+      FROM s WINDOW w AS (PARTITION BY mode ORDER BY speed DESC, rec_id ROWS UNBOUNDED PRECEDING))
+SELECT mode, rank, rec_id, speed, running_sum FROM r WHERE running_sum - speed < 0.5 * total
+"""
 
 # Place lines split DuckDB-side the same way: quotes deleted, trailing empty fields dropped.
 _PLACE_FIELDS_SQL = "string_split(regexp_replace(replace(line, '\"', ''), ',+$', ''), ',')"

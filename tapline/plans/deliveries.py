@@ -44,12 +44,16 @@ def qualifying(lines: DataFrame, min_lines: int = DEFAULT_MIN_LINES,
             .where((F.col("n") >= min_lines) & (F.col("mean_rating") < max_mean)))
 
 
-def _qualifying_lines(deliveries: DataFrame, min_rating: int | None, min_lines: int,
-                      max_mean: float) -> DataFrame:
+def _keyed(deliveries: DataFrame, min_rating: int | None = None) -> DataFrame:
     # Neither key column is ever null, so lines without a delivery id form one
     # group like any other, and counting, joining and listing share a shuffle.
-    lines = rated(deliveries, min_rating).select(
+    return rated(deliveries, min_rating).select(
         F.coalesce("delivery_id", F.lit("")).alias("_id"), F.col("delivery_id").isNull().alias("_none"), "rec_id", "vendor", "rating")
+
+
+def _qualifying_lines(deliveries: DataFrame, min_rating: int | None, min_lines: int,
+                      max_mean: float) -> DataFrame:
+    lines = _keyed(deliveries, min_rating)
     return lines.join(qualifying(lines, min_lines, max_mean), KEY)
 
 
@@ -67,6 +71,20 @@ def result_trace(deliveries: DataFrame, min_rating: int | None = None, min_lines
     return _qualifying_lines(deliveries, min_rating, min_lines, max_mean).selectExpr(DELIVERY_ID, "rec_id")
 
 
+def vendor_rates(deliveries: DataFrame, min_lines: int = DEFAULT_MIN_LINES,
+                 max_mean: float = DEFAULT_MAX_MEAN) -> DataFrame:
+    """vendor, n_deliveries, n_faulty and fault_rate over the deliveries with at least ``min_lines`` rated lines.
+
+    A delivery counts once for each vendor with a line in it, and is faulty
+    if its mean rating is below ``max_mean``.  A null vendor is one of its own.
+    """
+    lines = _keyed(deliveries)
+    judged = qualifying(lines, min_lines, float("inf")).select(*KEY, (F.col("mean_rating") < max_mean).alias("_faulty"))
+    return (lines.select(*KEY, "vendor").distinct().join(judged, KEY).groupBy("vendor")
+            .agg(F.count(F.lit(1)).alias("n_deliveries"), F.count_if("_faulty").alias("n_faulty"))
+            .withColumn("fault_rate", F.col("n_faulty") / F.col("n_deliveries")))
+
+
 def tap_predicate(min_rating: int | None = SUSPECT_MIN_RATING) -> Column:
     """Lines with a rating above ``min_rating``, or with any rating."""
     return F.col("rating").isNotNull() if min_rating is None else F.col("rating") > min_rating
@@ -92,6 +110,10 @@ def delivery_faults_result_trace(spark: SparkSession, data_dir: str, **params) -
     return result_trace(read_table(spark, data_dir, "deliveries"), **params)
 
 
+def vendor_fault_rates(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return vendor_rates(read_table(spark, data_dir, "deliveries"), **params)
+
+
 def delivery_faults_tap(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return tap(read_table(spark, data_dir, "deliveries"), **params)
 
@@ -123,3 +145,10 @@ JOIN (SELECT delivery_id FROM deliveries WHERE rating IS NOT NULL GROUP BY deliv
   ON d.delivery_id IS NOT DISTINCT FROM q.delivery_id
 WHERE d.rating IS NOT NULL
 """
+VENDOR_FAULT_RATES_SQL = """
+WITH j AS (SELECT delivery_id, avg(CAST(rating AS DOUBLE)) < 2.0 AS faulty FROM deliveries WHERE rating IS NOT NULL
+           GROUP BY delivery_id HAVING count(*) >= 3),
+v AS (SELECT DISTINCT delivery_id, vendor FROM deliveries WHERE rating IS NOT NULL)
+SELECT vendor, count(*) AS n_deliveries, count(*) FILTER (faulty) AS n_faulty, count(*) FILTER (faulty) / count(*) AS fault_rate
+FROM v JOIN j ON v.delivery_id IS NOT DISTINCT FROM j.delivery_id GROUP BY vendor
+"""

@@ -1,5 +1,5 @@
-"""Streaming versions of repeat_customers, route_delays, delivery_faults and
-rare_words.  Each takes a streaming DataFrame of the job's input (in arrival
+"""Streaming versions of repeat_customers, route_delays, delivery_faults,
+rare_words and layout_changes.  Each takes a streaming DataFrame of the job's input (in arrival
 order, late rows included), runs it to the end of what is available and
 returns the job's current result, which equals the batch job over the same
 rows.
@@ -10,8 +10,8 @@ for a long time is not re-merged from its first batch on every read.
 
 Per micro-batch only a partial result is written: purchase counts per
 customer, the station rows that can pair up, the rated delivery lines (a
-vendor list keeps every line, so aggregating would not shrink them), and
-token counts per word.  Thresholds (``n >= 3``, ``n <= 10``, mean below 2) are applied
+vendor list keeps every line, so aggregating would not shrink them),
+token counts per word, and changed boxes.  Thresholds (``n >= 3``, ``n <= 10``, mean below 2) are applied
 only after merging, so a word that looked rare early and becomes common
 later is not reported.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import tokenize
-from ..plans import customers, delays, deliveries, words
+from ..plans import customers, delays, deliveries, layout, words
 from ..sources.tables import TABLE_DDL
 from .batches import StreamJob
 
@@ -158,3 +158,24 @@ def rare_words_stream(spark: SparkSession, documents: DataFrame, work_dir: str |
     if compact:
         job.compact(WORD_COUNTS, merge_word_counts)
     return rare_words_from(job.partials(WORD_COUNTS), max_log10)
+
+
+# --- layout changes ----------------------------------------------------------------
+
+CHANGED_BOXES = ("url string, comp_id string, comp_type string, before_rec_id bigint, after_rec_id bigint, "
+                 "x int, y int, h int, w int")
+
+
+def layout_changes_stream(spark: SparkSession, after: DataFrame, before: DataFrame, work_dir: str | None = None,
+                          comp_id: str | None = layout.SUSPECT_COMP_ID, compact: bool = False) -> DataFrame:
+    """layout_changes over a stream of after-crawl boxes; returns the current result.
+
+    ``before`` is the finished crawl.  A pair depends on its two boxes alone,
+    so each micro-batch is compared with it and its changed boxes are final.
+    """
+    job = StreamJob(spark, "layout_changes", work_dir)
+    old, new = (F.col("snapshot") == s for s in ("before", "after"))
+    job.run_to_end(after, lambda b: layout.changes(before.where(old).unionByName(b.where(new)), comp_id))
+    if compact:
+        job.compact(CHANGED_BOXES, same_rows)
+    return job.partials(CHANGED_BOXES)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapline.plans import (commute, customers, delays, deliveries, flights, income_by_age, layout, loans,
-                           places, raw_datasets, words)
+                           places, raw_datasets, suspects, words)
 from tapline.sources import raw_lines as rl
 
 from .conftest import rows
@@ -213,3 +213,36 @@ def test_route_delays_collapses_copies(spark):
     assert rows(delays.result(e)) == [("R1", 60000)]
     trace = rows(delays.result_trace(e))
     assert len(trace) == 500 and all(r[0] == "R1" for r in trace)
+
+
+@pytest.mark.parametrize("block", [2, 1_000_000])
+def test_dominant_trips_rank_equal_speeds_across_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(commute, "RANKED_TOGETHER", block)
+    speeds = [90, 50, 45, 41, 30, *[20] * 9, 0, -5]
+    trips = spark.createDataFrame([(k, "sr", "1", "2", s, 1) for k, s in enumerate(speeds)], TRIPS)
+    public = [("public", 1, 4, 30, 30), *(("public", k + 2, 5 + k, 20, 50 + 20 * k) for k in range(4))]
+    assert rows(commute.dominant(trips)) == [("car", 1, 0, 90, 90), ("car", 2, 1, 50, 140), *public]
+    assert commute.dominant(trips, share=1.0).count() == 14
+    assert commute.dominant(trips.limit(0)).count() == 0
+
+
+def test_vendor_rates_count_a_delivery_once_per_vendor(spark):
+    lines = [("D1", "a", 1), ("D1", "a", 1), ("D1", "b", 2), (None, "b", 5), (None, None, 6), (None, "b ", 5), ("D2", "c", 1), ("D1", "c", None)]
+    table = spark.createDataFrame([(k, d, "x", v, r) for k, (d, v, r) in enumerate(lines)], DELIVERIES)
+    assert rows(deliveries.vendor_rates(table)) == sorted([("a", 1, 1, 1.0), ("b", 2, 1, 0.5), ("b ", 1, 0, 0.0), (None, 1, 0, 0.0)], key=repr)
+
+
+def test_change_report_swaps_with_the_crawls(spark):
+    found = [("before", "p", 1, "a"), ("after", "p", 1, "a"), ("after", "p", 1, "a"),  # the same box, then twice
+             ("before", "p", 1, "b"), ("before", "p", 2, "b"), ("after", "p", 2, "b"), ("after", "p", 1, "b"),
+             ("before", "p", 1, "c"), ("after", "q", 1, "a"), ("after", "q", 1, "b")]
+    boxes = spark.createDataFrame([(k, s, u, x, 0, 5, 5, c, "img") for k, (s, u, x, c) in enumerate(found)], BOXES)
+    assert rows(layout.change_report(boxes)) == [("p", 0, 1, 1, 1), ("q", 2, 0, 0, 0)]
+    swapped = boxes.withColumn("snapshot", F.when(F.col("snapshot") == "before", "after").otherwise("before"))
+    assert rows(layout.change_report(swapped)) == [("p", 1, 0, 1, 1), ("q", 0, 2, 0, 0)]
+
+
+def test_impact_of_a_suspect_rating(spark):
+    lines = spark.createDataFrame([(k, "D", "x", "v", r) for k, r in enumerate([1, 1, 1, 6])], DELIVERIES)
+    none = [spark.createDataFrame([], s) for s in ("rec_id bigint, zip string, age int, income int", TRIPS, RAW)]
+    assert rows(suspects.impact(none[0], none[1], lines, none[2])) == [("delivery_faults", "D", None, 1.0, 1)]

@@ -4,7 +4,7 @@ batch without losing or double counting rows."""
 import pytest
 from pyspark.sql import functions as F
 
-from tapline.plans import customers, delays, deliveries, words
+from tapline.plans import customers, delays, deliveries, layout, words
 from tapline.sources.tables import TABLE_DDL
 from tapline.streaming import jobs
 from tapline.streaming.batches import StreamJob
@@ -137,3 +137,15 @@ def test_compaction_between_runs(spark, tmp_path):
     got = jobs.delivery_faults_stream(spark, stream_of(spark, dsrc, "deliveries"), work_dir=dwork, compact=True,
                                       max_mean=1.6)
     assert rows(got) == rows(deliveries.result(d, max_mean=1.6))
+
+
+def test_layout_changes_stream_with_restart(spark, tmp_path):
+    # Made-up boxes: three before and three after boxes a component, half of them moved; some invalid.
+    boxes = spark.createDataFrame([(k, "after" if k % 2 else "before", f"u{k % 3}", k % 4, 0, 5, -1 if k == 7 else 5, str(k % 5 // 4), "img")
+                                   for k in range(60)], TABLE_DDL["page_boxes"])
+    after, src, work = boxes.where("snapshot = 'after'"), str(tmp_path / "src"), str(tmp_path / "work")
+    for rows_now in ("rec_id >= 30", "rec_id < 30"):
+        write_chunks(spark, after.where(rows_now), src, "rec_id", 2)
+        got = jobs.layout_changes_stream(spark, stream_of(spark, src, "page_boxes"), boxes, work_dir=work, compact=True)
+    want = rows(layout.changes(boxes))
+    assert rows(got) == want and want
