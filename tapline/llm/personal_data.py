@@ -2,7 +2,8 @@
 
 The rules find e-mail and IP addresses, card and phone numbers.  They take
 the longest match and drop it if it fails a check, so a number that stands
-next to another one can escape them.  Bootstrapping finds those:
+next to another one can escape them, and so do values written in another
+form, such as a phone number without its plus.  Bootstrapping finds those:
 
 1. Runs of up to four neighbouring words with a digit or an @ are instances.
    Each has two lexical patterns: its shape (digits as 0, letters as a), and
@@ -13,10 +14,14 @@ next to another one can escape them.  Bootstrapping finds those:
    count against a pattern.
 3. Patterns with enough distinct seeds and a high score give their unseen
    instances as further personal data.
+4. Values of other forms are found by the one or two words before them.  A
+   context is strong for a kind if mostly seeds of that kind follow it.  What
+   else follows it and could be of that kind (``could_be``) is personal data.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 
 import pyarrow as pa
@@ -38,14 +43,21 @@ ROUNDS = 3
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.6
 MOST_WORDS = 4
+#: The score from which the words before a value decide its kind, whatever its form.
+LEAST_CONTEXT_SCORE = 0.8
+MOST_DIGITS = 19
 
 _TELLING = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_NUMBER = re.compile(r"[+(]*[0-9][\x20()./0-9-]*[0-9]")
 _WORD_BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$")
 _EDGES = ".,;:!?\"'()[]{}<>|#*$%&="
 
 _SPANS = "array<struct<kind: int, start: int, end: int>>"
 _SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
 _INSTANCE = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("shape", pa.string()), ("before", pa.string()), ("score", pa.float64())])
+_VALUE = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("shape", pa.string())])
+_SLOT = pa.struct([("kind", pa.int32()), ("value", pa.string()), ("contexts", pa.list_(pa.string())), ("others", pa.list_(_VALUE))])
 
 
 def passes(kind: str, value: str) -> bool:
@@ -60,6 +72,22 @@ def passes(kind: str, value: str) -> bool:
     return 13 <= len(digits) <= 19 and (sum(digits[-1::-2]) + sum(2 * d - 9 * (d > 4) for d in digits[-2::-2])) % 10 == 0
 
 
+def could_be(kind: str, value: str) -> bool:
+    """Whether a value of any form can be of this kind: it passes the check, or is an IPv6 address or has one @ between other characters."""
+    if kind == "email":
+        return value.count("@") == 1 and "@" not in (value[0], value[-1]) and " " not in value
+    if kind == "ip":
+        try:
+            return value.count(":") > 1 and bool(ipaddress.IPv6Interface(value))
+        except ValueError:
+            return False
+    return bool(_NUMBER.fullmatch(value)) and not _RULES["ip"].fullmatch(value) and passes(kind, value)
+
+
+def _shape(value: str) -> str:
+    return re.sub("[A-Za-z]+", "a", re.sub("[0-9]", "0", value))
+
+
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
     """Kind, start and end (code points, end exclusive) of what the rules find, by kind and start."""
     spans = []
@@ -87,25 +115,55 @@ def instances(text: str) -> list[tuple]:
                 if value and _RULES[kind].fullmatch(value):
                     span = (number, start + lead, start + lead + len(value))
                     before = _WORD_BEFORE.search(text, max(0, start - 60), start)
-                    shape = re.sub("[A-Za-z]+", "a", re.sub("[0-9]", "0", value))
-                    found.append((*span, value, shape, before[1].lower() if before else "", 1.0 if span in seeds else 0.0 if passes(kind, value) else -1.0))
+                    found.append((*span, value, _shape(value), before[1].lower() if before else "", 1.0 if span in seeds else 0.0 if passes(kind, value) else -1.0))
     return found
 
 
-def _text_key() -> Column:
-    return F.xxhash64("text").alias("text_key")
+def slots(text: str) -> list[tuple]:
+    """Every place where a telling word follows other words: kind (-1 if the rules found nothing there), value, contexts (the last
+    word and the last two words before it) and others, the values that start there and could be of a kind."""
+    words = [(m.start(), m.end()) for m in _TELLING.finditer(text)]
+    if not words:
+        return []
+    seeds, found = sorted((s, e, k) for k, s, e in rule_spans(text)), []
+    at, owners = 0, []
+    for start, end in words:
+        while at < len(seeds) and seeds[at][1] <= start:
+            at += 1
+        owners.append(seeds[at] if at < len(seeds) and seeds[at][0] < end else None)
+    for first, (start, end) in enumerate(words):
+        before = [_shape(w.lower()) if any("0" <= c <= "9" for c in w) else w.lower() for w in _WORD.findall(text[max(0, start - 60):start])[-2:]]
+        owner = owners[first]
+        if not before or owner and owner[0] < start:
+            continue
+        contexts = [" ".join(before[k:]) for k in range(len(before))]
+        if owner:
+            found.append((owner[2], text[owner[0]:owner[1]], contexts, []))
+            continue
+        others, digits = [], 0
+        for last in range(first, len(words)):
+            joined = last == first or text[words[last - 1][1]:words[last][0]] == " "
+            digits += sum("0" <= c <= "9" for c in text[words[last][0]:words[last][1]])
+            if not joined or owners[last] or last > first and digits > MOST_DIGITS:
+                break
+            run = text[start:words[last][1]]
+            value = run.strip(_EDGES)
+            lead = len(run) - len(run.lstrip(_EDGES))
+            if value.count(")") > value.count("(") and run[lead - 1:lead] == "(":
+                value, lead = "(" + value, lead - 1
+            others += [(number, start + lead, start + lead + len(value), value, _shape(value)) for number, kind in enumerate(KINDS) if value and could_be(kind, value)]
+            if "@" in run:
+                break
+        found.append((-1, others[-1][3] if others else text[start:end], contexts, others))
+    return found
 
 
-def discovered_spans(docs: DataFrame) -> DataFrame:
-    """Personal data that the rules miss: doc_id, text_key (hash of the text) and added (spans), for the texts that have any."""
-    from pyspark.sql.functions import arrow_udf
+def _text_key() -> Column:
+    return F.xxhash64("text").alias("text_key")
 
-    @arrow_udf("array<struct<kind: int, start: int, end: int, value: string, shape: string, before: string, score: double>>")
-    def find(texts: pa.Array) -> pa.Array:
-        names = [f.name for f in _INSTANCE]
-        return pa.array([[dict(zip(names, i)) for i in instances(t or "")] for t in texts.to_pylist()], pa.list_(_INSTANCE))
 
-    found = stored(docs.select("doc_id", _text_key(), F.explode(find.asNondeterministic()("text")).alias("i")).select("doc_id", "text_key", "i.*"), "instances")
+def _accepted_by_shape(found: DataFrame) -> DataFrame:
+    """Those of the instances ``found`` that the rules missed and that a pattern of seeds accepts."""
     patterns = F.explode(F.array(F.col("shape"), F.concat_ws(" ", "before", "shape"))).alias("pattern")
     graph = stored(found.groupBy("kind", "value", "shape", "before").agg(F.max("score").alias("known")).select("kind", "value", patterns, "known")
                    .groupBy("kind", "value", "pattern").agg(F.max("known").alias("known")), "pattern-graph")
@@ -116,14 +174,64 @@ def discovered_spans(docs: DataFrame) -> DataFrame:
         scored = stored(graph.join(best, ["kind", "value"], "left").withColumn(
             "score", F.when(F.col("known") > 0, 1.0).when(F.col("known") < 0, 0.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best"), "pattern-scores")
     accepted = scored.where((F.col("known") == 0) & (F.col("score") >= LEAST_SCORE)).select("kind", "value").distinct()
-    added = found.where("score = 0").join(accepted, ["kind", "value"])
-    return stored(added.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("added")), "discovered")
+    return found.where("score = 0").join(accepted, ["kind", "value"])
+
+
+def _accepted_by_context(found: DataFrame) -> DataFrame:
+    """Values of other forms in the slots ``found`` that stand in a strong context.
+
+    A context's score is the share of seeds among the distinct values that
+    follow it.  Values that could be of the kind take that score themselves in
+    ``ROUNDS`` turns, so they weigh less against it than others do.  Of several
+    values that start at one place, the longest counts whose shape is more than
+    half as common as the most common one's.
+    """
+    kinds = range(len(KINDS))
+    follows = found.select(F.explode("contexts").alias("context"), "value", "kind", F.col("others.kind").alias("maybe"))
+    follows = follows.groupBy("context", "value").agg(F.max("kind").alias("kind"), F.max("maybe").alias("maybe"))
+    share = lambda condition: F.avg(condition.cast("int"))
+    contexts = follows.groupBy("context").agg(F.array(*(F.struct(
+        F.lit(k).alias("kind"), F.sum((F.col("kind") == k).cast("int")).alias("seeds"), share(F.col("kind") == k).alias("sure"),
+        share((F.col("kind") < 0) & F.array_contains("maybe", k)).alias("open")) for k in kinds)).alias("by_kind"))
+    strong = contexts.select("context", F.inline("by_kind")).where(F.col("seeds") >= LEAST_SEEDS)
+    strong = strong.where(F.col("sure") * sum((F.col("open") ** k for k in range(1, ROUNDS)), F.lit(1)) >= LEAST_CONTEXT_SCORE).select("context", "kind")
+
+    others = found.where(F.size("others") > 0).select("doc_id", "text_key", "contexts", F.inline("others"))
+    others = others.withColumn("context", F.explode("contexts")).join(strong, ["context", "kind"]).drop("context", "contexts").distinct()
+    others = stored(others, "in-context")
+    common = others.groupBy("kind", "shape").agg(F.count_distinct("value").alias("n"))
+    ends = others.join(common, ["kind", "shape"]).groupBy("doc_id", "text_key", "kind", "start").agg(F.collect_list(F.struct("n", "end")).alias("ends"))
+    longest = F.array_max(F.transform(F.filter("ends", lambda e: 2 * e["n"] > F.array_max("ends.n")), lambda e: e["end"]))
+    return ends.select("doc_id", "text_key", "kind", "start", longest.alias("end"))
+
+
+def discovered_spans(docs: DataFrame) -> DataFrame:
+    """Personal data that the rules miss: doc_id, text_key (hash of the text) and added (spans, the surest first), for the texts that have any."""
+    from pyspark.sql.functions import arrow_udf
+
+    @arrow_udf("struct<instances: array<struct<kind: int, start: int, end: int, value: string, shape: string, before: string, score: double>>, "
+               "slots: array<struct<kind: int, value: string, contexts: array<string>, others: array<struct<kind: int, start: int, end: int, value: string, shape: string>>>>>")
+    def find(texts: pa.Array) -> pa.Array:
+        named = lambda kind, rows: [dict(zip([f.name for f in kind], r)) for r in rows]
+        texts = [t or "" for t in texts.to_pylist()]
+        placed = [[(*s[:3], named(_VALUE, s[3])) for s in slots(t)] for t in texts]
+        return pa.StructArray.from_arrays([pa.array([named(_INSTANCE, instances(t)) for t in texts], pa.list_(_INSTANCE)),
+                                           pa.array([named(_SLOT, p) for p in placed], pa.list_(_SLOT))], ["instances", "slots"])
+
+    found = docs.select("doc_id", _text_key(), find.asNondeterministic()("text").alias("f")).select("doc_id", "text_key", "f.*")
+    found = stored(found.where("size(instances) + size(slots) > 0"), "telling")
+    key = ["doc_id", "text_key"]
+    span = lambda rank: F.struct(F.lit(rank).alias("rank"), "kind", "start", (-F.col("end")).alias("back")).alias("span")
+    added = _accepted_by_shape(found.select(*key, F.inline("instances"))).select(*key, span(0))
+    added = added.union(_accepted_by_context(found.select(*key, F.inline("slots"))).select(*key, span(1)))
+    ordered = F.transform(F.array_sort(F.collect_set("span")), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), (-s["back"]).alias("end")))
+    return stored(added.groupBy(*key).agg(ordered.alias("added")), "discovered")
 
 
 def apart(spans: list[tuple[int, int, int]], added: list[dict] | None) -> list[tuple[int, int, int]]:
-    """``spans`` and those of ``added`` that overlap none of the same kind, by kind and start."""
+    """``spans`` and those of ``added`` that overlap none of the same kind before them, by kind and start."""
     every = list(spans)
-    for new in sorted((a["kind"], a["start"], a["end"]) for a in added or []):
+    for new in [(a["kind"], a["start"], a["end"]) for a in added or []]:
         if all(new[0] != k or new[2] <= s or e <= new[1] for k, s, e in every):
             every.append(new)
     return sorted(every)

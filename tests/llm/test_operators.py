@@ -170,6 +170,15 @@ def test_personal_data_rules_and_discovery(documents):
     assert redacted[4] == "é <email> <ip> 999.1.1.1 <phone> <card>" and redacted[5] is None
 
 
+def test_personal_data_of_other_forms_in_strong_contexts(documents):
+    # Made-up addresses and numbers.
+    seeds = [f"x call +1 (555) 010-000{k} or mail me{k}@mail.example.com from host 10.0.0.{k} now" for k in range(8)]
+    others = ["x call (555) 010-1234 12 times", "x call (555) 010-4321 today", "x mail zoé@example.com, ok", "x host 2001:db8::17 is up"]
+    texts = [*seeds, *others, "x sold (555) 010-1234 pieces", "x call 12 people"]
+    redacted = {r.doc_id: r.text for r in personal_data.redact_documents(documents(texts)).collect()}
+    assert [redacted[k] for k in range(8, 14)] == ["x call <phone> 12 times", "x call <phone> today", "x mail <email>, ok", "x host <ip> is up", *texts[12:]]
+
+
 def test_fingerprints_follow_the_text(documents):
     texts = [*ODD, *(prose(k, 400) for k in range(20))]
     found = {r.doc_id: r for r in fingerprints.fingerprint_documents(documents(texts)).withColumns(
