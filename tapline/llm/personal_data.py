@@ -5,8 +5,8 @@ the longest match and drop it if it fails a check, so a number that stands
 next to another one can escape them, and so do values written in another
 form, such as a phone number without its plus.  Bootstrapping finds those:
 
-1. Runs of up to four neighbouring words with a digit or an @ are instances.
-   Each has two lexical patterns: its shape (digits as 0, letters as a), and
+1. Runs of neighbouring words with a digit or an @ are instances, as long as
+   their digits fit a kind.  Each has two lexical patterns: its shape (digits as 0, letters as a), and
    its shape with the word before it.
 2. Instances that the rules found are seeds.  Spark scores patterns and
    instances in turn: a pattern by the mean score of its distinct instances,
@@ -42,10 +42,11 @@ _RULES = {
 ROUNDS = 3
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.6
-MOST_WORDS = 4
 #: The score from which the words before a value decide its kind, whatever its form.
 LEAST_CONTEXT_SCORE = 0.8
-MOST_DIGITS = 19
+#: Fewest and most digits of each kind of number.
+DIGITS = {"card": (13, 19), "phone": (9, 15)}
+MOST_DIGITS = max(most for _, most in DIGITS.values())
 
 _TELLING = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,9 +68,8 @@ def passes(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in value.split("."))
     digits = [ord(c) - 48 for c in value if "0" <= c <= "9"]
-    if kind == "phone":
-        return 9 <= len(digits) <= 15
-    return 13 <= len(digits) <= 19 and (sum(digits[-1::-2]) + sum(2 * d - 9 * (d > 4) for d in digits[-2::-2])) % 10 == 0
+    least, most = DIGITS[kind]
+    return least <= len(digits) <= most and (kind == "phone" or (sum(digits[-1::-2]) + sum(2 * d - 9 * (d > 4) for d in digits[-2::-2])) % 10 == 0)
 
 
 def could_be(kind: str, value: str) -> bool:
@@ -84,6 +84,10 @@ def could_be(kind: str, value: str) -> bool:
     return bool(_NUMBER.fullmatch(value)) and not _RULES["ip"].fullmatch(value) and passes(kind, value)
 
 
+def _count_digits(text: str) -> int:
+    return sum("0" <= c <= "9" for c in text)
+
+
 def _shape(value: str) -> str:
     return re.sub("[A-Za-z]+", "a", re.sub("[0-9]", "0", value))
 
@@ -99,20 +103,24 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
 
 def instances(text: str) -> list[tuple]:
     """Every run of telling words that one kind's rule describes as a whole: kind, start, end, value, shape, word before, and
-    score: 1 if the rules found it, 0 if they did not, -1 if it fails the kind's check."""
+    score: 1 if the rules found it, 0 if they did not, -1 if it fails the kind's check.  Numbers with too few or too many digits for
+    their kind are left out: a shape fixes the digits, so they share none with a seed."""
     words = [(m.start(), m.end()) for m in _TELLING.finditer(text)]
     if not words:
         return []
     seeds, found = set(rule_spans(text)), []
     for first, (start, _) in enumerate(words):
-        for last in range(first, min(first + MOST_WORDS, len(words))):
-            if last > first and text[words[last - 1][1]:words[last][0]] != " ":
+        digits = 0
+        for last in range(first, len(words)):
+            digits += _count_digits(text[words[last][0]:words[last][1]])
+            if last > first and (digits > MOST_DIGITS or "@" in value or text[words[last - 1][1]:words[last][0]] != " "):
                 break
             value = text[start:words[last][1]]
             lead = len(value) - len(value.lstrip(_EDGES))
             value = value.strip(_EDGES)
             for number, kind in enumerate(KINDS):
-                if value and _RULES[kind].fullmatch(value):
+                least, most = DIGITS.get(kind, (0, digits))
+                if value and least <= digits <= most and _RULES[kind].fullmatch(value):
                     span = (number, start + lead, start + lead + len(value))
                     before = _WORD_BEFORE.search(text, max(0, start - 60), start)
                     found.append((*span, value, _shape(value), before[1].lower() if before else "", 1.0 if span in seeds else 0.0 if passes(kind, value) else -1.0))
@@ -132,7 +140,7 @@ def slots(text: str) -> list[tuple]:
             at += 1
         owners.append(seeds[at] if at < len(seeds) and seeds[at][0] < end else None)
     for first, (start, end) in enumerate(words):
-        before = [_shape(w.lower()) if any("0" <= c <= "9" for c in w) else w.lower() for w in _WORD.findall(text[max(0, start - 60):start])[-2:]]
+        before = [_shape(w.lower()) if _count_digits(w) else w.lower() for w in _WORD.findall(text[max(0, start - 60):start])[-2:]]
         owner = owners[first]
         if not before or owner and owner[0] < start:
             continue
@@ -143,7 +151,7 @@ def slots(text: str) -> list[tuple]:
         others, digits = [], 0
         for last in range(first, len(words)):
             joined = last == first or text[words[last - 1][1]:words[last][0]] == " "
-            digits += sum("0" <= c <= "9" for c in text[words[last][0]:words[last][1]])
+            digits += _count_digits(text[words[last][0]:words[last][1]])
             if not joined or owners[last] or last > first and digits > MOST_DIGITS:
                 break
             run = text[start:words[last][1]]

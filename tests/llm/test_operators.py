@@ -179,6 +179,13 @@ def test_personal_data_of_other_forms_in_strong_contexts(documents):
     assert [redacted[k] for k in range(8, 14)] == ["x call <phone> 12 times", "x call <phone> today", "x mail <email>, ok", "x host <ip> is up", *texts[12:]]
 
 
+def test_personal_data_in_many_groups_beside_another_number(documents):
+    # Made-up numbers.
+    texts = [*(f"word{chr(97 + k)} +33 1 23 45 67 8{k} then" for k in range(4)), "or +33 1 23 45 67 89 75001 Paris"]
+    redacted = {r.doc_id: r.text for r in personal_data.redact_documents(documents(texts)).collect()}
+    assert redacted[4] == "or <phone> 75001 Paris"
+
+
 def test_fingerprints_follow_the_text(documents):
     texts = [*ODD, *(prose(k, 400) for k in range(20))]
     found = {r.doc_id: r for r in fingerprints.fingerprint_documents(documents(texts)).withColumns(
