@@ -21,6 +21,8 @@ from tapline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
+#: Templates of up to so many shingles must be contained wholly: a single one may hold the version or name that tells two licenses apart.
+WHOLE_UP_TO = 26
 #: What a band flips in every hash; flipping all bits reverses their order.
 BANDS = (0, -1)
 #: The templates travel with the plan, so their size is bounded.
@@ -55,7 +57,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
     """The licenses that each text of ``docs`` (doc_id, text) contains.
 
     Returns a row per text and license: doc_id, license and contained, the
-    share (``CONTAINED`` or more) of the template's distinct shingles that the
+    share (``CONTAINED`` or more, all for short templates) of the template's distinct shingles that the
     text has.  Letter case, punctuation and line breaks do not matter.  Null
     and empty texts contain none; repeated rows are reported each.  A template
     needs at least five words.
@@ -74,7 +76,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
     candidates = F.when(F.exists("_keys", lambda k: k.isin(keys)), F.filter(every, lambda t: F.arrays_overlap(t["keys"], "_keys")))
     found = found.select("doc_id", "_shingles", F.explode(candidates).alias("t"))
     contained = F.size(F.array_intersect("t.shingles", "_shingles")) / F.size("t.shingles")
-    return found.select("doc_id", "t.license", contained.alias("contained")).where(F.col("contained") >= CONTAINED)
+    enough = F.when(F.size("t.shingles") <= WHOLE_UP_TO, 1.0).otherwise(CONTAINED)
+    return found.where(contained >= enough).select("doc_id", "t.license", contained.alias("contained"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

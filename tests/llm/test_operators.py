@@ -204,3 +204,9 @@ def test_license_scan_finds_verbatim_and_reflowed_notices(documents):
     found = {(r.doc_id, r.license) for r in license_scan.scan_licenses(documents([*texts, *ODD]), LICENSE_TEXTS).collect()}
     assert {(k, names[k % len(names)]) for k in range(len(texts))} <= found
     assert max(k for k, _ in found) < len(texts)
+
+
+def test_license_scan_tells_versions_apart(documents):
+    texts = [f"This work is licensed under the GNU General Public License, version {k}." for k in (2, 3)]
+    found = license_scan.scan_licenses(documents(texts), LICENSE_TEXTS).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "GPL-2.0"), (1, "GPL-3.0")]
