@@ -5,7 +5,9 @@ two shingles of five words each.  A window has a MinHash key in each of two
 bands, whose hash orders are the reverse of each other.  A template is a
 candidate if it shares a key with the text.  Of two shingles each is the
 smaller one in one of the orders, so a text that has any shingle of a template
-always retrieves it, also a notice of a single shingle.  Everything runs where
+always retrieves it, also a notice of a single shingle.  A template of fewer
+than five words is one shingle of all its words; texts are cut that short only
+where a word begins such a template.  Everything runs where
 the text is read, in built-in SQL functions; nothing is shuffled.
 """
 
@@ -49,8 +51,18 @@ def _window_keys(shingles: str) -> Column:
     return F.flatten(F.array(*(F.zip_with(shingles, following, smaller(flip)) for flip in BANDS)))
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.withColumn("_words", _words("text")).withColumn("_shingles", _shingles("_words")).withColumn("_keys", _window_keys("_shingles"))
+def _short_shingles(words: str, short: list[list[str]]) -> Column:
+    """Shingles as long as the ``short`` templates, from each word that begins one."""
+    if not short:
+        return F.array().cast("array<bigint>")
+    begins = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(sorted({t[0] for t in short})), i + 1)))
+    lengths = sorted({len(t) for t in short})
+    return F.flatten(F.transform(begins, lambda i: F.array(*(F.xxhash64(F.slice(words, i, n)) for n in lengths))))
+
+
+def _keyed(df: DataFrame, short: list[list[str]]) -> DataFrame:
+    df = df.withColumn("_words", _words("text")).withColumn("_long", _shingles("_words")).withColumn("_short", _short_shingles("_words", short))
+    return df.select("*", F.concat("_long", "_short").alias("_shingles"), F.concat(_window_keys("_long"), "_short").alias("_keys"))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
@@ -60,19 +72,23 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
     share (``CONTAINED`` or more, all for short templates) of the template's distinct shingles that the
     text has.  Letter case, punctuation and line breaks do not matter.  Null
     and empty texts contain none; repeated rows are reported each.  A template
-    needs at least five words.
+    needs at least one word.
     """
     if sum(map(len, templates.values())) > MOST_TEMPLATE_CHARS:
         raise ValueError(f"templates have more than {MOST_TEMPLATE_CHARS} characters")
     spark = docs.sparkSession
-    known = _keyed(spark.createDataFrame(sorted(templates.items()), "license string, text string").coalesce(1))
-    known = known.select("license", F.array_distinct("_shingles").alias("shingles"), F.array_distinct("_keys").alias("keys")).collect()
-    if any(not r.shingles for r in known):
-        raise ValueError(f"a template needs at least {SHINGLE_WORDS} words")
+    known = spark.createDataFrame(sorted(templates.items()), "license string, text string").coalesce(1).withColumn("_words", _words("text"))
+    whole = F.array(F.xxhash64("_words"))
+    known = known.withColumn("_long", _shingles("_words")).withColumn("_short", F.size("_words") < SHINGLE_WORDS)
+    known = known.select("license", F.when(F.col("_short"), F.col("_words")).alias("words"), F.when(F.col("_short"), whole).otherwise(F.array_distinct("_long")).alias("shingles"),
+                         F.when(F.col("_short"), whole).otherwise(F.array_distinct(_window_keys("_long"))).alias("keys")).collect()
+    short = [r.words for r in known if r.words is not None]
+    if not all(short):
+        raise ValueError("a template needs at least one word")
     every = F.from_json(F.lit(json.dumps([r.asDict() for r in known])), "array<struct<license string, shingles array<bigint>, keys array<bigint>>>")
     keys = sorted({k for r in known for k in r["keys"]})
 
-    found = _keyed(docs.select("doc_id", "text"))
+    found = _keyed(docs.select("doc_id", "text"), short)
     candidates = F.when(F.exists("_keys", lambda k: k.isin(keys)), F.filter(every, lambda t: F.arrays_overlap(t["keys"], "_keys")))
     found = found.select("doc_id", "_shingles", F.explode(candidates).alias("t"))
     contained = F.size(F.array_intersect("t.shingles", "_shingles")) / F.size("t.shingles")

@@ -210,3 +210,13 @@ def test_license_scan_tells_versions_apart(documents):
     texts = [f"This work is licensed under the GNU General Public License, version {k}." for k in (2, 3)]
     found = license_scan.scan_licenses(documents(texts), LICENSE_TEXTS).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "GPL-2.0"), (1, "GPL-3.0")]
+
+
+def test_license_scan_knows_the_usual_notices(documents):
+    notices = {
+        "This project is licensed under the MIT License.": "MIT", "Licensed under CC BY 4.0.": "CC-BY-4.0", "SPDX-License-Identifier: MIT": "MIT",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "// SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL-3.0", "Licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "Dedicated to the public under CC0 1.0 Universal.": "CC0-1.0"}
+    found = license_scan.scan_licenses(documents([*notices, "permit license identifier", *ODD]), LICENSE_TEXTS).collect()
+    assert {(r.doc_id, r.license.split()[0]) for r in found} == set(enumerate(notices.values()))
