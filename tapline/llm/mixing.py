@@ -1,13 +1,15 @@
 """Mixing sources to target weights: whole documents, chosen so that each source meets its budget of words.
 
 Documents are counted by exact length.  A source first gives every length its
-even share of the budget; a subset sum over the lengths left then closes the
-rest of the budget.  Which documents of a length are taken follows a seeded
+even share of the budget, in whole documents.  Lengths drawn by the seed, each
+as likely as the part of a document that its share lacks, get one more, and a
+subset sum over what is left closes the rest of the budget.  Which documents of a length are taken follows a seeded
 hash of their id, so reruns agree.
 """
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pandas as pd
@@ -22,7 +24,7 @@ from tapline.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2
-#: What the subset sum closes at once, in words; a larger rest is first brought down by the longest documents.
+#: What the subset sum closes at once, in words; a larger rest is first brought down by lengths that the seed draws.
 CLOSED_BY_SUM = 1 << 15
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,19 +51,23 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return sources.select("source", "source_size", F.least(F.col("limit").cast("double"), F.col("level") * F.col("weight")).alias("target"))
 
 
-def fit_budget(counts: Counter, budget: int) -> Counter:
-    """How many documents of each size to take so that their sizes add up to ``budget`` as closely as can be."""
+def fit_budget(counts: Counter, budget: int, seed: int = 1) -> Counter:
+    """How many documents of each size to take so that their sizes add up to ``budget`` as closely as can be, long and short ones alike."""
     total = sum(size * n for size, n in counts.items())
     if budget >= total:
         return counts
     taken = Counter({size: n * budget // total for size, n in counts.items()})
     rest = budget - sum(size * n for size, n in taken.items())
-    for size in sorted(counts, reverse=True):
-        if rest <= CLOSED_BY_SUM:
-            break
-        more = min(counts[size] - taken[size], rest // size)
-        taken[size] += more
-        rest -= more * size
+    lacks = {size: n * budget % total for size, n in counts.items()}
+    drawn = sorted((s for s in counts if lacks[s]), key=lambda s: (random.Random(f"{seed} {s}").random() / lacks[s], s))
+    # One document more for each drawn length; a second turn is for a rest that only lengths with several documents can fill.
+    for most in (1, total):
+        for size in drawn:
+            if rest <= CLOSED_BY_SUM:
+                break
+            more = min(most, counts[size] - taken[size], rest // size)
+            taken[size] += more
+            rest -= more * size
     return taken + best_subset(counts - taken, min(rest, CLOSED_BY_SUM))
 
 
@@ -79,7 +85,7 @@ def mix_sources(docs: DataFrame, seed: int = 1, **targets) -> DataFrame:
     lengths = lengths.join(named, F.col("source").eqNullSafe(F.col("_source"))).withColumn("budget", F.round(F.col("target") - F.col("copies") * F.col("source_size")).cast("long"))
 
     def choose(lengths: pd.DataFrame) -> pd.DataFrame:
-        taken = fit_budget(Counter(dict(zip(lengths["size"].tolist(), lengths["count"].tolist()))), int(lengths["budget"].iloc[0]))
+        taken = fit_budget(Counter(dict(zip(lengths["size"].tolist(), lengths["count"].tolist()))), int(lengths["budget"].iloc[0]), seed)
         return lengths.assign(more=[taken[n] for n in lengths["size"].tolist()])[["source", "size", "count", "more"]]
 
     chosen = lengths.select("source", "size", "count", "budget").groupBy("source").applyInPandas(choose, "source string, size bigint, count bigint, more bigint")

@@ -142,6 +142,16 @@ def test_mix_meets_its_targets(documents):
     assert mixed.sort_values("doc_id").copies.tolist() == again.sort_values("doc_id").copies.tolist()
 
 
+def test_mix_takes_long_and_short_documents_alike():
+    counts = Counter(range(1000, 2000))
+    budget = sum(counts) // 2
+    one, other = (mixing.fit_budget(counts, budget, seed) for seed in (1, 2))
+    for taken in (one, other):
+        assert taken <= counts and sum(size * n for size, n in taken.items()) == budget
+        assert abs(np.mean(list(taken)) - np.mean(list(counts))) < 50
+    assert one != other
+
+
 def test_toxicity_on_held_out_texts(spark, documents):
     # Made-up words stand for insults.
     rude = ["grumbleweed", "fopdoodle", "muckspout"]
