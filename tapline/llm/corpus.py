@@ -10,6 +10,7 @@ from tapline.llm.near_dedup import near_duplicates
 from tapline.llm.packing import pack_documents
 from tapline.llm.personal_data import redact_documents
 from tapline.llm.quality import judge_documents
+from tapline.llm.stages import stored
 from tapline.sources.tables import read_table
 
 
@@ -18,10 +19,27 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return judge_documents(docs, read_table(spark, data_dir, "labels")).where("_quality.kept").select(*docs.columns)
 
 
+def with_node(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_node`` that is equal only for equal doc_id and text.
+
+    It is the doc_id, but for the further texts of an id that several texts
+    share: those get a hash of 2^62 or more.
+    """
+    text_key = F.xxhash64("text")
+    shared = docs.where("doc_id is not null").select("doc_id", text_key.alias("key")).distinct().groupBy("doc_id").agg(F.min("key").alias("_first"), F.count("*").alias("n"))
+    shared = stored(shared.where("n > 1").select(F.col("doc_id").alias("_shared"), "_first"), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("_node", F.col("doc_id").cast("bigint"))
+    further = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    node = F.when(text_key != F.col("_first"), further).otherwise(F.col("doc_id").cast("bigint"))
+    return docs.join(shared, F.col("doc_id") == F.col("_shared"), "left").withColumn("_node", node).drop("_shared", "_first")
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id, once."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    once = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group, once: the one with the smallest doc_id, where further texts of a shared id come last."""
+    nodes = with_node(docs)
+    kept = near_duplicates(nodes.select(F.col("_node").alias("doc_id"), "text")).where("kept and doc_id is not null").select(F.col("doc_id").alias("_node")).distinct()
+    once = nodes.join(kept, "_node", "left_semi").dropDuplicates(["_node"]).select(*docs.columns)
     return once.unionByName(docs.where("doc_id is null")).select(*docs.columns)
 
 

@@ -21,3 +21,10 @@ def test_steps_take_effect_and_keep_the_columns(spark, documents, tmp_path):
     empty = docs.limit(0)
     for step in (corpus.reject_low_quality, corpus.remove_near_duplicates, corpus.remove_personal_data, corpus.mix_corpus, corpus.pack_corpus):
         assert step(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_different_texts_of_one_id_are_all_kept(spark, documents, tmp_path):
+    one, other, third = (" ".join(f"{name}{k}" for k in range(60)) for name in ("word", "term", "item"))
+    docs = documents([(1, one, "a"), (1, other, "a"), (1, other, "a"), (2, third, "a"), (3, third + " more", "a")])
+    once = corpus.remove_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text) for r in once) == sorted([(1, one), (1, other), (2, third)])
