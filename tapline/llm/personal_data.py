@@ -23,6 +23,8 @@ from __future__ import annotations
 
 import ipaddress
 import re
+from collections.abc import Iterator
+from string import ascii_letters, digits
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +36,8 @@ from tapline.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 _RULES = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # No match starts within a run of digits, and saying so keeps long runs linear.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -48,10 +51,11 @@ LEAST_CONTEXT_SCORE = 0.8
 DIGITS = {"card": (13, 19), "phone": (9, 15)}
 MOST_DIGITS = max(most for _, most in DIGITS.values())
 
-_TELLING = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+_TELLING = re.compile(r"[0-9@]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_MAILBOX = ascii_letters + digits + "._%+-"
+_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _NUMBER = re.compile(r"[+(]*[0-9][\x20()./0-9-]*[0-9]")
-_WORD_BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$")
 _EDGES = ".,;:!?\"'()[]{}<>|#*$%&="
 
 _SPANS = "array<struct<kind: int, start: int, end: int>>"
@@ -92,11 +96,35 @@ def _shape(value: str) -> str:
     return re.sub("[A-Za-z]+", "a", re.sub("[0-9]", "0", value))
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the matches of the e-mail rule, found from each @ to both sides: a search from the left takes
+    quadratic time on long words."""
+    done = at = 0
+    while (at := text.find("@", at)) >= 0:
+        start = done + len(text[done:at].rstrip(_MAILBOX))
+        host = _HOST.match(text, at + 1) if start < at else None
+        if host:
+            yield start, host.end()
+        done = at = host.end() if host else at + 1
+
+
+def _telling_words(text: str) -> list[tuple[int, int, list[str]]]:
+    """Start and end of the words with a digit or an @, and up to two whole words before each."""
+    found, before = [], []
+    for m in _WORD.finditer(text):
+        if _TELLING.search(m[0]):
+            found.append((m.start(), m.end(), before))
+        before = [*before[-1:], m[0]]
+    return found
+
+
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
     """Kind, start and end (code points, end exclusive) of what the rules find, by kind and start."""
     spans = []
     for number, kind in enumerate(KINDS):
-        if kind != "email" or "@" in text:
+        if kind == "email":
+            spans += [(number, *span) for span in _addresses(text)]
+        else:
             spans += [(number, m.start(), m.end()) for m in _RULES[kind].finditer(text) if passes(kind, m[0])]
     return spans
 
@@ -105,11 +133,11 @@ def instances(text: str) -> list[tuple]:
     """Every run of telling words that one kind's rule describes as a whole: kind, start, end, value, shape, word before, and
     score: 1 if the rules found it, 0 if they did not, -1 if it fails the kind's check.  Numbers with too few or too many digits for
     their kind are left out: a shape fixes the digits, so they share none with a seed."""
-    words = [(m.start(), m.end()) for m in _TELLING.finditer(text)]
+    words = _telling_words(text)
     if not words:
         return []
     seeds, found = set(rule_spans(text)), []
-    for first, (start, _) in enumerate(words):
+    for first, (start, _, before) in enumerate(words):
         digits = 0
         for last in range(first, len(words)):
             digits += _count_digits(text[words[last][0]:words[last][1]])
@@ -122,25 +150,24 @@ def instances(text: str) -> list[tuple]:
                 least, most = DIGITS.get(kind, (0, digits))
                 if value and least <= digits <= most and _RULES[kind].fullmatch(value):
                     span = (number, start + lead, start + lead + len(value))
-                    before = _WORD_BEFORE.search(text, max(0, start - 60), start)
-                    found.append((*span, value, _shape(value), before[1].lower() if before else "", 1.0 if span in seeds else 0.0 if passes(kind, value) else -1.0))
+                    found.append((*span, value, _shape(value), before[-1].lower() if before else "", 1.0 if span in seeds else 0.0 if passes(kind, value) else -1.0))
     return found
 
 
 def slots(text: str) -> list[tuple]:
     """Every place where a telling word follows other words: kind (-1 if the rules found nothing there), value, contexts (the last
     word and the last two words before it) and others, the values that start there and could be of a kind."""
-    words = [(m.start(), m.end()) for m in _TELLING.finditer(text)]
+    words = _telling_words(text)
     if not words:
         return []
     seeds, found = sorted((s, e, k) for k, s, e in rule_spans(text)), []
     at, owners = 0, []
-    for start, end in words:
+    for start, end, _ in words:
         while at < len(seeds) and seeds[at][1] <= start:
             at += 1
         owners.append(seeds[at] if at < len(seeds) and seeds[at][0] < end else None)
-    for first, (start, end) in enumerate(words):
-        before = [_shape(w.lower()) if _count_digits(w) else w.lower() for w in _WORD.findall(text[max(0, start - 60):start])[-2:]]
+    for first, (start, end, before) in enumerate(words):
+        before = [_shape(w.lower()) if _count_digits(w) else w.lower() for w in before]
         owner = owners[first]
         if not before or owner and owner[0] < start:
             continue

@@ -1,4 +1,4 @@
-"""Token ids of texts by a tokenizer file, with the words seen before kept in memory."""
+"""Token ids of texts by a tokenizer file, with the words in use kept in memory."""
 
 from __future__ import annotations
 
@@ -15,8 +15,10 @@ _LETTER = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u02c1"
 # A word of common letters up to an ASCII character that is no letter; else all up to the next white space.
 _PARTS = re.compile(f" ?[{_LETTER}]+(?=[\\x00-@\\[-`{{-\\x7f]|$)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-#: Words kept per Python worker, the first ones seen; later ones are encoded again in each batch.
-CACHED_WORDS = 400_000
+#: Memory for the words of a generation.  A Python worker keeps two: a word goes when a whole generation has passed without it.
+GENERATION_BYTES = 64 << 20
+#: What a word takes beside its letters and ids.
+_WORD_BYTES = 200
 _JOINED_WORDS = 5_000
 
 
@@ -26,11 +28,12 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 
 class Encoder:
-    """Encodes whole texts; special tokens written out in a text are ordinary text.
+    """Encodes whole texts, as the tokenizer does without adding special tokens.
 
     A byte-level tokenizer never lets a token cross from one word to the next
     " word", so the ids of a text are those of its parts one after the other.
-    Each distinct part is encoded once.  Other tokenizers encode whole texts.
+    Parts in use are encoded once.  Texts that spell out a special token, and
+    all texts of other tokenizers, are encoded as a whole.
     """
 
     def __init__(self, path: str):
@@ -38,29 +41,37 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
         parts = json.loads(self.tokenizer.to_str())
         split = parts["pre_tokenizer"] or {}
         self.by_part = (parts["normalizer"] is None and split.get("type") == "ByteLevel"
                         and split.get("use_regex", True) and not split.get("add_prefix_space"))
+        self.special = [token["content"] for token in parts["added_tokens"]]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.bytes = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        if not self.by_part:
-            found = self.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
-            return [np.array(e.ids, "<u4").tobytes() for e in found]
+        whole = [k for k, t in enumerate(texts) if t and (not self.by_part or any(token in t for token in self.special))]
         split = [_PARTS.findall(t) if t else [] for t in texts]
-        new = {part for parts in split for part in parts} - self.known.keys()
-        self._learn(sorted(new))
+        for k in whole:
+            split[k] = []
+        self._remember([part for part in set().union(*split) if part not in self.known])
         known = self.known.__getitem__
         ids = [b"".join(map(known, parts)) for parts in split]
-        if len(self.known) > CACHED_WORDS:
-            for part in new:
-                del self.known[part]
+        for k, found in zip(whole, self.tokenizer.encode_batch([texts[k] for k in whole], add_special_tokens=False)):
+            ids[k] = np.array(found.ids, "<u4").tobytes()
+        if self.bytes > GENERATION_BYTES:
+            self.known, self.older, self.bytes = {}, self.known, 0
         return ids
 
+    def _remember(self, missing: list[str]) -> None:
+        """Take words over from the older generation, or encode them."""
+        self.known.update((part, self.older[part]) for part in missing if part in self.older)
+        self._learn([part for part in missing if part not in self.older])
+        self.bytes += sum(_WORD_BYTES + len(part) + len(self.known[part]) for part in missing)
+
     def _learn(self, parts: list[str]) -> None:
         """Encode new parts many at a time, one to a line, and split the ids at the newlines."""
         encode = self.tokenizer.encode_batch_fast

@@ -2,15 +2,17 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from tapline.llm import (fingerprints, license_scan, mixing, near_dedup, packing, personal_data, quality, sharding, token_files,
-                         toxicity)
+                         tokens, toxicity)
 from tapline.llm.license_texts import LICENSE_TEXTS
 from tapline.llm.subset_sum import best_subset
 from tapline.llm.text_arrays import text_slices
@@ -30,8 +32,8 @@ ODD = [None, "", " \n\t ", "one", "one", "é ü ñ", "a  b\n\n c\td", "<|endofte
 
 @pytest.fixture(scope="module")
 def whole_texts():
-    """Ids of whole texts, straight from the tokenizer."""
-    tokenizer = encoder(tokenizer_path()).tokenizer
+    """Ids of whole texts, straight from a tokenizer loaded anew."""
+    tokenizer = Tokenizer.from_file(tokenizer_path())
     return lambda text: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
 
 
@@ -40,6 +42,15 @@ def test_encoder_equals_whole_text_encoding(whole_texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(tokenizer_path()).encode(texts)] == [whole_texts(t)[:-1].tolist() for t in texts]
 
 
+def test_encoder_forgets_words_out_of_use(whole_texts, monkeypatch):
+    monkeypatch.setattr(tokens, "GENERATION_BYTES", 20_000)
+    small = tokens.Encoder(tokenizer_path())
+    for k in range(40):
+        text = prose(k % 9, 40) + " " + prose(k, 20)
+        assert np.frombuffer(small.encode([text])[0], "<u4").tolist() == whole_texts(text)[:-1].tolist()
+        assert small.bytes <= 20_000 and len(small.known) + len(small.older) < 300
+
+
 def test_token_file_round_trip(spark, documents, whole_texts, tmp_path):
     texts = [*ODD, prose(3, 5000)]
     token_files.write_token_file(documents(texts), f"{tmp_path}/tokens")
@@ -180,6 +191,23 @@ def test_personal_data_rules_and_discovery(documents):
     assert redacted[4] == "é <email> <ip> 999.1.1.1 <phone> <card>" and redacted[5] is None
 
 
+def test_personal_data_rules_against_plain_patterns():
+    rng = random.Random(4)
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    for _ in range(3000):
+        text = "".join(rng.choices(["a", "@", "b.c", "-", " ", "é", "+1", "12", "255.1", ".", "4539 5787"], k=rng.randint(0, 25)))
+        assert personal_data.rule_spans(text) == [(k, *m.span()) for k, kind in enumerate(personal_data.KINDS) for m in re.finditer(plain[kind], text) if personal_data.passes(kind, m[0])]
+
+
+@pytest.mark.parametrize("unit", ["漢", "a", "1", "a1", "a@", "1.", "+1", "@ "])
+def test_personal_data_in_a_million_characters_without_end(unit):
+    text = unit * (10 ** 6 // len(unit))
+    begun = time.process_time()
+    personal_data.rule_spans(text), personal_data.instances(text), personal_data.slots(text)
+    assert time.process_time() - begun < 20
+
+
 def test_personal_data_of_other_forms_in_strong_contexts(documents):
     # Made-up addresses and numbers.
     seeds = [f"x call +1 (555) 010-000{k} or mail me{k}@mail.example.com from host 10.0.0.{k} now" for k in range(8)]
