@@ -78,22 +78,28 @@ def tap_text(purchases: DataFrame, customer: str | None = SUSPECT_CUSTOMER) -> D
     return t.select("rec_id", pair_text("customer_id", ("item_id", "epoch_s")).alias("line"))
 
 
-def result_trace(buyers: DataFrame, purchases: DataFrame, customer: str | None = None,
-                 min_n: int = DEFAULT_MIN_N, cutoff: int = CUTOFF) -> DataFrame:
-    """(customer_id, source, rec_id): for each result customer its buyers
-    lines and its purchases after the cutoff.
+def result_rows(buyers: DataFrame, purchases: DataFrame, customer: str | None = None,
+                min_n: int = DEFAULT_MIN_N, cutoff: int = CUTOFF) -> DataFrame:
+    """customer_id, source, rec_id and epoch_s (null for buyers) of the rows behind each result customer.
 
     The rows of both sources are put together first and joined to the result
     keys in one left-semi join.  A hot customer's rows are dealt over several
     partitions by rec_id, so they fill no one task.
     """
     keys = result(buyers, purchases, customer, min_n, cutoff).select("customer_id")
-    b = buyers.select("customer_id", F.lit("buyers").alias("source"), "rec_id")
+    b = buyers.select("customer_id", F.lit("buyers").alias("source"), "rec_id", F.lit(None).cast("long").alias("epoch_s"))
     p = (counted_purchases(purchases, customer, cutoff)
-         .select("customer_id", F.lit("purchases").alias("source"), "rec_id"))
+         .select("customer_id", F.lit("purchases").alias("source"), "rec_id", "epoch_s"))
     return salted_semi_join(b.unionByName(p), keys, "customer_id", "rec_id")
 
 
+def result_trace(buyers: DataFrame, purchases: DataFrame, customer: str | None = None,
+                 min_n: int = DEFAULT_MIN_N, cutoff: int = CUTOFF) -> DataFrame:
+    """(customer_id, source, rec_id): for each result customer its buyers
+    lines and its purchases after the cutoff."""
+    return result_rows(buyers, purchases, customer, min_n, cutoff).select("customer_id", "source", "rec_id")
+
+
 def _tables(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "buyers"), read_table(spark, data_dir, "purchases")
 
