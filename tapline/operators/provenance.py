@@ -18,6 +18,7 @@ The two are interchangeable; the tests check that they agree.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,31 @@ def lineage_links(df: DataFrame, key_cols: Iterable[str] = ()) -> DataFrame:
               .where(F.col("row_id").isNotNull()))
 
 
+def trace_through(links: DataFrame, jobs: dict[str, DataFrame], keys: Iterable[str] = ()) -> DataFrame:
+    """Follow links whose source is another job's result back to raw rows.
+
+    ``links`` holds the columns ``keys``, source and row_key.  ``jobs`` gives,
+    for each source that is a job, its own links: result_key, source and
+    row_key, which may lead to further jobs.  Keys are text and may be null.
+    Returns keys, source and row_key of raw rows, each once per key however
+    many ways lead to it.  Each level is one join, and there are as many levels
+    as jobs built on one another.
+    """
+    columns = [*keys, "source", "row_key"]
+    known, links = list(jobs), links.select(*columns)
+    if not jobs:
+        return links.distinct()
+    behind = reduce(DataFrame.union, (own.select(F.lit(job).alias("_job"), F.col("result_key").alias("_key"), F.col("source").alias("_source"),
+                                                 F.col("row_key").alias("_row_key")) for job, own in jobs.items()))
+    for _ in known:
+        derived = F.col("source").isin(known)
+        # Several ways to one intermediate result are followed once.
+        same = (F.col("source") == F.col("_job")) & F.col("row_key").eqNullSafe(F.col("_key"))
+        further = links.where(derived).distinct().join(behind, same).select(*keys, F.col("_source").alias("source"), F.col("_row_key").alias("row_key"))
+        links = links.where(~derived).union(further)
+    return links.where(~F.col("source").isin(known)).distinct()
+
+
 def trace_back(links: DataFrame) -> DataFrame:
     """All contributing input records, each ``(source, row_id)`` once."""
     return links.select("source", "row_id").distinct()

@@ -85,6 +85,12 @@ def vendor_rates(deliveries: DataFrame, min_lines: int = DEFAULT_MIN_LINES,
             .withColumn("fault_rate", F.col("n_faulty") / F.col("n_deliveries")))
 
 
+def judged_lines(deliveries: DataFrame, min_lines: int = DEFAULT_MIN_LINES) -> DataFrame:
+    """The rated lines, with their key columns, of the deliveries that ``vendor_rates`` judges."""
+    lines = _keyed(deliveries)
+    return lines.join(qualifying(lines, min_lines, float("inf")).select(*KEY), KEY)
+
+
 def tap_predicate(min_rating: int | None = SUSPECT_MIN_RATING) -> Column:
     """Lines with a rating above ``min_rating``, or with any rating."""
     return F.col("rating").isNotNull() if min_rating is None else F.col("rating") > min_rating
