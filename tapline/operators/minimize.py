@@ -15,19 +15,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import write_scratch
 
 FIRST_CHUNKS = 4
 #: Parts in which a case's rows are numbered, so that none is sorted as a whole.
 NUMBERED_PARTS = 256
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    path = scratch_path(df.sparkSession, "narrowing")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _numbered(rows: DataFrame, case: str, row_id: Sequence[str]) -> DataFrame:
     """Add _place, from 0 without gaps in each case, and _size, the case's number of rows."""
     rows = rows.withColumn("_part", F.pmod(F.xxhash64(*row_id), F.lit(NUMBERED_PARTS)))
@@ -54,10 +48,10 @@ def smallest_failing_rows(rows: DataFrame, fails: Callable[[DataFrame], DataFram
     """
     trial = lambda number: F.concat_ws(":", number.cast("string"), F.col(case)).alias("trial")
     failing = fails(rows.select("*", trial(F.lit(0)))).select(F.expr("substring(trial, 3)").alias(case)).distinct()
-    state = _stored(rows.join(failing, case, "left_semi").withColumns({"_chunks": F.lit(FIRST_CHUNKS).cast("long"), "_done": F.lit(False)}))
+    state = write_scratch(rows.join(failing, case, "left_semi").withColumns({"_chunks": F.lit(FIRST_CHUNKS).cast("long"), "_done": F.lit(False)}), "narrowing")
     while not (active := state.where("not _done")).isEmpty():
         active = _numbered(active, case, row_id).withColumn("_chunks", F.least("_chunks", "_size"))
-        active = _stored(active.withColumn("_chunk", F.expr("_place * _chunks div _size")).drop("_place"))
+        active = write_scratch(active.withColumn("_chunk", F.expr("_place * _chunks div _size")).drop("_place"), "narrowing")
         # Trial k holds chunk k alone, trial _chunks + k everything else; of two chunks, each is the other's rest.
         others = F.expr("if(_chunks > 2, transform(array_remove(sequence(0L, _chunks - 1), _chunk), k -> k + _chunks), array())")
         trials = active.where("_size > 1").withColumn("_trial", F.explode(F.concat(F.array("_chunk"), others)))
@@ -69,5 +63,5 @@ def smallest_failing_rows(rows: DataFrame, fails: Callable[[DataFrame], DataFram
         chunks = F.when(F.col("_failed").isNull(), 2 * F.col("_chunks")).when(F.col("_failed") < F.col("_chunks"), FIRST_CHUNKS).otherwise(F.greatest(F.col("_chunks") - 1, F.lit(2)))
         done = F.col("_failed").isNull() & (F.col("_chunks") >= F.col("_size"))
         following = chosen.where(stays).select(*rows.columns, chunks.cast("long").alias("_chunks"), done.alias("_done"))
-        state = _stored(following.unionByName(state.where("_done")))
+        state = write_scratch(following.unionByName(state.where("_done")), "narrowing")
     return state.select(*rows.columns)

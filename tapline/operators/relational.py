@@ -93,16 +93,21 @@ def with_columns_once(df: DataFrame, keep: Sequence[str], columns: dict[str, Col
 SALTS = 16
 
 
-def salted_semi_join(df: DataFrame, keys: DataFrame, key: str, row_id: str, salts: int = SALTS) -> DataFrame:
-    """The rows of ``df`` whose ``key`` is in ``keys``, with each key's rows split in ``salts`` parts by ``row_id``.
+def salted_join(df: DataFrame, keys: DataFrame, key: str, row_id: str, how: str, salts: int = SALTS) -> DataFrame:
+    """A left-semi or left-anti join of ``df`` with ``keys``, with each key's rows split in ``salts`` parts by ``row_id``.
 
-    ``keys`` (one column) is repeated once per part, which is cheap when it
-    has one row per key; a key that holds much of ``df`` then no longer meets
-    in one partition.
+    A key that holds much of ``df`` then does not meet in one partition.
+    ``keys`` (one column, a row for each) is repeated once per part, so it
+    should be the smaller side by more than that.
     """
     repeated = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     parted = df.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)).cast("int"))
-    return parted.join(repeated, [key, "_salt"], "left_semi").drop("_salt")
+    return parted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def salted_semi_join(df: DataFrame, keys: DataFrame, key: str, row_id: str, salts: int = SALTS) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in ``keys``."""
+    return salted_join(df, keys, key, row_id, "left_semi", salts)
 
 
 def repeated_rows(df: DataFrame, row_id: str, first: str) -> DataFrame:

@@ -19,7 +19,7 @@ to the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import quotient
@@ -29,7 +29,8 @@ from ..sources.tables import read_table
 
 BUCKET_SECONDS = 1800
 MIN_BUCKET_EXCLUSIVE = 2
-QUANTILE_ACCURACY = 10000
+#: Parts into which a trip's rows are summed up for quantiles.
+QUANTILE_PARTS = 256
 
 
 def side_predicate(station: str, early_only: bool = True) -> Column:
@@ -94,14 +95,37 @@ def result_trace(events: DataFrame, early_only: bool = True, width: int = BUCKET
     return deps.unionByName(arrs)
 
 
-def gain_quantiles(events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def _summary(rows: DataFrame, group: list[str], late: str, parts: int) -> DataFrame:
+    """Each group's lateness as at most 2 * ``parts`` values with weights; none is off by more than 1 / ``parts`` of the group's rows.
+
+    Equal values are counted first.  Those that start within one part of the
+    ranks are then told as the last of them, so a frequent value stays exact.
+    """
+    counts = rows.groupBy(*group, late).agg(F.count(F.lit(1)).alias("_n"))
+    of_group = Window.partitionBy(*group)
+    before = F.sum("_n").over(of_group.orderBy(late).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")
+    part = F.floor(before * parts / F.sum("_n").over(of_group))
+    return counts.withColumn("_part", part).groupBy(*group, "_part").agg(F.max(late).alias(late), F.sum("_n").alias(f"{late}_n")).drop("_part")
+
+
+def gain_quantiles(events: DataFrame, parts: int = QUANTILE_PARTS) -> DataFrame:
     """Exact pair count and approximate median and 90th percentile of the
-    delay gained per departure route, over all pairs (no early-row filter)."""
-    qs = F.percentile_approx("gained", [0.5, 0.9], accuracy)
-    return (pairs(events, early_only=False)
-            .groupBy(F.col("dep_route").alias("route"))
-            .agg(F.count(F.lit(1)).alias("n"), qs.alias("_q"))
-            .select("route", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+    delay gained per departure route, over all pairs (no early-row filter).
+
+    Rows are not paired.  Each trip's departures of a route and its arrivals
+    are summed up in a bounded number of weighted values, and only those meet:
+    the gains of a pair of summaries stand for all pairs of their rows.  A
+    rank is off by at most 2 / ``parts`` of the pairs, and trips with up to
+    ``parts`` rows on each side are exact.
+    """
+    dep = _summary(side(events, "dep", "dep", early_only=False), ["trip_id", "dep_route"], "dep_late", parts)
+    arr = _summary(side(events, "arr", "arr", early_only=False), ["trip_id"], "arr_late", parts)
+    gains = (dep.join(arr, "trip_id").groupBy(F.col("dep_route").alias("route"), (F.col("arr_late") - F.col("dep_late")).alias("gained"))
+             .agg(F.sum(F.col("dep_late_n") * F.col("arr_late_n")).alias("_n")))
+    route = Window.partitionBy("route")
+    ranked = gains.withColumn("_up_to", F.sum("_n").over(route.orderBy("gained"))).withColumn("n", F.sum("_n").over(route))
+    at = lambda share: F.min(F.when(F.col("_up_to") >= share * F.col("n"), F.col("gained")))
+    return ranked.groupBy("route").agg(F.max("n").alias("n"), at(0.5).alias("p50"), at(0.9).alias("p90"))
 
 
 def tap(events: DataFrame, early_only: bool = True) -> DataFrame:

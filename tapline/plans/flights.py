@@ -14,12 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_miles
+from ..functions.times import minute_epoch
+from ..operators.patterns import suspect_patterns
 from ..operators.provenance import replay_trace
 from ..operators.relational import join_two_roles
+from ..session import write_scratch
 from ..sources.sinks import save_outputs
 from ..sources.tables import read_table
 
 SUSPECT_CODE = "LAS"
+DEFAULT_ORIGIN = "KVR"
+DEFAULT_START = 1420070400  # 2015-01-01 0:00 UTC
 
 
 def _located(airports: DataFrame, code: str | None) -> DataFrame:
@@ -39,6 +44,35 @@ def result(flights: DataFrame, airports: DataFrame, code: str | None = None) ->
                         "dep_airport", "arr_airport", miles.alias("miles"))
 
 
+def suspect_times() -> Column:
+    """Flights with a scheduled time that is filled but is no real date and time."""
+    wrong = lambda c: F.col(c).isNotNull() & minute_epoch(c).isNull()
+    return wrong("sched_dep") | wrong("sched_arr")
+
+
+def earliest(flights: DataFrame, origin: str = DEFAULT_ORIGIN, start: int = DEFAULT_START) -> DataFrame:
+    """Earliest arrival from ``origin`` at every airport that can be reached, with the last flight taken there.
+
+    Returns airport, arrival_s, rec_id and from_airport.  Every round lets the
+    travellers take one more flight, and the rounds end when no airport is
+    reached earlier.  What goes from round to round is one row per airport.
+    """
+    legs = flights.where("dep_airport is not null and arr_airport is not null and (status is null or status <> 'Cancelled')")
+    legs = legs.select("rec_id", "dep_airport", "arr_airport", minute_epoch("sched_dep").alias("_dep"), minute_epoch("sched_arr").alias("_arr"))
+    legs = write_scratch(legs.where((F.col("_arr") > F.col("_dep")) & (F.col("_dep") >= start) & (F.col("arr_airport") != origin)), "legs")
+    at_origin = legs.sparkSession.createDataFrame([(origin, start)], "from_airport string, _since bigint")
+    reached, before = None, None
+    while True:
+        there = at_origin if reached is None else at_origin.union(reached.select("airport", "arrival_s"))
+        taken = legs.join(there, (F.col("dep_airport") == F.col("from_airport")) & (F.col("_dep") >= F.col("_since")))
+        best = taken.groupBy(F.col("arr_airport").alias("airport")).agg(F.min(F.struct(F.col("_arr").alias("arrival_s"), "rec_id", "from_airport")).alias("_best"))
+        reached = write_scratch(best.select("airport", "_best.*"), "arrivals")
+        now = reached.agg(F.count("*"), F.sum("arrival_s")).first()
+        if now == before:
+            return reached
+        before = now
+
+
 def tap_predicate(code: str | None = SUSPECT_CODE) -> Column:
     """Airports lines of the suspect code, or all of them."""
     return F.lit(True) if code is None else F.col("code") == code
@@ -54,6 +88,15 @@ def trace(airports: DataFrame, code: str | None = SUSPECT_CODE) -> DataFrame:
     return replay_trace(airports, tap_predicate(code))
 
 
+def earliest_arrivals(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return earliest(read_table(spark, data_dir, "flights"), **params)
+
+
+def suspect_flight_patterns(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """What flights with impossible times have in common: airports, status and aircraft."""
+    return suspect_patterns(read_table(spark, data_dir, "flights"), suspect_times(), ["dep_airport", "arr_airport", "status", "aircraft"], **params)
+
+
 def flight_distance(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return result(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"), **params)
 

@@ -8,6 +8,8 @@ row count except how many rows there are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +37,13 @@ def synth_trips(spark: SparkSession, data_dir: str, rows: int | None = None, see
     return gen.trips(spark, rows, seed)
 
 
-def synth_purchases(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    if rows is None:
-        rows = _count(spark, data_dir, "purchases") + _count(spark, data_dir, "buyers")
-    return gen.purchases(spark, rows, seed)
+def synth_purchases(spark: SparkSession, data_dir: str, purchase_rows: int | None = None, buyer_rows: int | None = None,
+                    seed: int = DEFAULT_SEED) -> DataFrame:
+    """Purchases and buyers in one output, told apart by ``source``; columns of the other table are null."""
+    purchase_rows = _count(spark, data_dir, "purchases") if purchase_rows is None else purchase_rows
+    both = gen.purchases(spark, purchase_rows, seed).withColumn("source", F.lit("purchases")).unionByName(
+        synth_buyers(spark, data_dir, buyer_rows, seed).withColumn("source", F.lit("buyers")), allowMissingColumns=True)
+    return both.select("source", "row_id", "customer_id", "order_id", "epoch_s", "item_id", "name", "location")
 
 
 def synth_buyers(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -63,12 +68,16 @@ def synth_sentences(spark: SparkSession, data_dir: str, rows: int | None = None,
     return gen.sentences(spark, rows, sentence)
 
 
-def synth_small_tables(spark: SparkSession, data_dir: str, kind: str = "salaries", rows: int | None = None,
+def synth_small_tables(spark: SparkSession, data_dir: str, kind: str | None = None, rows: int | None = None,
                        seed: int = DEFAULT_SEED) -> DataFrame:
-    if rows is None:
-        rows = (_count(spark, data_dir, "loans") if kind == "loans"
-                else _count(spark, data_dir, "raw_lines", dataset=kind))
-    return gen.small_table(spark, kind, rows, seed)
+    """One kind of single-purpose lines, or all six kinds; a kind's rows are the same either way."""
+    def lines(name: str) -> DataFrame:
+        size = rows
+        if size is None:
+            size = _count(spark, data_dir, "loans") if name == "loans" else _count(spark, data_dir, "raw_lines", dataset=name)
+        return gen.small_table(spark, name, size, seed)
+
+    return reduce(DataFrame.union, map(lines, gen.SMALL_KINDS if kind is None else [kind]))
 
 
 def synth_flights(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import contains_token, count_token, first_line, has_token, tokenize
 from ..operators.provenance import replay_trace
-from ..operators.relational import first_k, salted_semi_join, with_columns_once
+from ..operators.relational import first_k, salted_join, with_columns_once
 from ..sources.sinks import save_outputs
 from ..sources.tables import read_table
 
@@ -49,19 +49,14 @@ def rare_words_result(documents: DataFrame, max_log10: float = RARE_MAX_LOG10) -
 def rare_words_result_trace_rows(documents: DataFrame, max_log10: float = RARE_MAX_LOG10) -> DataFrame:
     """(word, doc_id): for every rare word, each document it occurs in, once.
 
-    Texts are tokenized once: occurrences are reduced to (word, doc_id,
-    count) by a partial aggregation, the word totals are summed from those
-    rows, and the rows of rare words are kept by a semi-join.  A very common
-    word is dealt over several partitions by document, so it fills no one task.
+    Most words are rare, so the common ones are taken out.  They are also the
+    words that many documents hold: each is dealt over several partitions by
+    document, so it fills no one task.
     """
-    # Both branches read the count, so their shuffles are identical and the
-    # second one reuses the first: texts are tokenized once.
-    pairs = (documents.select("doc_id", F.explode(tokens()).alias("word"))
-             .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("_c"))
-             .where(F.col("_c") > 0))
-    totals = pairs.groupBy("word").agg(F.sum("_c").alias("n"))
-    rare = totals.where(F.log10(F.col("n").cast("double")) <= max_log10).select("word")
-    return salted_semi_join(pairs, rare, "word", "doc_id").select("word", "doc_id")
+    words = documents.select("doc_id", F.explode(F.array_distinct(tokens())).alias("word"))
+    counts = documents.select(F.explode(tokens()).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.where(F.log10(F.col("n").cast("double")) > max_log10).select("word")
+    return salted_join(words, common, "word", "doc_id", "left_anti").select("word", "doc_id")
 
 
 def rare_words_trace_rows(documents: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  AQE re-plans joins from runtime sizes
 # (a side is broadcast only when its measured size is under the
@@ -58,3 +58,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, kind: str) -> str:
     """A fresh, run-unique folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/tapline/{kind}/{uuid.uuid4().hex}"
+
+
+def write_scratch(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` below the checkpoint root and read it back, which cuts its lineage: later steps don't compute it again."""
+    path = scratch_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -102,11 +102,11 @@ def buyers(spark, rows, seed, **kw) -> DataFrame:
 
 
 def purchases(spark, rows, seed, **kw) -> DataFrame:
-    """Purchases: order and customer ids 0-998 as text, epoch seconds and item id up to 2^31-2."""
-    spec = [("order_id", lambda d: d.text_int("order", 0, 998)),
+    """Purchases: order ids ``order0``-``order998``, customer ids 0-998 as text, epoch seconds and ``item`` ids up to 2^31-2."""
+    spec = [("order_id", lambda d: d.text_int("order", 0, 998, "order")),
             ("customer_id", lambda d: d.text_int("customer", 0, 998)),
             ("epoch_s", lambda d: d.uniform("time", 0, MAX_INT_VALUE)),
-            ("item_id", lambda d: d.text_int("item", 0, MAX_INT_VALUE))]
+            ("item_id", lambda d: d.text_int("item", 0, MAX_INT_VALUE, "item"))]
     return generate(spark, _cols(spec), rows, seed, "purchases", **kw)
 
 

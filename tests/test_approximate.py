@@ -69,3 +69,12 @@ def test_loan_balance_against_float32_loop(spark, small_dir):
         want[r.rec_id] = float(acc)
     assert got.keys() == want.keys()
     assert all(got[k] == want[k] for k in want)
+
+
+def test_delay_quantiles_of_a_trip_with_many_rows(spark):
+    side = lambda station, first, spread: spark.range(100_000).selectExpr(
+        f"id * 2 + {first} as rec_id", f"'{station}' as station", "'t' as trip_id", f"pmod(xxhash64(id, '{station}'), {spread}) as actual", "0L as advertised", "'R' as route")
+    found = delays.gain_quantiles(side("dep", 0, 40_000).union(side("arr", 1, 90_000))).first()
+    assert found.n == 10 ** 10
+    # Uniform lateness on both sides: the gains are spread evenly between the two ramps of a trapezium.
+    assert abs(found.p50 - 25_000) < 1200 and abs(found.p90 - 63_167) < 2000

@@ -75,3 +75,24 @@ def test_values_follow_the_hash_rule(spark):
         want = "".join(gen.ALPHANUMERIC[spark_xxhash64(("int", seed), ("str", "buyers/name"), ("int", i),
                                                         ("long", r.row_id)) % 62] for i in range(10))
         assert r.name == want
+
+
+def test_purchases_and_buyers_in_one_output(spark, small_dir):
+    found = si.synth_purchases(spark, small_dir).toPandas()
+    assert list(found.columns) == ["source", "row_id", "customer_id", "order_id", "epoch_s", "item_id", "name", "location"]
+    own = {"purchases": ["order_id", "epoch_s", "item_id"], "buyers": ["name", "location"]}
+    for source, part in found.groupby("source"):
+        assert sorted(part.row_id) == list(range(spark.read.parquet(f"{small_dir}/{source}.parquet").count()))
+        assert part.customer_id.astype(int).between(0, 998).all()
+        assert all(part[c].notna().all() if c in own[source] else part[c].isna().all() for c in sum(own.values(), []))
+    assert found.order_id.dropna().str.fullmatch("order[0-9]{1,3}").all() and found.item_id.dropna().str.fullmatch("item[0-9]+").all()
+    assert si.synth_purchases(spark, small_dir, purchase_rows=3, buyer_rows=5).count() == 8
+
+
+def test_all_small_tables_in_one_output(spark, small_dir):
+    found = si.synth_small_tables(spark, small_dir)
+    for kind in gen.SMALL_KINDS:
+        alone = rows(si.synth_small_tables(spark, small_dir, kind=kind))
+        assert rows(found.where(F.col("kind") == kind)) == alone
+        assert sorted(r[0] for r in alone) == list(range(len(alone)))
+    assert found.select("kind").distinct().count() == 6

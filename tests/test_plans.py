@@ -5,9 +5,12 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from tapline.operators.relational import salted_semi_join
 from tapline.plans import (age_analysis, commute, customers, delays, deliveries, flights, income_by_age, layout,
                            loans, raw_datasets, words)
+from tapline.plans.words import rare_words_result_trace_rows
 
 QUERIES = [age_analysis.age_analysis, age_analysis.age_analysis_trace, income_by_age.income_by_age,
            income_by_age.income_quantiles_by_band, commute.commute_type, commute.commute_by_city,
@@ -50,3 +53,21 @@ def test_aggregations_are_partial_before_the_shuffle(spark, small_dir):
     for q in (customers.repeat_customers, words.rare_words, commute.commute_by_city, income_by_age.income_by_age):
         plan = plan_text(q(spark, small_dir))
         assert "partial_count" in plan or "partial_sum" in plan
+
+
+def test_a_hot_word_is_dealt_over_partitions(spark):
+    documents = spark.range(400).selectExpr("id as doc_id", "concat('hot word', id) as text")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        keys = spark.createDataFrame([("hot",)], "word string")
+        words = documents.selectExpr("doc_id", "'hot' as word")
+        met = salted_semi_join(words, keys, "word", "doc_id").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in met) == 400 and max(r["count"] for r in met) < 200
+        assert rare_words_result_trace_rows(documents).where("word = 'hot'").count() == 0
+        assert rare_words_result_trace_rows(documents).count() == 400
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
