@@ -83,12 +83,12 @@ class Encoder:
         for i in range(0, len(words), _JOINED_WORDS):
             some = words[i:i + _JOINED_WORDS]
             ids = np.array(encode(["\n".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            ends = [*np.flatnonzero(ids == newline).tolist(), len(ids)]
+            joined, ends = ids.tobytes(), [*np.flatnonzero(ids == newline).tolist(), len(ids)]
             if len(ends) != len(some):
                 raise ValueError("the tokenizer does not keep lines apart")
             start = 0
             for word, end in zip(some, ends):
-                self.known[word] = ids[start:end].tobytes()
+                self.known[word] = joined[4 * start:4 * end]
                 start = end + 1
 
 
