@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import contains_token, count_token, first_line, has_token, tokenize
+from ..operators.edit_distance import MOST_EDITS, close_texts
 from ..operators.provenance import replay_trace
 from ..operators.relational import first_k, salted_join, with_columns_once
+from ..session import write_scratch
 from ..sources.sinks import save_outputs
 from ..sources.tables import read_table
 
@@ -46,6 +48,22 @@ def rare_words_result(documents: DataFrame, max_log10: float = RARE_MAX_LOG10) -
     return counts.where(F.log10(F.col("n").cast("double")) <= max_log10)
 
 
+def corrections(documents: DataFrame, max_log10: float = RARE_MAX_LOG10, most_edits: int = MOST_EDITS) -> DataFrame:
+    """For each rare word that looks like a misspelling, the common word it was probably meant to be.
+
+    That is the common word at most ``most_edits`` and a quarter of the rare
+    word's length away: the closest one, then the most frequent, then the first
+    in text order.  Returns word, n, correction, distance and correction_n.
+    """
+    counts = write_scratch(documents.select(F.explode(tokens()).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    is_rare = F.log10(F.col("n").cast("double")) <= max_log10
+    common = counts.where(~is_rare).select(F.col("word").alias("correction"), F.col("n").alias("correction_n"))
+    edits = F.least(F.lit(most_edits), F.expr("cast(length(word) div 4 as int)"))
+    close = close_texts(counts.where(is_rare), "word", common, "correction", edits, most_edits)
+    best = F.min(F.struct("distance", (-F.col("correction_n")).alias("_order"), "correction", "correction_n")).alias("_best")
+    return close.groupBy("word", "n").agg(best).select("word", "n", "_best.correction", "_best.distance", "_best.correction_n")
+
+
 def rare_words_result_trace_rows(documents: DataFrame, max_log10: float = RARE_MAX_LOG10) -> DataFrame:
     """(word, doc_id): for every rare word, each document it occurs in, once.
 
@@ -124,6 +142,10 @@ def rare_words(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return rare_words_result(_docs(spark, data_dir), **params)
 
 
+def rare_word_corrections(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return corrections(read_table(spark, data_dir, "documents"), **params)
+
+
 def rare_words_result_trace(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return rare_words_result_trace_rows(_docs(spark, data_dir), **params)
 
