@@ -54,14 +54,18 @@ class StreamJob:
         self.compacted = f"{self.work_dir}/compacted"
         self.markers = f"{self.work_dir}/compacted_markers"
 
-    def start(self, stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame],
-              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, per_batch: Callable[..., DataFrame], available_now: bool = True,
+              processing_time: str | None = None, carry: str | None = None) -> StreamingQuery:
         """Start the stream; each micro-batch is reduced by ``per_batch`` and
-        written idempotently under its batch id."""
+        written idempotently under its batch id.
+
+        With ``carry``, the schema of what is written, ``per_batch`` also gets
+        the output of the batch before (empty for the first)."""
         sink = self.sink
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            write_batch(per_batch(batch), sink, batch_id)
+            earlier = [] if carry is None else [read_or_empty(batch.sparkSession, batch_folder(sink, batch_id - 1), carry)]
+            write_batch(per_batch(batch, *earlier), sink, batch_id)
 
         writer = (stream.writeStream.foreachBatch(handle)
                   .option("checkpointLocation", self.checkpoint).outputMode("append"))
@@ -71,12 +75,12 @@ class StreamJob:
             writer = writer.trigger(processingTime=processing_time)
         return writer.start()
 
-    def run_to_end(self, stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame]) -> None:
+    def run_to_end(self, stream: DataFrame, per_batch: Callable[..., DataFrame], carry: str | None = None) -> None:
         """Process everything the source holds now, in as many batches as its
         rate limit asks for, then stop."""
         # An empty marker table, so reading it before any compaction finds no rows.
         self.spark.createDataFrame([], "through bigint").write.mode("append").parquet(self.markers)
-        q = self.start(stream, per_batch, available_now=True)
+        q = self.start(stream, per_batch, available_now=True, carry=carry)
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()

@@ -11,7 +11,7 @@ for a long time is not re-merged from its first batch on every read.
 Per micro-batch only a partial result is written: purchase counts per
 customer, the station rows that can pair up, the rated delivery lines (a
 vendor list keeps every line, so aggregating would not shrink them),
-token counts per word, and changed boxes.  Thresholds (``n >= 3``, ``n <= 10``, mean below 2) are applied
+token counts per word, and boxes of the component.  Thresholds (``n >= 3``, ``n <= 10``, mean below 2) are applied
 only after merging, so a word that looked rare early and becomes common
 later is not reported.
 """
@@ -162,20 +162,20 @@ def rare_words_stream(spark: SparkSession, documents: DataFrame, work_dir: str |
 
 # --- layout changes ----------------------------------------------------------------
 
-CHANGED_BOXES = ("url string, comp_id string, comp_type string, before_rec_id bigint, after_rec_id bigint, "
-                 "x int, y int, h int, w int")
+PAGE_BOXES = TABLE_DDL["page_boxes"]
 
 
 def layout_changes_stream(spark: SparkSession, after: DataFrame, before: DataFrame, work_dir: str | None = None,
                           comp_id: str | None = layout.SUSPECT_COMP_ID, compact: bool = False) -> DataFrame:
     """layout_changes over a stream of after-crawl boxes; returns the current result.
 
-    ``before`` is the finished crawl.  A pair depends on its two boxes alone,
-    so each micro-batch is compared with it and its changed boxes are final.
+    ``before`` is the finished crawl.  Micro-batches only keep the boxes of
+    the component; both crawls are compared once, when the result is read, so
+    a batch costs the same however large the crawl before is.
     """
     job = StreamJob(spark, "layout_changes", work_dir)
-    old, new = (F.col("snapshot") == s for s in ("before", "after"))
-    job.run_to_end(after, lambda b: layout.changes(before.where(old).unionByName(b.where(new)), comp_id))
+    chosen = F.lit(True) if comp_id is None else F.col("comp_id") == comp_id
+    job.run_to_end(after, lambda b: b.where((F.col("snapshot") == "after") & chosen))
     if compact:
-        job.compact(CHANGED_BOXES, same_rows)
-    return job.partials(CHANGED_BOXES)
+        job.compact(PAGE_BOXES, same_rows)
+    return layout.changes(before.where(F.col("snapshot") == "before").unionByName(job.partials(PAGE_BOXES)), comp_id)
