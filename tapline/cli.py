@@ -4,7 +4,7 @@ Reads the job's tables from ``DIR/<table>.parquet`` and writes the tap,
 trace and result folders the job saves (each run replaces them).  Submit it
 with ``spark-submit`` on a cluster; ``--master`` is only for local runs.
 
-Stream jobs (``<job>_stream``) read their input as a stream from the
+Stream jobs (``<job>_stream`` and ``live_trip_pairs``) read their input as a stream from the
 Parquet files in ``--stream DIR`` (processed in file order, one file per
 micro-batch), keep progress and state in ``--work DIR`` (reuse it to
 resume) and write the current result to ``--out/<job>``.
@@ -16,10 +16,10 @@ import argparse
 import json
 
 from .plans import (age_analysis, commute, customers, delays, deliveries, flights, income_by_age, layout, loans,
-                    places, raw_datasets, words)
+                    outliers, places, raw_datasets, words)
 from .session import build_session
 from .sources.tables import TABLE_DDL, read_table
-from .streaming import jobs as stream_jobs
+from .streaming import jobs as stream_jobs, trip_pairs
 
 JOBS = {
     "age_analysis": age_analysis.save,
@@ -38,6 +38,7 @@ JOBS = {
     "loan_balance": loans.save,
     "flight_distance": flights.save,
     "layout_overlaps": layout.save,
+    "found_outliers": outliers.save,
 }
 
 
@@ -48,6 +49,7 @@ STREAMS = {
     "delivery_faults_stream": "deliveries",
     "rare_words_stream": "documents",
     "layout_changes_stream": "page_boxes",
+    "live_trip_pairs": "station_events",
 }
 
 
@@ -65,6 +67,8 @@ def parameter(given: str) -> tuple[str, object]:
 def run_stream(spark, job: str, stream_dir: str, data_dir: str | None, work_dir: str | None, **params):
     stream = (spark.readStream.schema(TABLE_DDL[STREAMS[job]]).option("maxFilesPerTrigger", 1)
               .parquet(stream_dir))
+    if job == "live_trip_pairs":
+        return trip_pairs.live_trip_pairs(spark, stream, work_dir, **params)
     # Jobs that look rows of the stream up in a fixed table.
     looked_up = {"repeat_customers_stream": (stream_jobs.repeat_customers_stream, "buyers"),
                  "layout_changes_stream": (stream_jobs.layout_changes_stream, "page_boxes")}

@@ -44,7 +44,8 @@ def qualifying(lines: DataFrame, min_lines: int = DEFAULT_MIN_LINES,
             .where((F.col("n") >= min_lines) & (F.col("mean_rating") < max_mean)))
 
 
-def _keyed(deliveries: DataFrame, min_rating: int | None = None) -> DataFrame:
+def keyed(deliveries: DataFrame, min_rating: int | None = None) -> DataFrame:
+    """The rated lines with the two key columns in place of delivery_id."""
     # Neither key column is ever null, so lines without a delivery id form one
     # group like any other, and counting, joining and listing share a shuffle.
     return rated(deliveries, min_rating).select(
@@ -53,7 +54,7 @@ def _keyed(deliveries: DataFrame, min_rating: int | None = None) -> DataFrame:
 
 def _qualifying_lines(deliveries: DataFrame, min_rating: int | None, min_lines: int,
                       max_mean: float) -> DataFrame:
-    lines = _keyed(deliveries, min_rating)
+    lines = keyed(deliveries, min_rating)
     return lines.join(qualifying(lines, min_lines, max_mean), KEY)
 
 
@@ -78,16 +79,41 @@ def vendor_rates(deliveries: DataFrame, min_lines: int = DEFAULT_MIN_LINES,
     A delivery counts once for each vendor with a line in it, and is faulty
     if its mean rating is below ``max_mean``.  A null vendor is one of its own.
     """
-    lines = _keyed(deliveries)
+    lines = keyed(deliveries)
     judged = qualifying(lines, min_lines, float("inf")).select(*KEY, (F.col("mean_rating") < max_mean).alias("_faulty"))
     return (lines.select(*KEY, "vendor").distinct().join(judged, KEY).groupBy("vendor")
             .agg(F.count(F.lit(1)).alias("n_deliveries"), F.count_if("_faulty").alias("n_faulty"))
             .withColumn("fault_rate", F.col("n_faulty") / F.col("n_deliveries")))
 
 
+def vendor_pairs(deliveries: DataFrame, min_lines: int = DEFAULT_MIN_LINES,
+                 max_mean: float = DEFAULT_MAX_MEAN) -> DataFrame:
+    """Each vendor's fault rate with and without every other vendor it shares a judged delivery with.
+
+    Returns vendor, other, n_shared, n_shared_faulty, n_lines (rated lines of
+    the shared deliveries), fault_rate and rate_without, which is null if the
+    vendor has no judged delivery without the other.  A rate that drops
+    vendor has no judged delivery without the other.  A rate that drops
+    without the other vendor speaks for the other's faults.  The pairs of a
+    delivery are counted where they are made, and a delivery with very many
+    vendors is a large join key, which Spark splits at run time.
+    """
+    lines = keyed(deliveries)
+    judged = qualifying(lines, min_lines, float("inf")).select(*KEY, "n", (F.col("mean_rating") < max_mean).alias("_faulty"))
+    members = lines.select(*KEY, "vendor").distinct().join(judged, KEY)
+    totals = members.groupBy(F.col("vendor").alias("_of")).agg(F.count(F.lit(1)).alias("_n"), F.count_if("_faulty").alias("_bad"))
+    others = lines.select(*KEY, F.col("vendor").alias("other")).distinct()
+    shared = (members.join(others, KEY).where(~F.col("vendor").eqNullSafe(F.col("other"))).groupBy("vendor", "other")
+              .agg(F.count(F.lit(1)).alias("n_shared"), F.count_if("_faulty").alias("n_shared_faulty"), F.sum("n").alias("n_lines")))
+    alone = F.col("_n") - F.col("n_shared")
+    return (shared.join(totals, F.col("vendor").eqNullSafe(F.col("_of")))
+            .select("vendor", "other", "n_shared", "n_shared_faulty", "n_lines", (F.col("_bad") / F.col("_n")).alias("fault_rate"),
+                    F.when(alone > 0, (F.col("_bad") - F.col("n_shared_faulty")) / alone).alias("rate_without")))
+
+
 def judged_lines(deliveries: DataFrame, min_lines: int = DEFAULT_MIN_LINES) -> DataFrame:
     """The rated lines, with their key columns, of the deliveries that ``vendor_rates`` judges."""
-    lines = _keyed(deliveries)
+    lines = keyed(deliveries)
     return lines.join(qualifying(lines, min_lines, float("inf")).select(*KEY), KEY)
 
 
@@ -120,6 +146,10 @@ def vendor_fault_rates(spark: SparkSession, data_dir: str, **params) -> DataFram
     return vendor_rates(read_table(spark, data_dir, "deliveries"), **params)
 
 
+def vendor_blame(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return vendor_pairs(read_table(spark, data_dir, "deliveries"), **params)
+
+
 def delivery_faults_tap(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return tap(read_table(spark, data_dir, "deliveries"), **params)
 
@@ -158,3 +188,14 @@ v AS (SELECT DISTINCT delivery_id, vendor FROM deliveries WHERE rating IS NOT NU
 SELECT vendor, count(*) AS n_deliveries, count(*) FILTER (faulty) AS n_faulty, count(*) FILTER (faulty) / count(*) AS fault_rate
 FROM v JOIN j ON v.delivery_id IS NOT DISTINCT FROM j.delivery_id GROUP BY vendor
 """
+VENDOR_BLAME_SQL = """
+WITH j AS (SELECT delivery_id, count(*) AS n, avg(CAST(rating AS DOUBLE)) < 2.0 AS faulty FROM deliveries WHERE rating IS NOT NULL
+           GROUP BY delivery_id HAVING count(*) >= 3),
+v AS (SELECT DISTINCT d.delivery_id, vendor, n, faulty FROM deliveries d JOIN j ON d.delivery_id IS NOT DISTINCT FROM j.delivery_id WHERE rating IS NOT NULL),
+t AS (SELECT vendor, count(*) AS n, count(*) FILTER (faulty) AS bad FROM v GROUP BY vendor),
+s AS (SELECT a.vendor, b.vendor AS other, count(*) AS n_shared, count(*) FILTER (a.faulty) AS n_shared_faulty, sum(a.n)::BIGINT AS n_lines
+      FROM v a JOIN v b ON a.delivery_id IS NOT DISTINCT FROM b.delivery_id AND a.vendor IS DISTINCT FROM b.vendor GROUP BY a.vendor, b.vendor)
+SELECT s.vendor, other, n_shared, n_shared_faulty, n_lines, bad / n AS fault_rate,
+       CASE WHEN n > n_shared THEN (bad - n_shared_faulty) / (n - n_shared) END AS rate_without
+FROM s JOIN t ON s.vendor IS NOT DISTINCT FROM t.vendor
+"""
