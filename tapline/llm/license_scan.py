@@ -1,14 +1,20 @@
 """License notices in texts: MinHash bands retrieve templates, exact shingle containment confirms them.
 
-Texts and templates are cut into overlapping windows of six words, which hold
-two shingles of five words each.  A window has a MinHash key in each of two
-bands, whose hash orders are the reverse of each other.  A template is a
-candidate if it shares a key with the text.  Of two shingles each is the
-smaller one in one of the orders, so a text that has any shingle of a template
-always retrieves it, also a notice of a single shingle.  A template of fewer
-than five words is one shingle of all its words; texts are cut that short only
-where a word begins such a template.  Everything runs where
-the text is read, in built-in SQL functions; nothing is shuffled.
+Passages are compared in windows of eight shingles, each of five words.  Texts
+are cut into windows that begin at every fourth word, templates into all of
+theirs.  A band takes the smallest and the largest shingle hash of a window in
+an order of its own, so two windows of similarity s agree in a band with
+probability s squared, and in one of the two bands with 1 - (1 - s^2)^2: 2 %
+at s = 0.1, 94 % at s = 0.87, and always if they are equal.  A template is a
+candidate if one of its windows agrees with one of the text.
+
+A text that holds a passage well enough has at least eleven of its shingles in
+a row somewhere, since each changed word costs five, and eleven always cover a
+whole window of the text.  So single changed words hide no passage.  A notice
+of fewer than eleven shingles is looked up by its first shingle.  One of fewer
+than five words is a single shingle of all its words; texts are cut that short
+only where a word begins such a notice.  Everything runs where the text is
+read, in built-in SQL functions; nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -25,8 +31,13 @@ SHINGLE_WORDS = 5
 CONTAINED = 0.8
 #: Templates of up to so many shingles must be contained wholly: a single one may hold the version or name that tells two licenses apart.
 WHOLE_UP_TO = 26
-#: What a band flips in every hash; flipping all bits reverses their order.
-BANDS = (0, -1)
+#: Shingles in a window, and words from one window of a text to the next.
+WINDOW = 8
+STEP = 4
+#: So many shingles in a row hold a whole window wherever a text's windows begin.
+COVERS_WINDOW = WINDOW + STEP - 1
+#: Bits that the second band flips in every hash, which puts them in another order.
+OTHER_ORDER = 0x5A5A5A5A5A5A5A5A
 #: The templates travel with the plan, so their size is bounded.
 MOST_TEMPLATE_CHARS = 200_000
 
@@ -41,14 +52,17 @@ def _shingles(words: str) -> Column:
     return F.when(n >= SHINGLE_WORDS, every).otherwise(F.array().cast("array<bigint>"))
 
 
-def _window_keys(shingles: str) -> Column:
-    """For each band the smaller shingle of every window."""
-    following = F.slice(shingles, 2, F.greatest(F.size(shingles), F.lit(1)))
+def _window_keys(shingles: str, step: int) -> Column:
+    """For each window the smallest and the largest hash in one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(shingles) - (WINDOW - 1), F.lit(1)), F.lit(step))
+    windows = F.transform(starts, lambda i: F.slice(shingles, i, WINDOW))
+    return F.transform(windows, lambda w: F.array_min(w).bitwiseXOR(F.shiftleft(F.array_max(w), 1)))
 
-    def smaller(flip: int):
-        return lambda a, b: F.least(a.bitwiseXOR(F.lit(flip)), b.bitwiseXOR(F.lit(flip)))
 
-    return F.flatten(F.array(*(F.zip_with(shingles, following, smaller(flip)) for flip in BANDS)))
+def _band_keys(df: DataFrame, step: int) -> DataFrame:
+    """Add ``_bands``, the keys of all windows of ``_long`` in both bands."""
+    df = df.withColumn("_other", F.transform("_long", lambda h: h.bitwiseXOR(F.lit(OTHER_ORDER))))
+    return df.withColumn("_bands", F.concat(_window_keys("_long", step), _window_keys("_other", step))).drop("_other")
 
 
 def _short_shingles(words: str, short: list[list[str]]) -> Column:
@@ -62,7 +76,7 @@ def _short_shingles(words: str, short: list[list[str]]) -> Column:
 
 def _keyed(df: DataFrame, short: list[list[str]]) -> DataFrame:
     df = df.withColumn("_words", _words("text")).withColumn("_long", _shingles("_words")).withColumn("_short", _short_shingles("_words", short))
-    return df.select("*", F.concat("_long", "_short").alias("_shingles"), F.concat(_window_keys("_long"), "_short").alias("_keys"))
+    return _band_keys(df, STEP).select("*", F.concat("_long", "_short").alias("_shingles"))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
@@ -79,17 +93,23 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
     spark = docs.sparkSession
     known = spark.createDataFrame(sorted(templates.items()), "license string, text string").coalesce(1).withColumn("_words", _words("text"))
     whole = F.array(F.xxhash64("_words"))
-    known = known.withColumn("_long", _shingles("_words")).withColumn("_short", F.size("_words") < SHINGLE_WORDS)
-    known = known.select("license", F.when(F.col("_short"), F.col("_words")).alias("words"), F.when(F.col("_short"), whole).otherwise(F.array_distinct("_long")).alias("shingles"),
-                         F.when(F.col("_short"), whole).otherwise(F.array_distinct(_window_keys("_long"))).alias("keys")).collect()
+    known = _band_keys(known.withColumn("_long", _shingles("_words")), 1).withColumn("_brief", F.size("_words") < SHINGLE_WORDS)
+    known = known.withColumn("shingles", F.when(F.col("_brief"), whole).otherwise(F.array_distinct("_long")))
+    banded = F.size("_long") >= COVERS_WINDOW
+    known = known.select("license", F.when(F.col("_brief"), F.col("_words")).alias("words"), "shingles", banded.alias("banded"),
+                         F.when(banded, F.array_distinct("_bands")).otherwise(F.slice("shingles", 1, 1)).alias("keys")).collect()
     short = [r.words for r in known if r.words is not None]
     if not all(short):
         raise ValueError("a template needs at least one word")
     every = F.from_json(F.lit(json.dumps([r.asDict() for r in known])), "array<struct<license string, shingles array<bigint>, keys array<bigint>>>")
-    keys = sorted({k for r in known for k in r["keys"]})
+
+    def hits(column: str, banded: bool) -> Column:
+        keys = sorted({k for r in known if r.banded == banded for k in r["keys"]})
+        return F.filter(column, lambda k: k.isin(keys)) if keys else F.array().cast("array<bigint>")
 
     found = _keyed(docs.select("doc_id", "text"), short)
-    candidates = F.when(F.exists("_keys", lambda k: k.isin(keys)), F.filter(every, lambda t: F.arrays_overlap(t["keys"], "_keys")))
+    found = found.select("doc_id", "_shingles", F.concat(hits("_bands", True), hits("_shingles", False)).alias("_hits"))
+    candidates = F.when(F.size("_hits") > 0, F.filter(every, lambda t: F.arrays_overlap(t["keys"], "_hits")))
     found = found.select("doc_id", "_shingles", F.explode(candidates).alias("t"))
     contained = F.size(F.array_intersect("t.shingles", "_shingles")) / F.size("t.shingles")
     enough = F.when(F.size("t.shingles") <= WHOLE_UP_TO, 1.0).otherwise(CONTAINED)

@@ -255,6 +255,31 @@ def test_license_scan_knows_the_usual_notices(documents):
         "This project is licensed under the MIT License.": "MIT", "Licensed under CC BY 4.0.": "CC-BY-4.0", "SPDX-License-Identifier: MIT": "MIT",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
         "// SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL-3.0", "Licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
-        "Dedicated to the public under CC0 1.0 Universal.": "CC0-1.0"}
+        "Dedicated to the public under CC0 1.0 Universal.": "CC0-1.0", "Released under GNU General Public License version 3": "GPL-3.0",
+        "Available as CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0", "Distributed under the Boost Software License": "BSL-1.0", "License: MIT": "MIT",
+        "Licensed under Apache License, Version 2.0.": "Apache-2.0"}
     found = license_scan.scan_licenses(documents([*notices, "permit license identifier", *ODD]), LICENSE_TEXTS).collect()
     assert {(r.doc_id, r.license.split()[0]) for r in found} == set(enumerate(notices.values()))
+
+
+def test_license_scan_equals_plain_containment(documents):
+    def shingles(text):
+        words = [w for w in re.split(r"[\s!-/:-@\[-`{-~]+", text.lower()) if w]
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or {tuple(words)}
+
+    rng, texts = random.Random(8), []
+    long = {name: text for name, text in LICENSE_TEXTS.items() if len(shingles(text)) >= license_scan.COVERS_WINDOW}
+    # Made-up copies of license passages with some of their words changed, cut off or followed by others.
+    for text in sorted(long.values()):
+        for share in (0, 0.02, 0.05, 0.1):
+            changed = [prose(len(texts), 1) if rng.random() < share else w for w in text.split()]
+            texts.append(" ".join([prose(rng.random(), rng.randint(0, 9)), *changed, prose(rng.random(), rng.randint(0, 9))]))
+        texts.append(text[:len(text) // 2])
+    want = set()
+    for k, text in enumerate(texts):
+        has = shingles(text)
+        for name, template in long.items():
+            parts = shingles(template)
+            if len(parts & has) / len(parts) >= (1 if len(parts) <= license_scan.WHOLE_UP_TO else license_scan.CONTAINED):
+                want.add((k, name))
+    assert {(r.doc_id, r.license) for r in license_scan.scan_licenses(documents(texts), long).collect()} == want and len(want) > len(long)
