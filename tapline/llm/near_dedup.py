@@ -35,6 +35,8 @@ SIMILARITY_PERCENT = 80
 ROWS = 6
 BINS = 42 * ROWS
 PARITY_BITS = 1024
+#: A node with more than one in so many links is told its lowest neighbour by a broadcast.
+BUSY = 1000
 PARITY = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
 
 # For each bin the order in which an empty one asks the others.
@@ -172,6 +174,20 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS,
     return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(_confirmed(percent), "a bigint, b bigint")
 
 
+def _with_lowest(edges: DataFrame, total: int, lowest: Column) -> DataFrame:
+    """``edges`` (a, b) with ``low``, the aggregate ``lowest`` over the edges of each ``a``.
+
+    Nodes that hold more than one in ``BUSY`` of ``total`` edges get it by a
+    broadcast, so their edges stay where they are and meet in no one task.
+    There are at most ``BUSY`` such nodes for every ``total`` edges.
+    """
+    lows = edges.groupBy("a").agg(lowest.alias("low"), F.count(F.lit(1)).alias("_n"))
+    busy = F.col("_n") * BUSY > total
+    few = F.broadcast(lows.where(busy).drop("_n"))
+    others = edges.join(few, "a", "left_anti").join(lows.where(~busy).drop("_n"), "a")
+    return edges.join(few, "a").unionByName(others)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (its smallest reachable node) for every node of ``links`` (a, b).
 
@@ -179,20 +195,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     a small-star step does so with its smaller neighbours.  Both repeat until
     nothing changes, which takes a logarithmic number of rounds.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before = None
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "components")
+    before, total = None, edges.count()
     while True:
         both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+        large = _with_lowest(both, total, F.least("a", F.min("b"))).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = _with_lowest(stored(large, "large-star"), total, F.min("b"))
+        small = small.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = stored(small.select("e.*").where("a <> b").distinct(), "components")
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return nodes.union(edges.select("b", "b").distinct())
-        before = now
+        before, total = now, now[0]
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
