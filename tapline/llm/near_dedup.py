@@ -179,12 +179,13 @@ def _with_lowest(edges: DataFrame, total: int, lowest: Column) -> DataFrame:
 
     Nodes that hold more than one in ``BUSY`` of ``total`` edges get it by a
     broadcast, so their edges stay where they are and meet in no one task.
-    There are at most ``BUSY`` such nodes for every ``total`` edges.
+    There are at most ``BUSY`` such nodes for every ``total`` edges.  The
+    others grow with the edges and are merged, never broadcast.
     """
     lows = edges.groupBy("a").agg(lowest.alias("low"), F.count(F.lit(1)).alias("_n"))
     busy = F.col("_n") * BUSY > total
     few = F.broadcast(lows.where(busy).drop("_n"))
-    others = edges.join(few, "a", "left_anti").join(lows.where(~busy).drop("_n"), "a")
+    others = edges.join(few, "a", "left_anti").join(lows.where(~busy).drop("_n").hint("merge"), "a")
     return edges.join(few, "a").unionByName(others)
 
 

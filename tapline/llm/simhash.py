@@ -12,6 +12,10 @@
 4. Each cell links its members to its smallest one first.  Only members that
    are then still in different components are compared with each other, and
    all links are verified on the fingerprints.
+
+A fingerprint has 70 cells, which Spark's estimate of a table's size leaves
+out.  Joins over them are therefore told to merge sorted sides, so that no
+side that grows with the documents is broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -106,7 +110,7 @@ def grid_cells(fingerprints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     placed = fingerprints.withColumn("grid", grids).withColumn("counts", _segment_counts(F.col("fingerprint")))
     placed = placed.withColumn("cell", F.xxhash64("grid", F.col("counts").bitwiseAND(F.col("grid"))))
     sizes = placed.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1")
-    placed = stored(placed.join(sizes, "cell"), "grid-cells")
+    placed = stored(placed.join(sizes.hint("merge"), "cell"), "grid-cells")
     columns = ["cell", *fingerprints.columns]
     # 70 finer grids for each of the 70: a table of fixed size.
     finer = fingerprints.sparkSession.createDataFrame([(_signed(m), [_signed(f) for f in fine]) for m, fine in grid_masks().items()], "grid bigint, finer array<bigint>")
@@ -119,13 +123,13 @@ def linked_fingerprints(fingerprints: DataFrame, crowded: int = CROWDED) -> Data
     """node and component (its smallest reachable node) of those distinct ``fingerprints`` that have a link."""
     cells = stored(grid_cells(fingerprints, crowded), "cells")
     centres = cells.groupBy("cell").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("last")).where("a < last")
-    star = cells.withColumnRenamed("fingerprint", "b").join(centres.drop("last"), "cell").where((F.col("a") != F.col("b")) & _near("a", "b"))
+    star = cells.withColumnRenamed("fingerprint", "b").join(centres.drop("last").hint("merge"), "cell").where((F.col("a") != F.col("b")) & _near("a", "b"))
     components = connected_components(star.select("a", "b"))
 
     # The rest: members of one cell that the stars left in different components.
-    placed = cells.withColumnRenamed("fingerprint", "node").join(components, "node", "left")
+    placed = cells.withColumnRenamed("fingerprint", "node").join(components.hint("merge"), "node", "left")
     one, other = (placed.select("cell", F.col("node").alias(f"bits_{k}"), F.coalesce("component", "node").alias(k)) for k in "ab")
-    rest = stored(one.join(other, "cell").where((F.col("a") < F.col("b")) & _near("bits_a", "bits_b")).select("a", "b").distinct(), "rest")
+    rest = stored(one.join(other.hint("merge"), "cell").where((F.col("a") < F.col("b")) & _near("bits_a", "bits_b")).select("a", "b").distinct(), "rest")
     if rest.isEmpty():
         return components
     return connected_components(components.toDF("a", "b").union(rest))
@@ -143,11 +147,11 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     found = stored(with_fingerprint(docs, words), "simhash")
     classes = stored(found.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "simhash-classes")
     components = linked_fingerprints(classes.select("fingerprint")).withColumnRenamed("node", "fingerprint")
-    classes = classes.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    classes = classes.join(components.hint("merge"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     lowest = classes.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    classes = classes.join(lowest, "component").select("fingerprint", "component_id")
+    classes = classes.join(lowest.hint("merge"), "component").select("fingerprint", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
-    return found.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", component)
+    return found.join(classes.hint("merge"), "fingerprint", "left").select("doc_id", "fingerprint", component)
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

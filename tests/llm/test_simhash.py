@@ -60,3 +60,21 @@ def test_crowded_cells_cut_finer_lose_no_link(spark):
     for crowded in (3, 1000):
         found = {r.node: r.component for r in simhash.linked_fingerprints(table, crowded).collect()}
         assert {p: found.get(p, p) for p in prints} == component
+
+
+def test_nothing_that_grows_with_the_fingerprints_is_broadcast(spark, monkeypatch, capsys):
+    plans, store = {}, simhash.stored
+
+    def explained(df, name):
+        capsys.readouterr()
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return store(df, name)
+
+    monkeypatch.setattr(simhash, "stored", explained)
+    table = spark.createDataFrame([(p,) for p in (0, 1, 0b11111, 0b111111111, 1 << 40, 1 << 40 | 1)], "fingerprint bigint")
+    # As a stored table its size is known, and small.
+    simhash.linked_fingerprints(store(table, "prints")).collect()
+    assert "SortMergeJoin" in plans["grid-cells"] and "SortMergeJoin" in plans["rest"]
+    # The table of finer grids has a fixed size.
+    assert {name: plan.count("BroadcastExchange") for name, plan in plans.items()} == {"grid-cells": 0, "cells": 1, "rest": 0}
