@@ -9,9 +9,13 @@ traced ids and a semi-join back to the source (``operators.provenance``).
 equals the plain tap, and the result over captured rows equals the plain
 result; the traced rows equal the job's join-free trace (the tap predicate
 replayed on the source); and the trace is faithful, i.e. running the tap
-again over only the traced rows gives back exactly the tap.  The checks are
-distributed ``exceptAll`` differences; only their outcome and the timings
-reach the driver.
+again over only the traced rows gives back exactly the tap.
+
+Every output is computed once, in full, and summed up to its number of rows
+and a checksum of 128 bits over all their values (``digest``).  Outputs that
+hold the same rows in any order have the same digest; others share one only
+by a chance of about one in 2^128.  So no output is shuffled to be compared,
+and only digests and timings reach the driver.
 """
 
 from __future__ import annotations
@@ -20,9 +24,11 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from ..operators.provenance import data_columns, lineage_links, source_rows, trace_back, with_provenance
+from ..operators.provenance import data_columns, lineage_links, provenance_columns, source_rows, trace_back, with_provenance
 from ..sources.tables import ROW_ID, read_table
 from . import (age_analysis, commute, customers, delays, deliveries, flights, income_by_age, layout, loans,
                raw_datasets, words)
@@ -77,19 +83,29 @@ TABLES = ["residents", "trips", "zip_places", "buyers", "purchases", "station_ev
           "documents", "raw_lines", "loans", "flights", "airports", "page_boxes"]
 
 
-def _run(df: DataFrame) -> None:
-    df.write.format("noop").mode("overwrite").save()
+def _plain(df: DataFrame, name: str) -> list[Column]:
+    """A column as values that hash apart: hashes skip nulls, also those inside of arrays and structs."""
+    column = F.col(f"`{name}`")
+    nested = isinstance(df.schema[name].dataType, (ArrayType, StructType, MapType))
+    return [F.to_json(F.struct(column)) if nested else column, column.isNull()]
 
 
-def _timed(action: Callable[[], None]) -> float:
-    start = time.perf_counter()
-    action()
-    return time.perf_counter() - start
+def digest(df: DataFrame) -> tuple[int, ...]:
+    """Number of rows and checksum of the data columns, whatever the order of the rows.
 
+    Two 64-bit hashes of each row are added up, in halves that can't overflow.
+    Provenance columns are computed and hashed as well, but not returned.
+    """
+    data, origin = ([v for name in names for v in _plain(df, name)] for names in (data_columns(df), provenance_columns(df)))
+    hashed = df.select(*(F.xxhash64(F.lit(seed), *data).alias(f"h{seed}") for seed in (0, 1)), F.xxhash64(*origin, F.lit(0)).alias("origin"))
+    halves = [F.sum(half) for h in ("h0", "h1") for half in (F.shiftright(h, 32), F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)))]
+    return tuple(hashed.agg(F.count(F.lit(1)), *halves, F.bit_xor("origin")).first())[:-1]
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Equal as bags of rows: both differences are empty, checked in one job."""
-    return a.exceptAll(b).unionByName(b.exceptAll(a)).isEmpty()
+
+def _timed(action: Callable[[], tuple[int, ...]]) -> tuple[tuple[int, ...], float]:
+    start = time.perf_counter()
+    found = action()
+    return found, time.perf_counter() - start
 
 
 def measure(spark: SparkSession, tables: Frames, jobs=JOBS) -> DataFrame:
@@ -100,28 +116,22 @@ def measure(spark: SparkSession, tables: Frames, jobs=JOBS) -> DataFrame:
         source = tables[job.source]
         id_col = ROW_ID[job.source]
         tap = job.tap(source)
-        result = job.result(tables) if job.result else None
         captured = job.capture(tap, job.source, id_col)
-        captured_result = job.result(tables | {job.source: job.capture(source, job.source, id_col)}) if job.result else None
         trace = source_rows(source, trace_back(lineage_links(captured)), job.source, id_col)
 
-        def off():
-            _run(tap)
-            if result is not None:
-                _run(result)
-
-        def on():
-            _run(captured)
-            if captured_result is not None:
-                _run(captured_result)
-            _run(trace)
-        seconds_off = _timed(off)
-        seconds_on = _timed(on)
-        agree = (_same(captured.select(*data_columns(captured)), tap) and _same(trace, job.trace(source))
-                 and _same(job.tap(trace), tap))
-        if result is not None:
-            agree = agree and _same(captured_result, result)
-        rows.append((job.name, tap.count(), trace.count(), seconds_off, seconds_on,
+        tapped, seconds_off = _timed(lambda: digest(tap))
+        again, seconds_on = _timed(lambda: digest(captured))
+        traced, seconds = _timed(lambda: digest(trace))
+        seconds_on += seconds
+        agree = again == tapped and traced == digest(job.trace(source)) and digest(job.tap(trace)) == tapped
+        if job.result:
+            result, seconds = _timed(lambda: digest(job.result(tables)))
+            seconds_off += seconds
+            captured_source = job.capture(source, job.source, id_col)
+            captured_result, seconds = _timed(lambda: digest(job.result(tables | {job.source: captured_source})))
+            seconds_on += seconds
+            agree = agree and captured_result == result
+        rows.append((job.name, tapped[0], traced[0], seconds_off, seconds_on,
                      seconds_on / seconds_off if seconds_off > 0 else None, agree))
     return spark.createDataFrame(rows, "job string, tap_rows bigint, trace_rows bigint, seconds_off double, "
                                        "seconds_on double, overhead double, outputs_agree boolean")

@@ -89,3 +89,32 @@ def test_capture_overhead_report_sees_a_capture_that_changes_rows(spark):
     twice = replace(job, capture=lambda df, source, id_col: with_provenance(df.union(df), source, id_col))
     report = overhead.measure(spark, {"residents": residents}, [job, twice]).collect()
     assert [r.outputs_agree for r in report] == [True, False]
+
+
+def test_capture_overhead_report_computes_each_output_once(spark):
+    from tapline.plans import overhead
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        calls.add(1)
+        return value
+
+    tap = F.udf(counted, "bigint").asNondeterministic()
+    job = overhead.TracedJob("counted", "residents", lambda df: df.withColumn("seen", tap("rec_id")), lambda df: df)
+    residents = spark.createDataFrame([(k, k % 3) for k in range(10)], "rec_id bigint, age int")
+    report = overhead.measure(spark, {"residents": residents}, [job]).first()
+    assert (report.tap_rows, report.trace_rows, report.outputs_agree) == (10, 10, True)
+    # Plain, captured, traced back, and again over the traced rows, which takes the trace once more.
+    assert calls.value <= 60
+
+
+def test_digest_tells_bags_of_rows_apart(spark):
+    from tapline.plans.overhead import digest
+
+    def of(*rows):
+        return digest(spark.createDataFrame(list(rows), "a bigint, b bigint, c array<string>"))
+
+    one, other = (1, None, ["x", None]), (None, 1, [None, "x"])
+    assert of(one, other) == of(other, one)
+    assert len({of(), of(one), of(other), of(one, one), of(one, other), of((1, None, ["x"])), of((1, None, None)), of((1, None, []))}) == 8
