@@ -1,28 +1,33 @@
 """Quality rules: countable statistics of a text, and an isolation forest that judges them together.
 
-The forest splits samples of good rows at random until each stands alone.  Unusual rows are alone after few splits, so a short mean path marks
-an anomaly.  The threshold comes from the labelled rows: the lowest score
-that rejects at most ``GOOD_REJECTED`` of those labelled good.
+The forest splits rows at random until few are left together.  Unusual rows
+are alone after few splits, so a short mean path marks an anomaly.  All rows
+labelled good are dealt to the trees, and each tree grows on its own share in
+one task.  The threshold is the quantile of all their scores, counted in steps
+of 1 / ``SCORE_STEPS``, above which ``GOOD_REJECTED`` of them lie.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.llm.stages import stored
 from tapline.llm.text_arrays import IN_WORD, find_words, sum_by_text, text_bytes, text_slices
 from tapline.sources.tables import read_table
 
-#: Labelled rows to fit on, chosen by the hash of their id.
-LABELLED_ROWS = 8000
 GOOD_REJECTED = 0.002
+SCORE_STEPS = 1 << 17
 TREES = 200
+#: A tree's least share of the rows, where that many are given; rows are dealt to several trees for it.
 TREE_ROWS = 1024
+DEPTH = 10
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -84,6 +89,26 @@ def _usual_path(n: float) -> float:
     return 0.0 if n <= 1 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
 
 
+def grow_tree(rows: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Split ``rows`` at random, at most ``DEPTH`` times one after the other; see ``IsolationForest.trees``."""
+    rng, nodes, waiting = np.random.default_rng(seed), [], [(rows, 0)]
+    for place in range(2 << DEPTH):
+        if place == len(waiting):
+            break
+        own, depth = waiting[place]
+        waiting[place] = None
+        low, high = own.min(0), own.max(0)
+        wide = np.flatnonzero(high > low)
+        if depth >= min(DEPTH, np.ceil(np.log2(max(len(rows), 2)))) or not len(wide):
+            nodes.append((-1, 0.0, 0, depth + _usual_path(len(own))))
+        else:
+            feature = rng.choice(wide)
+            at = rng.uniform(low[feature], high[feature])
+            nodes.append((feature, at, len(waiting), 0.0))
+            waiting += [(own[own[:, feature] <= at], depth + 1), (own[own[:, feature] > at], depth + 1)]
+    return tuple(np.array(c) for c in zip(*nodes))
+
+
 @dataclass
 class IsolationForest:
     """Trees as arrays: per node the feature (-1 at a leaf), where it splits, its left child (the right one follows), and the path length."""
@@ -92,28 +117,6 @@ class IsolationForest:
     usual: float
     threshold: float = np.inf
 
-    @classmethod
-    def fit(cls, rows: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 7) -> IsolationForest:
-        rng, grown = np.random.default_rng(seed), []
-        size = min(tree_rows, len(rows))
-        for _ in range(trees if size else 0):
-            nodes, waiting = [], [(rows[rng.choice(len(rows), size, replace=False)], 0)]
-            place = 0
-            while place < len(waiting):
-                own, depth = waiting[place]
-                low, high = own.min(0), own.max(0)
-                wide = np.flatnonzero(high > low)
-                if depth >= np.ceil(np.log2(max(size, 2))) or not len(wide):
-                    nodes.append((-1, 0.0, 0, depth + _usual_path(len(own))))
-                else:
-                    feature = rng.choice(wide)
-                    at = rng.uniform(low[feature], high[feature])
-                    nodes.append((feature, at, len(waiting), 0.0))
-                    waiting += [(own[own[:, feature] <= at], depth + 1), (own[own[:, feature] > at], depth + 1)]
-                place += 1
-            grown.append(tuple(np.array(c) for c in zip(*nodes)))
-        return cls(grown, _usual_path(size) or 1.0)
-
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Between 0 and 1; higher is more unusual."""
         path = np.zeros(len(rows))
@@ -128,30 +131,62 @@ class IsolationForest:
         return 2.0 ** (-path / max(len(self.trees), 1) / self.usual)
 
 
-def fit_forest(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> IsolationForest:
-    """Fit on at most ``rows`` rows of ``labels`` (doc_id, quality 0 or 1) and set the threshold by them.
-
-    The forest grows on rows labelled good, so bad ones stand out however
-    common they are.  Without labels nothing is rejected.
-    """
-    chosen = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
-
+def _good_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id and statistics of all rows that are labelled good and pass the base rules."""
     def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in text_slices(batch.column(0)):
+            for texts in text_slices(batch.column(1)):
                 found = rule_statistics(texts)
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(done, len(texts)).cast(pa.int64()), *map(pa.array, found.T.copy())], ["quality", *STATISTICS])
+                rows = pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *map(pa.array, found.T.copy())], ["doc_id", *STATISTICS])
+                yield rows.filter(pa.array(~base_failed(found)))
                 done += len(texts)
 
-    fitted = found.mapInArrow(statistics, "quality bigint, " + ", ".join(f"{s} bigint" for s in STATISTICS)).toPandas()
-    fitted = fitted.sort_values(list(fitted.columns)).to_numpy(np.int64).reshape(-1, 1 + len(STATISTICS))
-    fitted = fitted[~base_failed(fitted[:, 1:])]
-    good, rows_of = fitted[:, 0] == 1, features(fitted[:, 1:])
-    forest = IsolationForest.fit(rows_of[good])
-    if good.any():
-        forest.threshold = float(np.quantile(forest.score(rows_of[good]), 1 - GOOD_REJECTED))
+    kinds = ", ".join(f"{s} bigint" for s in STATISTICS)
+    found = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(statistics, f"doc_id bigint, {kinds}")
+    return found.join(labels.where("quality = 1").select("doc_id"), "doc_id")
+
+
+def _rows(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return features(np.stack([np.asarray(batch[s]) for s in STATISTICS], 1))
+
+
+def _grown(group: pa.Table) -> pa.Table:
+    tree = group["tree"][0].as_py()
+    rows = _rows(group)
+    # The order of a group's rows may change between runs; the tree must not.
+    grown = grow_tree(rows[np.lexsort(rows.T)], tree)
+    return pa.table({"tree": pa.array([tree], pa.int32()), **{name: [c.tolist()] for name, c in zip(("feature", "at", "child", "length"), grown)}})
+
+
+def fit_forest(docs: DataFrame, labels: DataFrame) -> IsolationForest:
+    """Fit on all rows of ``labels`` (doc_id, quality 0 or 1) and set the threshold by them.
+
+    The forest grows on rows labelled good, so bad ones stand out however
+    common they are.  Without labels nothing is rejected.
+    """
+    good = stored(_good_statistics(docs, labels), "good-statistics")
+    total = good.count()
+    if not total:
+        return IsolationForest([], 1.0)
+    # A row goes to as many trees as it takes to give each its rows, in steps that visit every tree.
+    shares = min(TREES, -(-TREES * TREE_ROWS // total))
+    steps = F.array(*(F.lit(k) for k in range(1, TREES) if gcd(k, TREES) == 1))
+    first, step = F.pmod(F.xxhash64("doc_id", *STATISTICS), F.lit(TREES)), F.element_at(steps, (F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.size(steps)) + 1).cast("int"))
+    dealt = good.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))).withColumn("tree", ((first + F.col("k") * step) % TREES).cast("int"))
+    grown = dealt.select("tree", *STATISTICS).groupBy("tree").applyInArrow(
+        _grown, "tree int, feature array<bigint>, at array<double>, child array<bigint>, length array<double>").toArrow().sort_by("tree")
+    trees = [tuple(grown[name][k].values.to_numpy() for name in ("feature", "at", "child", "length")) for k in range(len(grown))]
+    forest = IsolationForest(trees, _usual_path(total * shares / TREES) or 1.0)
+
+    def steps_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.ceil(forest.score(_rows(batch)) * SCORE_STEPS).astype(np.int64))], ["step"])
+
+    counts = good.select(*STATISTICS).mapInArrow(steps_of, "step bigint").groupBy("step").count().toPandas().sort_values("step")
+    at = (1 - GOOD_REJECTED) * (total - 1)
+    low, high = (counts["step"].iloc[np.searchsorted(counts["count"].cumsum(), k, side="right")] for k in (np.floor(at), np.ceil(at)))
+    forest.threshold = float(low + (high - low) * (at % 1)) / SCORE_STEPS
     return forest
 
 

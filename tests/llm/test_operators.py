@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tapline.llm import (fingerprints, license_scan, mixing, near_dedup, packing, personal_data, quality, sharding, token_files,
@@ -105,6 +106,16 @@ def test_quality_forest_rejects_what_is_unlike_the_good_rows(spark, documents):
     assert quality.judge_documents(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_quality_forest_learns_from_every_labelled_row(spark):
+    # Made up: usual texts, and 30 of another kind that is good too.  These have the ids that come last by hash.
+    words = [f"word{'abcdefgh'[k % 8]}{k}" for k in range(60)]
+    ids = [r.id for r in spark.range(12_000).orderBy(F.xxhash64("id")).collect()]
+    texts = [(k, " ".join(words[k % 7:40 + k % 13])) for k in ids[:-30]] + [(k, " ".join(words).upper()) for k in ids[-30:]]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    judged = quality.judge_documents(docs, docs.selectExpr("doc_id", "1 as quality"))
+    assert judged.where("_quality.kept").count() == len(texts)
+
+
 def test_near_duplicates_against_all_pairs(documents):
     rng, texts = random.Random(5), list(ODD)
     for group in range(6):
