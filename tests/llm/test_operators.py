@@ -43,6 +43,18 @@ def test_encoder_equals_whole_text_encoding(whole_texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(tokenizer_path()).encode(texts)] == [whole_texts(t)[:-1].tolist() for t in texts]
 
 
+def test_encoder_parts_never_cut_through_a_token(whole_texts):
+    # Made-up texts of everything that the split pattern tells apart.
+    rng = random.Random(4)
+    pieces = [" ", " ", "\n", "\t", "\r", "a", "Word", "é", "ß", "'s", "'", "'ll", ",", ".", "23", "\u0301", "中", "ع", "\x1c", "\x00", "²", "don't", "😀"]
+    for more in ([], ["\xa0", "\x85", "\u2003", "\u3000"]):
+        texts = ["".join(rng.choices(pieces + more, k=rng.randint(0, 25))) for _ in range(2000)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(tokenizer_path()).encode(texts)] == [whole_texts(t)[:-1].tolist() for t in texts]
+    text = b"Two words,\n\n  then more.x"
+    starts = tokens.part_starts(np.frombuffer(text + b"y z", np.uint8), np.array([0, len(text), len(text) + 3])).tolist()
+    assert [(text + b"y z")[a:b] for a, b in zip(starts, starts[1:])] == [b"Two", b" words", b",", b"\n\n ", b" then", b" more", b".x", b"y", b" z"]
+
+
 def test_encoder_forgets_words_out_of_use(whole_texts, monkeypatch):
     monkeypatch.setattr(tokens, "GENERATION_BYTES", 20_000)
     small = tokens.Encoder(tokenizer_path())
