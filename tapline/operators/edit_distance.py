rare_word_corrections: repeat the few common words, not the many rare ones

Symptom: Looking up corrections wrote several times its input to shuffle files. On 0.10 GB of documents the run was stopped at 0.71 GB of disk.
Evidence: Every rare word was repeated for up to 19 pieces before the join, and most words are rare. One task alone turned 256,266 words into 3,964,153 rows (126 MB).
Fix: Rare words are cut into their two or three segments; common words are repeated for their pieces, only for lengths and edits that can occur. The join is never a broadcast, as the estimated size leaves the pieces out. A tighter test on characters rules out more pairs before distances are computed.
Effect: at 1 GB of input CPU 3350 -> 1644 s, shuffle 4.59 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 182 -> 130 s, peak JVM execution memory of a task 438 -> 654 MB; at 6 GB of input CPU 16852 -> 9879 s, shuffle 15.16 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 6.28 GB, longest task 1316 -> 417 s, peak JVM execution memory of a task 541 -> 738 MB; with hot keys, at 1 GB of input CPU 765 -> 554 s, shuffle 1.53 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 67 -> 45 s, peak JVM execution memory of a task 405 -> 327 MB.

@@ -2,18 +2,22 @@
 
 A text cut into one segment more than the edits allowed keeps one of its
 segments whole, so the other text holds that segment close to its place.  The
-smaller side is cut into segments, and the other side looks up the few pieces
-of itself that can be such a segment.  Only pairs with a common piece are
-compared, first by which characters they hold an odd number of times: an edit
-changes that for two characters at most.
+texts are cut into their two or three segments.  Each target is repeated for
+every piece of it that can be such a segment, up to 25 times, so the targets
+should be the smaller side.  Only pairs with a common piece are compared, first
+by which characters they hold an odd number of times: an edit changes that for
+two characters at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_EDITS = 2
+SEGMENT_KEY = ["_of_length", "_edits", "number", "_segment"]
 
 
 def _segment(length: str, edits: str, number: str) -> tuple[str, str]:
@@ -28,28 +32,42 @@ def _odd_characters(text: str) -> Column:
     return F.expr(f"aggregate(split({text}, ''), 0L, (odd, c) -> odd ^ shiftleft(1L, ascii(c) % 64))")
 
 
-def close_texts(texts: DataFrame, text: str, targets: DataFrame, target: str, edits: Column, most: int = MOST_EDITS) -> DataFrame:
-    """Pairs of a row of ``texts`` and one of ``targets`` whose texts are ``edits`` or fewer edits apart, with their distance.
+def _segments(texts: DataFrame, text: str, edits: Column) -> DataFrame:
+    """Each text once per segment: one more than the edits it may take."""
+    cut = texts.withColumn("_edits", edits).where("_edits > 0").withColumns({"_of_length": F.length(text), "_odd": _odd_characters(text)})
+    cut = cut.withColumn("number", F.explode(F.expr("sequence(0, _edits)")))
+    start, size = _segment("_of_length", "_edits", "number")
+    return cut.withColumn("_segment", F.expr(f"substring({text}, {start} + 1, {size})"))
 
-    An edit inserts, deletes or replaces a character (code point).  ``edits``
-    is a column of ``texts`` from 0 to ``most``; rows with 0 have no pairs.
-    Texts shorter than their segments are many are left out.
-    """
+
+def _pieces(targets: DataFrame, target: str, most: int) -> DataFrame:
+    """Each target once per piece that can be a segment of a close text, with how many characters the two may hold oddly in only one of them."""
     # How far a piece can lie from its segment's place: edits before it move it, and those after it must make up the rest.
     pieces = [(k, longer, number, shift) for k in range(1, most + 1) for longer in range(-k, k + 1) for number in range(k + 1)
               for shift in range(-number, number + 1) if abs(shift - longer) <= k - number]
-    looked_up = F.array(*(F.struct(*(F.lit(v).alias(n) for v, n in zip(piece, ("k", "longer", "number", "shift")))) for piece in pieces))
-    mine = texts.withColumn("_edits", edits).where("_edits > 0").withColumns({"_length": F.length(text), "_odd": _odd_characters(text)})
-    mine = mine.withColumn("_piece", F.explode(F.filter(looked_up, lambda p: p["k"] == F.col("_edits")))).select("*", "_piece.*")
+    looked_up = F.array(*(F.struct(*(F.lit(v).alias(n) for v, n in zip(piece, ("_edits", "longer", "number", "shift")))) for piece in pieces))
+    held = targets.withColumns({"_length": F.length(target), "_other_odd": _odd_characters(target)}).select("*", F.inline(looked_up)).where("_length > _edits")
     start, size = _segment("(_length - longer)", "_edits", "number")
-    mine = mine.withColumns({"_start": F.expr(f"{start} + shift"), "_size": F.expr(size), "_of_length": F.expr("_length - longer")})
-    mine = mine.where("_of_length > _edits and _start >= 0 and _start + _size <= _length")
-    key = ["_of_length", "_edits", "number", "_segment"]
-    mine = mine.withColumn("_segment", F.expr(f"substring({text}, _start + 1, _size)")).select(*texts.columns, *key, "_odd")
+    held = held.withColumns({"_start": F.expr(f"{start} + shift"), "_size": F.expr(size), "_of_length": F.expr("_length - longer")})
+    held = held.where("_start >= 0 and _start + _size <= _length").withColumn("_segment", F.expr(f"substring({target}, _start + 1, _size)"))
+    # A character more or less changes one of them, a replaced one two.
+    return held.select(*targets.columns, *SEGMENT_KEY, "_other_odd", F.expr("2 * _edits - abs(longer)").alias("_most_odd"))
 
-    cut = targets.withColumns({"_of_length": F.length(target), "_other_odd": _odd_characters(target)}).withColumn("_edits", F.explode(F.sequence(F.lit(1), F.lit(most)))).where("_of_length > _edits")
-    cut = cut.withColumn("number", F.explode(F.expr("sequence(0, _edits)")))
-    start, size = _segment("_of_length", "_edits", "number")
-    cut = cut.withColumn("_segment", F.expr(f"substring({target}, {start} + 1, {size})"))
-    pairs = mine.join(cut, key).where("bit_count(_odd ^ _other_odd) <= 2 * _edits").withColumn("distance", F.expr(f"levenshtein({text}, {target}, _edits)"))
+
+def close_texts(texts: DataFrame, text: str, targets: DataFrame, target: str, edits: Column | Callable[[Column], Column], most: int = MOST_EDITS) -> DataFrame:
+    """Pairs of a row of ``texts`` and one of ``targets`` whose texts are ``edits`` or fewer edits apart, with their distance.
+
+    An edit inserts, deletes or replaces a character (code point).  ``edits``
+    is a column of ``texts`` from 0 to ``most``; rows with 0 have no pairs.
+    If it depends on a text's length alone, give it as a function of the
+    length: pieces for other lengths are then left out before the join.
+    Targets no longer than the edits are left out.
+    """
+    held = _pieces(targets, target, most)
+    if not isinstance(edits, Column):
+        held = held.where(edits(F.col("_of_length")) == F.col("_edits"))
+        edits = edits(F.length(text))
+    # Never broadcast: the estimated size of the targets does not count their pieces.
+    pairs = _segments(texts, text, edits).join(held.hint("merge"), SEGMENT_KEY).where("bit_count(_odd ^ _other_odd) <= _most_odd")
+    pairs = pairs.withColumn("distance", F.expr(f"levenshtein({text}, {target}, _edits)"))
     return pairs.where("distance >= 0").select(*texts.columns, *targets.columns, "distance")

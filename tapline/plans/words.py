@@ -58,8 +58,8 @@ def corrections(documents: DataFrame, max_log10: float = RARE_MAX_LOG10, most_ed
     counts = write_scratch(documents.select(F.explode(tokens()).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
     is_rare = F.log10(F.col("n").cast("double")) <= max_log10
     common = counts.where(~is_rare).select(F.col("word").alias("correction"), F.col("n").alias("correction_n"))
-    edits = F.least(F.lit(most_edits), F.expr("cast(length(word) div 4 as int)"))
-    close = close_texts(counts.where(is_rare), "word", common, "correction", edits, most_edits)
+    close = close_texts(counts.where(is_rare), "word", common, "correction",
+                        lambda length: F.least(F.lit(most_edits), F.floor(length / 4).cast("int")), most_edits)
     best = F.min(F.struct("distance", (-F.col("correction_n")).alias("_order"), "correction", "correction_n")).alias("_best")
     return close.groupBy("word", "n").agg(best).select("word", "n", "_best.correction", "_best.distance", "_best.correction_n")
 
