repeated_line_effects: find repeated purchases before joining customers

Symptom: Following repeated lines shuffled about three times what the tables hold.
Evidence: All purchases were shuffled to be joined with the repeat customers, and this join ran twice, once to look for repeats and once to list them. Only then were the few repeats picked out.
Fix: Equal purchases have the same customer, so repeats are now looked for first and only those are joined with the repeat customers.
Effect: at 1 GB of input CPU 422 -> 369 s, shuffle 2.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 1706 -> 1563 s, shuffle 18.32 -> 12.03 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 4.28 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 436 -> 671 MB; with hot keys, at 1 GB of input CPU 469 -> 389 s, shuffle 2.87 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -64,17 +64,17 @@ def impact(residents: DataFrame, trips: DataFrame, delivery_lines: DataFrame, ra
 def repeat_effects(residents: DataFrame, trips: DataFrame, buyers: DataFrame, purchases: DataFrame) -> DataFrame:
     """source, rec_id, first_rec_id, job and result_key for every repeated line that a result row counts.
 
-    Equal lines are counted alike, so lines that reach no result are left out
-    before repeats are looked for.
+    Equal purchases have the same customer, so repeats are looked for first and
+    only those are then joined with the repeat customers.
     """
-    counted = salted_semi_join(customers.counted_purchases(purchases), customers.result(buyers, purchases).select("customer_id"), "customer_id", "rec_id")
     moving = trips.where(commute.has_speed())
     parts = [(_banded(residents), "residents", "income_by_age", F.col("band")),
              (moving, "trips", "commute_type", travel_mode(commute.speed())),
-             (counted, "purchases", "repeat_customers", F.col("customer_id"))]
-    found = [repeated_rows(rows, "rec_id", "first_rec_id").select(F.lit(source).alias("source"), "rec_id", "first_rec_id", F.lit(job).alias("job"), key.alias("result_key"))
-             for rows, source, job, key in parts]
-    return reduce(DataFrame.unionByName, found)
+             (customers.counted_purchases(purchases), "purchases", "repeat_customers", F.col("customer_id"))]
+    *others, bought = [repeated_rows(rows, "rec_id", "first_rec_id").select(F.lit(source).alias("source"), "rec_id", "first_rec_id", F.lit(job).alias("job"), key.alias("result_key"))
+                       for rows, source, job, key in parts]
+    repeat_customers = customers.result(buyers, purchases).select(F.col("customer_id").alias("result_key"))
+    return reduce(DataFrame.unionByName, [*others, salted_semi_join(bought, repeat_customers, "result_key", "rec_id")])
 
 
 def suspect_impact(spark: SparkSession, data_dir: str) -> DataFrame:

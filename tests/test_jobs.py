@@ -246,3 +246,17 @@ def test_impact_of_a_suspect_rating(spark):
     lines = spark.createDataFrame([(k, "D", "x", "v", r) for k, r in enumerate([1, 1, 1, 6])], DELIVERIES)
     none = [spark.createDataFrame([], s) for s in ("rec_id bigint, zip string, age int, income int", TRIPS, RAW)]
     assert rows(suspects.impact(none[0], none[1], lines, none[2])) == [("delivery_faults", "D", None, 1.0, 1)]
+
+
+def test_repeated_purchases_are_found_before_the_customer_join(spark):
+    late, early = customers.CUTOFF + 1, customers.CUTOFF
+    bought = [(1, "o", "A", late, 7), (2, "o", "A", late, 7), (3, "o", "A", late, 7), (3, "o", "A", late, 7), (4, None, "A", late, None), (5, None, "A", late, None),
+              (6, "o", "B", late, 7), (7, "o", "B", late, 7), (8, "o", None, late, 7), (9, "o", None, late, 7), (10, "p", "A", early, 7), (11, "p", "A", early, 7), (12, "q", "A", late, 7)]
+    purchases = spark.createDataFrame(bought, "rec_id bigint, order_id string, customer_id string, epoch_s bigint, item_id bigint")
+    buyers = spark.createDataFrame([(1, "A"), (2, "B"), (3, None)], "rec_id bigint, customer_id string")
+    residents = spark.createDataFrame([(1, None, 30, 5), (2, None, 30, 5), (3, "z", None, 5), (4, "z", None, 5)], "rec_id bigint, zip string, age int, income bigint")
+    trips = spark.createDataFrame([], "rec_id bigint, tag string, origin_zip string, dest_zip string, distance int, duration int")
+    found = suspects.repeat_effects(residents, trips, buyers, purchases)
+    assert rows(found) == [("purchases", i, first, "repeat_customers", "A") for i, first in ((2, 1), (3, 1), (3, 1), (5, 4))] + [("residents", 2, 1, "income_by_age", "20-39")]
+    # All purchases would be joined with the repeat customers twice: to look for repeats and to list them.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 1
